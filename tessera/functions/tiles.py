@@ -10,6 +10,15 @@ def _col(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 
 
+def floor_div(x: Column, n: Column) -> Column:
+    """Integer ``floor(x / n)`` for ``x >= 0`` and ``n > 0``.
+
+    The remainder is taken off first, so the division is of an exact multiple
+    and stays exact as long as ``x`` is below 2^53.
+    """
+    return ((x - F.pmod(x, n)) / n).cast("long")
+
+
 def band(x, q, n) -> Column:
     """Band of index ``x`` when ``[0, n)`` is cut into ``q`` equal bands: ``floor(x * q / n)``.
 
@@ -17,7 +26,7 @@ def band(x, q, n) -> Column:
     shape still land on an edge band and are never lost.
     """
     x, q, n = _col(x), F.greatest(_col(q), F.lit(1)), F.greatest(_col(n), F.lit(1))
-    inside = F.least((x * q) // n, q - 1)
+    inside = F.least(floor_div(x * q, n), q - 1)
     return F.when(x <= 0, F.lit(0)).when(x >= n, q - 1).otherwise(inside).cast("int")
 
 

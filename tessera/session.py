@@ -37,14 +37,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    Used between rounds of iterative plans, so that a lost executor only
-    recomputes the current round and the plan does not grow with the rounds.
+    Used between rounds of iterative plans: the plan no longer grows with the
+    rounds, a lost executor only repeats the current round, and the data is
+    computed once (an eager ``checkpoint()`` would compute it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
