@@ -21,7 +21,7 @@ def _norm(x):
     if isinstance(x, (list, tuple)):
         return tuple(_norm(y) for y in x)
     if isinstance(x, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in x.items()))
+        return tuple(_norm(v) for v in x.values())
     if hasattr(x, "asDict"):
         return tuple(_norm(v) for v in x)
     return x
