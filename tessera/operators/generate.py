@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import cell_draw
 from tessera.functions.random import TWO_POW_32
+from tessera.functions.tiles import floor_div
 
 # Rows handled together before the per-cell expansion; keeps exploded arrays small.
 ROWS_PER_CHUNK = 64
@@ -46,7 +47,7 @@ def draw_cells(
         tag.alias("_tag"),
     ).where((F.col("_rows") > 0) & (F.col("_cols") > 0))
     chunks = base.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), (F.col("_rows") - 1) // ROWS_PER_CHUNK))
+        "_chunk", F.explode(F.sequence(F.lit(0), floor_div(F.col("_rows") - 1, F.lit(ROWS_PER_CHUNK))))
     ).repartition(partitions, *keys, "_tag", "_chunk")
     rows = chunks.withColumn(
         "i",
