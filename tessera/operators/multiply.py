@@ -8,7 +8,8 @@ return the same rows; they differ in what they replicate and shuffle:
 
 ``outer``
     Join A and B on the inner index, then sum per output cell.  No
-    replication; a hot inner index is split by adaptive skew-join handling.
+    replication, except that an inner index with more rows than one task
+    should take is cut into pieces and the other side copied to each piece.
 ``row_block``
     Deal rows of A to ``blocks`` row blocks and copy every entry of B to every
     block; join on (block, inner index).
@@ -38,6 +39,13 @@ from tessera.session import materialize
 
 STRATEGIES = ("tiled", "outer", "row_block", "row_block_pruned", "staged")
 
+# Rows of one inner index that one task should take from either operand.
+ROWS_PER_TASK = 1_000_000
+# At most this many hot inner indices are split; their table is broadcast.
+MAX_HOT_INDICES = 10_000
+# Upper bound on the pieces one hot inner index is cut into, per side.
+MAX_SPLIT = 256
+
 
 def _left(a: DataFrame, keys: list[str], *extra) -> DataFrame:
     return a.select(*keys, *extra, F.col("i").alias("_i"), F.col("j").alias("_x"), F.col("v").alias("_av"))
@@ -58,18 +66,69 @@ def _cells(terms: DataFrame, keys: list[str], layout: Sequence[str] = ()) -> Dat
     return summed(t, [*keys, *layout]).select(*keys, "i", "j", "v")
 
 
-def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def hot_indices(left: DataFrame, right: DataFrame, keys: list[str], rows_per_task: int | None = None):
+    """Inner indices holding more than ``rows_per_task`` rows on either side, with split counts.
+
+    Rows are counted per index with partial aggregation, so the count itself
+    never concentrates a hot index.  At most ``MAX_HOT_INDICES`` indices (the
+    heaviest) are returned, so the table is small enough to broadcast; it is
+    None when no index is hot.
+    """
+    rows_per_task = rows_per_task or ROWS_PER_TASK
+    ca = left.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_ca"))
+    cb = right.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_cb"))
+    hot = ca.join(cb, [*keys, "_x"]).where((F.col("_ca") > rows_per_task) | (F.col("_cb") > rows_per_task))
+    top = hot.orderBy(F.desc(F.greatest("_ca", "_cb"))).limit(MAX_HOT_INDICES)
+
+    def pieces(c):
+        return F.least(F.ceil(F.col(c) / F.lit(rows_per_task)), F.lit(MAX_SPLIT)).cast("int")
+
+    splits = top.select(*keys, "_x", pieces("_ca").alias("_sa"), pieces("_cb").alias("_sb"))
+    rows = splits.collect()
+    if not rows:
+        return None
+    return F.broadcast(left.sparkSession.createDataFrame(rows, splits.schema))
+
+
+def _pairs(left: DataFrame, right: DataFrame, keys: list[str], split_hot: bool = True) -> DataFrame:
+    """Equi-join of prepared operands on ``keys`` and the inner index ``_x``.
+
+    With ``split_hot``, an inner index whose rows exceed one task's budget on
+    either side is cut: the rows of a hot side are spread over ``_sa`` (or
+    ``_sb``) pieces by a hash of their content, which is deterministic, so a
+    recomputed task draws the same pieces; the other side is copied to each
+    piece.  Each pair still meets exactly once, on its two pieces.
+    """
+    splits = hot_indices(left, right, keys) if split_hot else None
+    if splits is None:
+        return left.join(right, [*keys, "_x"])
+    on = [*keys, "_x"]
+    left = left.join(splits, on, "left").fillna(1, ["_sa", "_sb"])
+    right = right.join(splits, on, "left").fillna(1, ["_sa", "_sb"])
+    left = left.withColumn("_pa", F.pmod(F.xxhash64("_i", "_av"), F.col("_sa")).cast("int")).withColumn(
+        "_pb", F.explode(F.sequence(F.lit(0), F.col("_sb") - 1))).drop("_sa", "_sb")
+    right = right.withColumn("_pb", F.pmod(F.xxhash64("_k", "_bv"), F.col("_sb")).cast("int")).withColumn(
+        "_pa", F.explode(F.sequence(F.lit(0), F.col("_sa") - 1))).drop("_sa", "_sb")
+    return left.join(right, [*on, "_pa", "_pb"]).drop("_pa", "_pb")
+
+
+def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True) -> DataFrame:
     """Every term before summing: ``(i, j = inner index, k, v = a.v * b.v)``, one row per pair."""
     keys = list(keys)
-    t = _left(a, keys).join(_right(b, keys), [*keys, "_x"])
+    t = _pairs(_left(a, keys), _right(b, keys), keys, split_hot)
     return t.select(*keys, F.col("_i").alias("i"), F.col("_x").alias("j"), F.col("_k").alias("k"),
                     exact_mul(F.col("_av"), F.col("_bv")).alias("v"))
 
 
-def matmul_outer(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Pair column ``j`` of A with row ``j`` of B and sum per output cell."""
+def matmul_outer(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True) -> DataFrame:
+    """Pair column ``j`` of A with row ``j`` of B and sum per output cell.
+
+    Hot inner indices are split over several tasks (see ``_pairs``); partial
+    aggregation then combines each task's terms per output cell before the
+    shuffle on the cell.
+    """
     keys = list(keys)
-    return _cells(_left(a, keys).join(_right(b, keys), [*keys, "_x"]), keys)
+    return _cells(_pairs(_left(a, keys), _right(b, keys), keys, split_hot), keys)
 
 
 def matmul_row_block(a: DataFrame, b: DataFrame, blocks: Param = 16, keys: Sequence[str] = ()) -> DataFrame:
