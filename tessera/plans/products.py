@@ -253,6 +253,37 @@ def replication_cost(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def plan_shuffle_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per job and plan: operand rows that enter the plan's join, copies included.
+
+    ``outer`` and ``staged`` send each entry once; ``row_block`` sends B once
+    per block; ``row_block_pruned`` sends row ``x`` of B to each block whose
+    columns include ``x``; ``tiled`` sends A once per grid column and B once
+    per grid row.  Computed from per-index counts, without joining entries.
+    """
+    jobs, a, b = job_operands(spark, root)
+    na = a.groupBy("job_id").agg(F.count(F.lit(1)).alias("a_rows"))
+    nb = b.groupBy("job_id").agg(F.count(F.lit(1)).alias("b_rows"))
+    support = a.select("job_id", block_of(F.col("i"), F.col("blocks")).alias("block"),
+                       F.col("j").alias("x")).distinct()
+    per_row = b.groupBy("job_id", F.col("i").alias("x")).agg(F.count(F.lit(1)).alias("cb"))
+    pruned = support.join(per_row, ["job_id", "x"]).groupBy("job_id").agg(F.sum("cb").alias("pruned_b"))
+    base = jobs.select("job_id", "blocks", "grid_rows", "grid_cols").join(na, "job_id", "left").join(
+        nb, "job_id", "left").join(pruned, "job_id", "left").fillna(0, ["a_rows", "b_rows", "pruned_b"])
+    a_rows, b_rows = F.col("a_rows"), F.col("b_rows")
+    volume = {
+        "outer": a_rows + b_rows,
+        "row_block": a_rows + b_rows * F.col("blocks"),
+        "row_block_pruned": a_rows + F.col("pruned_b"),
+        "staged": a_rows + b_rows,
+        "tiled": a_rows * F.col("grid_cols") + b_rows * F.col("grid_rows"),
+    }
+    plans = F.explode(F.array(*[F.struct(F.lit(k).alias("strategy"), v.cast("long").alias("join_rows"))
+                                for k, v in volume.items()]))
+    return base.select("job_id", "a_rows", "b_rows", plans.alias("p")).select(
+        "job_id", "p.strategy", "a_rows", "b_rows", "p.join_rows")
+
+
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
     """Operand cells, terms, result cells and result sum of each job's product.
 
@@ -439,6 +470,21 @@ SELECT jobs.job_id,
 FROM jobs
 """
 
+PLAN_SHUFFLE_VOLUME_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
+na AS (SELECT job_id, count(*) AS n FROM a GROUP BY 1),
+nb AS (SELECT job_id, count(*) AS n FROM b GROUP BY 1),
+s AS (SELECT DISTINCT job_id, ((i % blocks) + blocks) % blocks AS block, j AS x FROM a),
+pb AS (SELECT s.job_id, count(*) AS n FROM s JOIN b ON b.job_id = s.job_id AND b.i = s.x GROUP BY 1),
+v AS (SELECT jobs.job_id, jobs.blocks, jobs.grid_rows, jobs.grid_cols, coalesce(na.n, 0) AS a_rows,
+             coalesce(nb.n, 0) AS b_rows, coalesce(pb.n, 0) AS pruned_b
+      FROM jobs LEFT JOIN na USING (job_id) LEFT JOIN nb USING (job_id) LEFT JOIN pb USING (job_id))
+SELECT job_id, 'outer' AS strategy, a_rows, b_rows, a_rows + b_rows AS join_rows FROM v
+UNION ALL SELECT job_id, 'row_block', a_rows, b_rows, a_rows + b_rows * blocks FROM v
+UNION ALL SELECT job_id, 'row_block_pruned', a_rows, b_rows, a_rows + pruned_b FROM v
+UNION ALL SELECT job_id, 'staged', a_rows, b_rows, a_rows + b_rows FROM v
+UNION ALL SELECT job_id, 'tiled', a_rows, b_rows, a_rows * grid_cols + b_rows * grid_rows FROM v
+"""
+
 APPROX_PRODUCT_NNZ_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
 p AS (SELECT DISTINCT a.job_id, a.i, b.j FROM a JOIN b ON a.job_id = b.job_id AND a.j = b.i)
 SELECT jobs.job_id, CAST((SELECT count(*) FROM p WHERE p.job_id = jobs.job_id) AS DOUBLE) AS estimate

@@ -34,6 +34,7 @@ CASES = [
     (products.replication_cost, products.REPLICATION_COST_SQL),
     (products.product_summary, products.PRODUCT_SUMMARY_SQL),
     (products.approx_heavy_inner_indices, products.APPROX_HEAVY_INNER_INDICES_SQL),
+    (products.plan_shuffle_volume, products.PLAN_SHUFFLE_VOLUME_SQL),
     (matrices.stored_transpose, matrices.STORED_TRANSPOSE_SQL),
     (matrices.stored_nonzero, matrices.STORED_NONZERO_SQL),
     (matrices.entry_cells, matrices.ENTRY_CELLS_SQL),
