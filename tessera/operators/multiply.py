@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, exact_mul
 from tessera.operators._common import Param, group_keys, param, summed, ungroup, with_shape
-from tessera.session import materialize
+from tessera.session import scratch_dir
 
 STRATEGIES = ("tiled", "outer", "row_block", "row_block_pruned", "staged")
 
@@ -90,16 +90,19 @@ def hot_indices(left: DataFrame, right: DataFrame, keys: list[str], rows_per_tas
     return F.broadcast(left.sparkSession.createDataFrame(rows, splits.schema))
 
 
-def _pairs(left: DataFrame, right: DataFrame, keys: list[str], split_hot: bool = True) -> DataFrame:
+def _pairs(left: DataFrame, right: DataFrame, keys: list[str], split_hot: bool = True,
+           splits: DataFrame | None = None) -> DataFrame:
     """Equi-join of prepared operands on ``keys`` and the inner index ``_x``.
 
     With ``split_hot``, an inner index whose rows exceed one task's budget on
     either side is cut: the rows of a hot side are spread over ``_sa`` (or
     ``_sb``) pieces by a hash of their content, which is deterministic, so a
     recomputed task draws the same pieces; the other side is copied to each
-    piece.  Each pair still meets exactly once, on its two pieces.
+    piece.  Each pair still meets exactly once, on its two pieces.  A caller
+    that joins parts of the same operands may pass ``splits`` computed once.
     """
-    splits = hot_indices(left, right, keys) if split_hot else None
+    if splits is None and split_hot:
+        splits = hot_indices(left, right, keys)
     if splits is None:
         return left.join(right, [*keys, "_x"])
     on = [*keys, "_x"]
@@ -191,9 +194,11 @@ def matmul_staged(
     """Accumulate C over bands of the inner index, one band per round.
 
     Round ``t`` multiplies the entries of A and B whose inner index lies in
-    band ``t`` and adds them to the running sum, which is checkpointed after
-    every round: a round's working set is one band plus the sum so far, and a
-    lost executor only repeats the current round.
+    band ``t`` and writes that band's partial sums, per cell, as partition
+    ``band=t`` of a staging table under the checkpoint folder.  The running
+    sum is that table: a round's working set is one band, nothing written
+    earlier is rewritten, and a lost executor only repeats the current round.
+    The result adds the partial sums per cell in one aggregation.
     """
     g, (a, b) = group_keys(keys, a, b)
     a, b = with_shape(a, b, shape, g)
@@ -202,19 +207,26 @@ def matmul_staged(
     right = b.select(*g, band(F.col("i"), ns, F.col("_n")).alias("_band"), "i", "j", "v")
     left = left.persist(StorageLevel.MEMORY_AND_DISK)
     right = right.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = a.sparkSession
+    staging = scratch_dir(spark, "staged-bands")
+    written = False
     try:
         rounds = left.agg(F.max("_ns")).first()[0] or 0
-        running = None
+        # Bands cut the inner index, so the hot indices are found once for all rounds.
+        splits = hot_indices(_left(left, g), _right(right, g), g)
         for t in range(int(rounds)):
-            part = matmul_outer(left.where(F.col("_band") == t), right.where(F.col("_band") == t), g)
-            running = part if running is None else summed(running.unionByName(part), g)
-            running = materialize(running)
+            band_a = _left(left.where(F.col("_band") == t), g)
+            band_b = _right(right.where(F.col("_band") == t), g)
+            part = _cells(_pairs(band_a, band_b, g, split_hot=False, splits=splits), g)
+            part.write.parquet(f"{staging}/band={t}")
+            written = True
     finally:
         left.unpersist()
         right.unpersist()
-    if running is None:
-        running = matmul_outer(left.limit(0), right.limit(0), g)
-    return ungroup(running, g)
+    if not written:
+        return ungroup(matmul_outer(left.limit(0), right.limit(0), g, split_hot=False), g)
+    partials = spark.read.parquet(staging).drop("band")
+    return ungroup(summed(partials, g), g)
 
 
 def matmul(

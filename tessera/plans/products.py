@@ -107,11 +107,11 @@ def strategy_cross_check(spark: SparkSession, root: str) -> DataFrame:
     full outer join; jobs and plans without differences report 0.
     """
     jobs, a, b = job_operands(spark, root, check_strategy=True)
-    reference = materialize(plan_for("outer")(a, b))
+    outer_result = materialize(plan_for("outer")(a, b))
     counts = None
     for name in STRATEGIES:
-        result = reference if name == "outer" else plan_for(name)(a, b)
-        c = mismatch_counts(result, reference, KEY).withColumn("strategy", F.lit(name))
+        result = outer_result if name == "outer" else plan_for(name)(a, b)
+        c = mismatch_counts(result, outer_result, KEY).withColumn("strategy", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     pairs = jobs.select("job_id", F.explode(F.array(*[F.lit(s) for s in STRATEGIES])).alias("strategy"))
     return pairs.join(counts, ["job_id", "strategy"], "left").select(
