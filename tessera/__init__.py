@@ -6,6 +6,7 @@ operator takes and returns such DataFrames, optionally carrying group key
 columns (for example ``job_id``) so that one plan handles many matrices at once.
 """
 
+from tessera.jobs import cross_check, generate_files, multiply_files
 from tessera.operators.compare import matrix_diff, matrix_equal
 from tessera.operators.generate import random_pair, random_square
 from tessera.operators.multiply import (
@@ -35,8 +36,10 @@ __all__ = [
     "STRATEGIES",
     "assign_tiles",
     "column_support",
+    "cross_check",
     "drop_zeros",
     "from_rows",
+    "generate_files",
     "matmul",
     "matmul_outer",
     "matmul_row_block",
@@ -46,6 +49,7 @@ __all__ = [
     "matrix_diff",
     "matrix_equal",
     "multiply_add",
+    "multiply_files",
     "needed_rows",
     "partial_products",
     "random_pair",

@@ -64,10 +64,18 @@ def column_support(a: DataFrame, blocks: Param = 16, keys: Sequence[str] = ()) -
     return a.select(*keys, block_of(F.col("i"), param(blocks)).alias("block"), "j").distinct()
 
 
-def needed_rows(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Entries of ``b`` whose row index is a column ``a`` uses; a semi-join, so nothing repeats."""
-    used = a.select(*keys, F.col("j").alias("i"))
-    return b.join(used, [*keys, "i"], "left_semi")
+def needed_rows(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), blocks: Param | None = None) -> DataFrame:
+    """Entries of ``b`` whose row index is a column ``a`` uses; a semi-join, so nothing repeats.
+
+    With ``blocks``, each entry is listed once per row block of ``a`` that uses
+    its row, with that ``block``: what the pruned row-block plan sends.
+    """
+    keys = list(keys)
+    if blocks is None:
+        used = a.select(*keys, F.col("j").alias("i"))
+        return b.join(used, [*keys, "i"], "left_semi")
+    support = column_support(a, blocks, keys).withColumnRenamed("j", "i")
+    return b.join(support, [*keys, "i"])
 
 
 def assign_tiles(
