@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.deltas import first_arrivals
 from tessera.session import scratch_dir
-from tessera.streaming.deltas import KEPT, kept_changes
-from tessera.streaming.state import GenerationTable, for_each_batch, run_until_caught_up, stream_table
+from tessera.streaming.deltas import fold_kept
+from tessera.streaming.state import BucketedTable, GenerationTable, for_each_batch, run_until_caught_up, stream_table
 
 WINDOW = "1 hour"
-ALLOWED_LATENESS = dt.timedelta(hours=2)
+WINDOW_KEY = ["matrix_id", "window_start"]
 
 
-def stream_job_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def stream_job_status(spark: SparkSession, root: str, out_dir: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
     """Each job's current run (highest attempt, then later start, then larger run id) as records stream in.
 
     A streaming aggregation keeps the maximum ``(attempt, started_at, run_id)``
@@ -25,7 +23,7 @@ def stream_job_status(spark: SparkSession, root: str, out_dir: str | None = None
     """
     out_dir = out_dir or scratch_dir(spark, "stream-status")
     status_t = GenerationTable(spark, f"{out_dir}/status")
-    runs = stream_table(spark, root, "job_runs")
+    runs = stream_table(spark, root, "job_runs", max_files)
     current = runs.groupBy("job_id").agg(F.max(F.struct("attempt", "started_at", "run_id", "status", "ended_at"))
                                          .alias("run"))
     updates = current.select("job_id", "run.attempt", "run.status", "run.started_at", "run.ended_at")
@@ -44,56 +42,62 @@ def stream_job_status(spark: SparkSession, root: str, out_dir: str | None = None
     return latest.select("job_id", "attempt", "status", "started_at", "ended_at")
 
 
-def _windowed(kept: DataFrame) -> DataFrame:
-    w = F.window("event_time", WINDOW)
-    return kept.select("delta_id", "matrix_id", "dv", "arrived_at", w.start.alias("window_start"),
-                       w.end.alias("window_end"))
+def _on_time() -> Column:
+    return F.col("arrived_at") <= F.col("window_end") + F.expr("INTERVAL 2 HOURS")
 
 
-def _on_time(df: DataFrame):
-    return F.col("arrived_at") <= F.col("window_end") + F.expr("INTERVAL 2 HOURS")
+def _sum_windows(old: DataFrame | None, change: DataFrame) -> DataFrame:
+    rows = change if old is None else old.select(*WINDOW_KEY, "window_end", "deltas", "dv_sum").unionByName(change)
+    g = rows.groupBy(*WINDOW_KEY, "window_end").agg(F.sum("deltas").alias("deltas"), F.sum("dv_sum").alias("dv_sum"))
+    return g.where(F.col("deltas") > 0)
 
 
-def stream_delta_windows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def stream_delta_windows(spark: SparkSession, root: str, out_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Count and sum deltas per matrix and hour of event time, setting late deltas aside.
 
     A delta (its earliest copy) is late when it arrived more than two hours
-    after its window closed; late deltas go to the ``late`` side table.  The
-    ``windows`` table holds every window's current figures; a window is also
-    appended once to ``final`` as soon as an arrival past its close plus the
-    allowed lateness shows it can no longer change.
+    after its window closed; late deltas are appended to the ``late`` side
+    log.  The ``windows`` table (bucketed) holds every window's current
+    figures and is updated from the signed change of the kept copies only.  A
+    window is appended once to the ``final`` log when the latest arrival
+    passes its close plus the allowed lateness, so it can no longer change.
     """
     out_dir = out_dir or scratch_dir(spark, "stream-windows")
-    kept_t = GenerationTable(spark, f"{out_dir}/kept")
-    windows_t = GenerationTable(spark, f"{out_dir}/windows")
-    final_t = GenerationTable(spark, f"{out_dir}/final")
+    kept_t = BucketedTable(spark, f"{out_dir}/kept", ["delta_id"])
+    windows_t = BucketedTable(spark, f"{out_dir}/windows", WINDOW_KEY)
+    horizon_t = GenerationTable(spark, f"{out_dir}/horizon")
     late_t = GenerationTable(spark, f"{out_dir}/late")
+    final_t = GenerationTable(spark, f"{out_dir}/final")
 
     def fold(batch: DataFrame, b: int) -> None:
-        prev_kept = kept_t.latest(before=b)
-        new_kept, signed = kept_changes(batch, prev_kept)
-        new_kept = kept_t.write(new_kept.select(*KEPT), b)
-        framed = _windowed(new_kept)
-        on_time = framed.where(_on_time(framed))
-        late_t.write(framed.where(~_on_time(framed)), b)
-        windows = on_time.groupBy("matrix_id", "window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("deltas"), F.sum("dv").alias("dv_sum"))
-        windows = windows_t.write(windows, b)
-        horizon = new_kept.agg(F.max("arrived_at")).first()[0]
-        done = windows.where(F.col("window_end") + F.expr("INTERVAL 2 HOURS") < F.lit(horizon)) if horizon else \
-            windows.limit(0)
-        prev_final = final_t.latest(before=b)
-        if prev_final is not None:
-            done = prev_final.unionByName(done.join(prev_final.select("matrix_id", "window_start"),
-                                                    ["matrix_id", "window_start"], "left_anti"))
-        final_t.write(done, b)
-
-    deltas = stream_table(spark, root, "entry_deltas")
+        signed = fold_kept(kept_t, batch, b)
+        w = F.window("event_time", WINDOW)
+        framed = signed.select("matrix_id", "dv", "s", "arrived_at", w.start.alias("window_start"),
+                               w.end.alias("window_end"))
+        late_t.write(framed.where(~_on_time() & (F.col("s") > 0)).drop("s"), b)
+        change = framed.where(_on_time()).groupBy(*WINDOW_KEY, "window_end").agg(
+            F.sum("s").cast("long").alias("deltas"), F.sum(F.col("dv") * F.col("s")).alias("dv_sum"))
+        windows_t.upsert(change, b, merge=_sum_windows)
+        before = horizon_t.latest(before=b)
+        prev_h = before.first()["h"] if before is not None else None
+        seen = batch.agg(F.max("arrived_at").alias("h")).first()["h"]
+        new_h = max(h for h in (prev_h, seen) if h is not None) if (prev_h or seen) else None
+        horizon_t.write(spark.createDataFrame([(new_h,)], "h timestamp_ntz"), b)
+        windows = windows_t.read()
+        if new_h is not None and windows is not None:
+            close = F.col("window_end") + F.expr("INTERVAL 2 HOURS")
+            done = windows.where(close < F.lit(new_h))
+            if prev_h is not None:
+                done = done.where(close >= F.lit(prev_h))
+            final_t.write(done, b)
+
+    deltas = stream_table(spark, root, "entry_deltas", max_files)
     run_until_caught_up(deltas.writeStream.foreachBatch(for_each_batch(fold)), f"{out_dir}/_checkpoint")
-    latest = windows_t.latest()
+    latest = windows_t.read()
     if latest is None:
-        return spark.createDataFrame([], "matrix_id long, window_start timestamp, deltas long, dv_sum long")
-    return latest.select("matrix_id", "window_start", "deltas", "dv_sum")
+        return spark.createDataFrame([], "matrix_id long, window_start timestamp_ntz, deltas long, dv_sum long")
+    return latest.select("matrix_id", "window_start", F.col("deltas").cast("long"), F.col("dv_sum").cast("long"))
 
 
 # DuckDB statements of the final results of the streams above.

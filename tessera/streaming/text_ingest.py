@@ -11,7 +11,8 @@ from tessera.sources.text import parse_lines
 from tessera.streaming.state import run_until_caught_up, stream_table
 
 
-def stream_text_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def stream_text_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Parse lines as new part files land; entries and malformed lines go to two file sinks.
 
     Each sink is a streaming Parquet sink with its own checkpoint, which
@@ -19,7 +20,7 @@ def stream_text_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     loses nor repeats a line.  Returns the entries committed so far.
     """
     out_dir = out_dir or scratch_dir(spark, "stream-text")
-    lines = parse_lines(stream_table(spark, root, "text_lines"))
+    lines = parse_lines(stream_table(spark, root, "text_lines", max_files))
     run_until_caught_up(text_entries(lines).writeStream.format("parquet").option("path", f"{out_dir}/entries"),
                         f"{out_dir}/_checkpoints/entries")
     run_until_caught_up(bad_lines(lines).writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),

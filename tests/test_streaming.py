@@ -37,3 +37,53 @@ def test_job_status_restart(spark, root):
     out = tempfile.mkdtemp(prefix="tessera-status-")
     first = sorted(rows_of_spark(status.stream_job_status(spark, root, out)))
     assert first == sorted(rows_of_spark(status.stream_job_status(spark, root, out)))
+
+
+def _split_store(spark, root, pieces=3):
+    """A copy of the store whose delta table is a folder of ``pieces`` files in arrival order."""
+    import os
+
+    from tessera.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="tessera-store-")
+    for name in ("matrices", "entries", "product_jobs"):
+        read_table(spark, root, name).write.parquet(f"{out}/{name}.parquet")
+    d = read_table(spark, root, "entry_deltas").toPandas().sort_values(["arrived_at", "delta_id"])
+    os.makedirs(f"{out}/entry_deltas.parquet")
+    size = (len(d) + pieces - 1) // pieces
+    chunks = [d.iloc[k * size:(k + 1) * size] for k in range(pieces)]
+    return out, chunks
+
+
+def _land(chunks, out, k):
+    chunks[k].to_parquet(f"{out}/entry_deltas.parquet/part-{k:05d}.parquet", index=False, coerce_timestamps="us")
+
+
+def _duck_store(out):
+    import duckdb
+
+    con = duckdb.connect()
+    for name in ("matrices", "entries", "product_jobs"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{out}/{name}.parquet/*.parquet')")
+    con.execute(f"CREATE VIEW entry_deltas AS SELECT * FROM read_parquet('{out}/entry_deltas.parquet/*.parquet')")
+    return con
+
+
+def test_streams_resume_across_batches_and_restarts(spark, root):
+    from tests.compare import assert_same_rows
+
+    store, chunks = _split_store(spark, root)
+    _land(chunks, store, 0)
+    state = {name: tempfile.mkdtemp(prefix=f"tessera-{name}-") for name in ("merge", "refresh", "windows")}
+    stream_deltas.stream_delta_merge(spark, store, state["merge"], max_files=1)
+    stream_deltas.stream_product_refresh(spark, store, state["refresh"], max_files=1)
+    status.stream_delta_windows(spark, store, state["windows"], max_files=1)
+    _land(chunks, store, 1)
+    _land(chunks, store, 2)
+    con = _duck_store(store)
+    merged = stream_deltas.stream_delta_merge(spark, store, state["merge"], max_files=1)
+    assert_same_rows(merged, con, deltas.MERGED_CELLS_SQL)
+    products = stream_deltas.stream_product_refresh(spark, store, state["refresh"], max_files=1)
+    assert_same_rows(products, con, stream_deltas.STREAM_PRODUCT_REFRESH_SQL)
+    windows = status.stream_delta_windows(spark, store, state["windows"], max_files=1)
+    assert_same_rows(windows, con, status.STREAM_DELTA_WINDOWS_SQL)
