@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_dir
-from tessera.streaming.deltas import fold_kept
-from tessera.streaming.state import BucketedTable, GenerationTable, for_each_batch, run_until_caught_up, stream_table
+from tessera.plans.deltas import fold_kept
+from tessera.sources.state import BucketedTable, GenerationTable
+from tessera.streaming.state import for_each_batch, run_until_caught_up, stream_table
 
 WINDOW = "1 hour"
 WINDOW_KEY = ["matrix_id", "window_start"]
