@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import ntz_literal
 from tessera.session import scratch_dir
 from tessera.plans.deltas import fold_kept
 from tessera.sources.state import BucketedTable, GenerationTable
@@ -88,9 +89,9 @@ def stream_delta_windows(spark: SparkSession, root: str, out_dir: str | None = N
         windows = windows_t.read()
         if new_h is not None and windows is not None:
             close = F.col("window_end") + F.expr("INTERVAL 2 HOURS")
-            done = windows.where(close < F.lit(new_h))
+            done = windows.where(close < ntz_literal(new_h))
             if prev_h is not None:
-                done = done.where(close >= F.lit(prev_h))
+                done = done.where(close >= ntz_literal(prev_h))
             final_t.write(done, b)
 
     deltas = stream_table(spark, root, "entry_deltas", max_files)
