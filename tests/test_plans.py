@@ -42,3 +42,24 @@ def test_top_cells_limit_before_the_shuffle(spark, root):
 def test_column_sums_aggregate_partially(spark, root):
     plan = plan_text(matrices.col_sums(spark, root))
     assert plan.count("HashAggregate") >= 4
+
+
+def _exchanges(df) -> int:
+    return plan_text(df).count("Exchange hashpartitioning")
+
+
+def test_shuffle_counts_without_broadcast(spark, root):
+    from tessera.operators.multiply import matmul
+    from tessera.sources.tables import read_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        li = read_table(spark, root, "lineitem")
+        a = lineitem.part_order_quantities(li).select("i", "j", "v")
+        b = lineitem.order_supplier_lines(li).select("i", "j", "v")
+        base = _exchanges(a) + _exchanges(b)
+        assert _exchanges(matmul(a, b, "outer")) - base == 3
+        assert _exchanges(matmul(a, b, "tiled", grid=(4, 4), shape=200_000)) - base == 3
+        assert _exchanges(matmul(a, b, "row_block", blocks=8)) - base == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
