@@ -28,19 +28,23 @@ def job_checks(spark: SparkSession, root: str) -> DataFrame:
     """Every job with its normalized strategy and the first reason it cannot run (null if it can).
 
     Reasons, in order: ``unknown_strategy``, ``missing_left``, ``missing_right``,
-    ``missing_base``.  Declared shapes never make a job fail.
+    ``missing_base``.  Declared shapes never make a job fail.  The flags
+    ``_strategy_ok``, ``_left_ok``, ``_right_ok`` and ``_base_ok`` keep each
+    check, since a job may fail more than one.
     """
     jobs = read_table(spark, root, "product_jobs").withColumn("strategy_name", strategy_name(F.col("strategy")))
     ids = read_table(spark, root, "matrices").select("matrix_id").distinct()
     for column, flag in (("left_id", "_left_ok"), ("right_id", "_right_ok"), ("base_id", "_base_ok")):
         jobs = _exists(jobs, ids, column, flag)
+    jobs = jobs.withColumn("_strategy_ok", F.col("strategy_name").isin(*STRATEGIES)).withColumn(
+        "_base_ok", F.col("base_id").isNull() | F.col("_base_ok"))
     reason = (
-        F.when(~F.col("strategy_name").isin(*STRATEGIES), F.lit("unknown_strategy"))
+        F.when(~F.col("_strategy_ok"), F.lit("unknown_strategy"))
         .when(~F.col("_left_ok"), F.lit("missing_left"))
         .when(~F.col("_right_ok"), F.lit("missing_right"))
-        .when(F.col("base_id").isNotNull() & ~F.col("_base_ok"), F.lit("missing_base"))
+        .when(~F.col("_base_ok"), F.lit("missing_base"))
     )
-    return jobs.withColumn("reason", reason).drop("_left_ok", "_right_ok", "_base_ok")
+    return jobs.withColumn("reason", reason)
 
 
 def runnable_jobs(
@@ -52,14 +56,14 @@ def runnable_jobs(
 ) -> DataFrame:
     """Jobs whose operands exist, optionally also with a known strategy and an existing base."""
     jobs = job_checks(spark, root)
-    allowed = ["missing_left"]
+    ok = F.col("_left_ok")
     if need_right:
-        allowed.append("missing_right")
+        ok = ok & F.col("_right_ok")
     if check_strategy:
-        allowed.append("unknown_strategy")
+        ok = ok & F.col("_strategy_ok")
     if check_base:
-        allowed.append("missing_base")
-    return jobs.where(F.col("reason").isNull() | ~F.col("reason").isin(*allowed))
+        ok = ok & F.col("_base_ok")
+    return jobs.where(ok)
 
 
 def operand(jobs: DataFrame, entries: DataFrame, side: str, params=JOB_PARAMS) -> DataFrame:
