@@ -70,20 +70,22 @@ def hot_indices(left: DataFrame, right: DataFrame, keys: list[str], rows_per_tas
     """Inner indices holding more than ``rows_per_task`` rows on either side, with split counts.
 
     Rows are counted per index with partial aggregation, so the count itself
-    never concentrates a hot index.  At most ``MAX_HOT_INDICES`` indices (the
+    never concentrates a hot index, and only indices over the budget leave
+    each side's aggregate.  At most ``MAX_HOT_INDICES`` indices per side (the
     heaviest) are returned, so the table is small enough to broadcast; it is
-    None when no index is hot.
+    None when no index is hot.  A side that is not hot at an index keeps it
+    whole (one piece).
     """
     rows_per_task = rows_per_task or ROWS_PER_TASK
-    ca = left.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_ca"))
-    cb = right.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_cb"))
-    hot = ca.join(cb, [*keys, "_x"]).where((F.col("_ca") > rows_per_task) | (F.col("_cb") > rows_per_task))
-    top = hot.orderBy(F.desc(F.greatest("_ca", "_cb"))).limit(MAX_HOT_INDICES)
 
-    def pieces(c):
-        return F.least(F.ceil(F.col(c) / F.lit(rows_per_task)), F.lit(MAX_SPLIT)).cast("int")
+    def pieces(side: DataFrame, name: str) -> DataFrame:
+        # Only indices over the budget leave the aggregate: a tiny table per side.
+        counts = side.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > rows_per_task)
+        top = counts.orderBy(F.desc("_c")).limit(MAX_HOT_INDICES)
+        return top.select(*keys, "_x", F.least(F.ceil(F.col("_c") / F.lit(rows_per_task)),
+                                               F.lit(MAX_SPLIT)).cast("int").alias(name))
 
-    splits = top.select(*keys, "_x", pieces("_ca").alias("_sa"), pieces("_cb").alias("_sb"))
+    splits = pieces(left, "_sa").join(pieces(right, "_sb"), [*keys, "_x"], "full").fillna(1, ["_sa", "_sb"])
     rows = splits.collect()
     if not rows:
         return None

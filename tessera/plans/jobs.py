@@ -9,6 +9,9 @@ from tessera.operators.multiply import STRATEGIES
 from tessera.session import broadcast_if_small
 from tessera.sources.tables import entry_rows, read_table
 
+# Largest number of operand matrix ids pushed into the entries scan as a filter.
+MAX_PUSHED_IDS = 10_000
+
 # Per-job layout parameters carried next to each operand entry.
 JOB_PARAMS = ("strategy_name", "grid_rows", "grid_cols", "blocks", "stages", "shape")
 
@@ -75,6 +78,10 @@ def operand(jobs: DataFrame, entries: DataFrame, side: str, params=JOB_PARAMS) -
     each of them.
     """
     picked = jobs.where(F.col(side).isNotNull()).select("job_id", F.col(side).alias("matrix_id"), *params)
+    ids = picked.select("matrix_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()
+    if len(ids) <= MAX_PUSHED_IDS:
+        # The operand ids reach the Parquet scan, which skips row groups of other matrices.
+        entries = entries.where(F.col("matrix_id").isin([r[0] for r in ids]))
     return entries.join(broadcast_if_small(picked), "matrix_id").drop("matrix_id")
 
 
