@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions import exact_sum
 from tessera.operators.multiply import matmul_outer
 from tessera.operators.reshape import from_rows, sum_duplicates, to_rows, transpose
-from tessera.session import broadcast_if_small, materialize
+from tessera.session import broadcast_if_small, is_small, materialize
 from tessera.sources.tables import entry_rows, read_table
 
 KEY = ["matrix_id"]
@@ -228,7 +228,9 @@ def spectral_radius(spark: SparkSession, root: str) -> DataFrame:
     """
     catalog = read_table(spark, root, "matrices").where(
         (F.col("kind") == "square") & F.col("n_rows").isNotNull()).select("matrix_id", F.col("n_rows").alias("n"))
-    catalog = broadcast_if_small(catalog)
+    # One row per square matrix: broadcast when the catalog is within the bound.
+    small = is_small(catalog)
+    catalog = F.broadcast(catalog) if small else catalog
     a = entry_rows(spark, root).join(catalog, "matrix_id").where(
         (F.col("i") >= 0) & (F.col("j") >= 0) & (F.col("i") < F.col("n")) & (F.col("j") < F.col("n")))
     cells = sum_duplicates(a.drop("n"), KEY).select("matrix_id", "i", "j", F.col("v").cast("double").alias("vz"))
@@ -259,7 +261,8 @@ def spectral_radius(spark: SparkSession, root: str) -> DataFrame:
         estimates = current
         if converged:
             break
-        vec = vec.join(F.broadcast(current.select("matrix_id", "sx", "sz")), "matrix_id").select(
+        sums = current.select("matrix_id", "sx", "sz")
+        vec = vec.join(F.broadcast(sums) if small else sums, "matrix_id").select(
             "matrix_id", "i", (F.col("x") / F.col("sx")).alias("x"),
             F.when(F.col("sz") > 0, F.col("z") / F.col("sz")).otherwise(F.lit(0.0)).alias("z"))
     out = catalog.select("matrix_id")
