@@ -44,12 +44,17 @@ def plan_for(name: str):
     return plans[name]
 
 
-def products_by_job_strategy(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Each job's product with the plan its strategy names; the job subsets are unioned."""
+def products_by_job_strategy(jobs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each job's product with the plan its strategy names; the job subsets are unioned.
+
+    Operands are built per subset, so each scan of the entries is filtered to
+    the matrices of that subset's jobs.
+    """
     parts = []
     for name in STRATEGIES:
-        pick = F.col("strategy_name") == name
-        parts.append(plan_for(name)(a.where(pick), b.where(pick)))
+        subset = jobs.where(F.col("strategy_name") == name)
+        a, b = operand(subset, entries, "left_id"), operand(subset, entries, "right_id")
+        parts.append(plan_for(name)(a, b))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -63,8 +68,8 @@ def _products(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def products_with_job_strategy(spark: SparkSession, root: str) -> DataFrame:
     """Multiply each valid job's operands with the plan its strategy names (base ignored)."""
-    _, a, b = job_operands(spark, root, check_strategy=True)
-    return products_by_job_strategy(a, b)
+    jobs = runnable_jobs(spark, root, check_strategy=True)
+    return products_by_job_strategy(jobs, entry_rows(spark, root))
 
 
 def products_outer(spark: SparkSession, root: str) -> DataFrame:
