@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.multiply import STRATEGIES
-from tessera.session import broadcast_if_small
+from tessera.session import is_small
 from tessera.sources.tables import entry_rows, read_table
 
 # Largest number of operand matrix ids pushed into the entries scan as a filter.
@@ -69,20 +71,53 @@ def runnable_jobs(
     return jobs.where(ok)
 
 
-def operand(jobs: DataFrame, entries: DataFrame, side: str, params=JOB_PARAMS) -> DataFrame:
+def _operand_ids(jobs: DataFrame) -> Column:
+    return F.explode(F.array_compact(F.array("left_id", "right_id", "base_id")))
+
+
+@dataclass
+class JobSides:
+    """What the operand joins need to know about a job table, found once: whether it is
+    small enough to broadcast, and the operand matrix ids when there are few of them."""
+
+    small: bool
+    ids: list[int] | None
+
+    @classmethod
+    def check(cls, jobs: DataFrame) -> JobSides:
+        ids = jobs.select(_operand_ids(jobs).alias("m")).distinct().limit(MAX_PUSHED_IDS + 1).collect()
+        return cls(is_small(jobs), [r[0] for r in ids] if len(ids) <= MAX_PUSHED_IDS else None)
+
+    @classmethod
+    def per_strategy(cls, jobs: DataFrame) -> dict[str, JobSides]:
+        """One check per strategy subset, from two actions in all."""
+        small = is_small(jobs)
+        bound = MAX_PUSHED_IDS * len(STRATEGIES)
+        rows = jobs.select("strategy_name", _operand_ids(jobs).alias("m")).distinct().limit(bound + 1).collect()
+        out = {name: cls(small, [] if len(rows) <= bound else None) for name in STRATEGIES}
+        if len(rows) <= bound:
+            for r in rows:
+                if r["strategy_name"] in out:
+                    out[r["strategy_name"]].ids.append(r["m"])
+        return out
+
+
+def operand(jobs: DataFrame, entries: DataFrame, side: str, params=JOB_PARAMS,
+            sides: JobSides | None = None) -> DataFrame:
     """Entries of matrix ``jobs[side]`` for every job: ``job_id, params..., i, j, v``.
 
     The job side is a catalog and is broadcast after a row-count check, so the
     large entries table is never shuffled on ``matrix_id`` (one matrix may hold
     a large share of all entries).  A matrix used by several jobs is sent to
-    each of them.
+    each of them.  ``sides`` carries checks already made on a table that
+    contains ``jobs``.
     """
+    sides = sides or JobSides.check(jobs)
     picked = jobs.where(F.col(side).isNotNull()).select("job_id", F.col(side).alias("matrix_id"), *params)
-    ids = picked.select("matrix_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()
-    if len(ids) <= MAX_PUSHED_IDS:
+    if sides.ids is not None:
         # The operand ids reach the Parquet scan, which skips row groups of other matrices.
-        entries = entries.where(F.col("matrix_id").isin([r[0] for r in ids]))
-    return entries.join(broadcast_if_small(picked), "matrix_id").drop("matrix_id")
+        entries = entries.where(F.col("matrix_id").isin(sides.ids))
+    return entries.join(F.broadcast(picked) if sides.small else picked, "matrix_id").drop("matrix_id")
 
 
 def job_operands(
@@ -96,8 +131,9 @@ def job_operands(
     """``(jobs, A, B[, base])`` for the runnable jobs, operands keyed by ``job_id``."""
     jobs = runnable_jobs(spark, root, check_strategy, check_base)
     entries = entry_rows(spark, root)
-    a = operand(jobs, entries, "left_id", params)
-    b = operand(jobs, entries, "right_id", params)
+    sides = JobSides.check(jobs)
+    a = operand(jobs, entries, "left_id", params, sides)
+    b = operand(jobs, entries, "right_id", params, sides)
     if with_base:
-        return jobs, a, b, operand(jobs, entries, "base_id", params)
+        return jobs, a, b, operand(jobs, entries, "base_id", params, sides)
     return jobs, a, b

@@ -24,7 +24,7 @@ from tessera.operators.multiply import (
     partial_products,
 )
 from tessera.operators.reshape import assign_tiles, column_support, needed_rows
-from tessera.plans.jobs import job_operands, operand, runnable_jobs
+from tessera.plans.jobs import JobSides, job_operands, operand, runnable_jobs
 from tessera.session import materialize
 from tessera.sources.tables import entry_rows
 
@@ -51,9 +51,10 @@ def products_by_job_strategy(jobs: DataFrame, entries: DataFrame) -> DataFrame:
     the matrices of that subset's jobs.
     """
     parts = []
+    checks = JobSides.per_strategy(jobs)
     for name in STRATEGIES:
-        subset = jobs.where(F.col("strategy_name") == name)
-        a, b = operand(subset, entries, "left_id"), operand(subset, entries, "right_id")
+        subset, sides = jobs.where(F.col("strategy_name") == name), checks[name]
+        a, b = operand(subset, entries, "left_id", sides=sides), operand(subset, entries, "right_id", sides=sides)
         parts.append(plan_for(name)(a, b))
     out = parts[0]
     for p in parts[1:]:
@@ -101,7 +102,8 @@ def products_plus_base(spark: SparkSession, root: str) -> DataFrame:
     """``base + A x B`` for each job naming an existing base; base cells without terms stay."""
     jobs = runnable_jobs(spark, root, check_base=True).where(F.col("base_id").isNotNull())
     entries = entry_rows(spark, root)
-    a, b, c = (operand(jobs, entries, side) for side in ("left_id", "right_id", "base_id"))
+    sides = JobSides.check(jobs)
+    a, b, c = (operand(jobs, entries, side, sides=sides) for side in ("left_id", "right_id", "base_id"))
     return multiply_add(c, a, b, KEY)
 
 
