@@ -21,23 +21,24 @@ def stream_job_status(spark: SparkSession, root: str, out_dir: str | None = None
 
     A streaming aggregation keeps the maximum ``(attempt, started_at, run_id)``
     struct per job in the state store; copies of a run collapse by construction.
-    Every batch's updated rows are upserted into a generation table.
+    Every batch's updated rows are upserted into a bucketed table.
     """
     out_dir = out_dir or scratch_dir(spark, "stream-status")
-    status_t = GenerationTable(spark, f"{out_dir}/status")
+    status_t = BucketedTable(spark, f"{out_dir}/status", ["job_id"])
     runs = stream_table(spark, root, "job_runs", max_files)
     current = runs.groupBy("job_id").agg(F.max(F.struct("attempt", "started_at", "run_id", "status", "ended_at"))
                                          .alias("run"))
     updates = current.select("job_id", "run.attempt", "run.status", "run.started_at", "run.ended_at")
 
+    def replace(old: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        return fresh if old is None else old.join(fresh.select("job_id"), "job_id", "left_anti").unionByName(fresh)
+
     def upsert(batch: DataFrame, b: int) -> None:
-        prev = status_t.latest(before=b)
-        merged = batch if prev is None else prev.join(batch.select("job_id"), "job_id", "left_anti").unionByName(batch)
-        status_t.write(merged, b)
+        status_t.upsert(batch, b, merge=replace)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(for_each_batch(upsert))
     run_until_caught_up(writer, f"{out_dir}/_checkpoint")
-    latest = status_t.latest()
+    latest = status_t.read()
     if latest is None:
         return spark.createDataFrame([], "job_id long, attempt int, status string, started_at timestamp_ntz, "
                                          "ended_at timestamp_ntz")
