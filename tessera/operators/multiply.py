@@ -117,6 +117,16 @@ def _pairs(left: DataFrame, right: DataFrame, keys: list[str], split_hot: bool =
     return left.join(right, [*on, "_pa", "_pb"]).drop("_pa", "_pb")
 
 
+def join_on_inner(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Join rows keyed by the inner index ``_x`` with hot indices split over tasks.
+
+    ``left`` carries ``_i`` and ``_av`` and ``right`` carries ``_k`` and
+    ``_bv`` (they feed the deterministic piece hash); other columns pass
+    through.  For joins of product shape that are not a product themselves.
+    """
+    return _pairs(left, right, list(keys))
+
+
 def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True) -> DataFrame:
     """Every term before summing: ``(i, j = inner index, k, v = a.v * b.v)``, one row per pair."""
     keys = list(keys)

@@ -15,6 +15,7 @@ from tessera.operators._common import with_shape
 from tessera.operators.compare import mismatch_counts
 from tessera.operators.multiply import (
     STRATEGIES,
+    join_on_inner,
     matmul_outer,
     matmul_row_block,
     matmul_row_block_pruned,
@@ -193,12 +194,13 @@ def cell_terms(a: DataFrame, b: DataFrame, layout_a=(), layout_b=()) -> DataFram
     Entries are first counted per coordinate, so repeated entries join once.
     ``layout_a`` / ``layout_b`` are extra columns of A and B carried to the cells.
     """
-    ca = a.groupBy("job_id", *layout_a, "i", F.col("j").alias("x")).agg(F.count(F.lit(1)).alias("ca"))
-    cb = b.groupBy("job_id", *layout_b, F.col("i").alias("x"), F.col("j").alias("k")).agg(
-        F.count(F.lit(1)).alias("cb"))
-    t = ca.join(cb, ["job_id", "x"])
-    return t.groupBy("job_id", *layout_a, *layout_b, "i", "k").agg(
-        F.sum(F.col("ca") * F.col("cb")).alias("terms"))
+    ca = a.groupBy("job_id", *layout_a, F.col("i").alias("_i"), F.col("j").alias("_x")).agg(
+        F.count(F.lit(1)).alias("_av"))
+    cb = b.groupBy("job_id", *layout_b, F.col("i").alias("_x"), F.col("j").alias("_k")).agg(
+        F.count(F.lit(1)).alias("_bv"))
+    t = join_on_inner(ca, cb, KEY)
+    return t.groupBy("job_id", *layout_a, *layout_b, F.col("_i").alias("i"), F.col("_k").alias("k")).agg(
+        F.sum(F.col("_av") * F.col("_bv")).alias("terms"))
 
 
 def inner_index_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -321,10 +323,10 @@ def approx_product_nnz(spark: SparkSession, root: str) -> DataFrame:
     that is merged across tasks; no shuffle by output cell takes place.
     """
     jobs, a, b = job_operands(spark, root)
-    left = a.select("job_id", "i", F.col("j").alias("x"))
-    right = b.select("job_id", F.col("i").alias("x"), F.col("j").alias("k"))
-    est = left.join(right, ["job_id", "x"]).groupBy("job_id").agg(
-        F.approx_count_distinct(F.struct("i", "k"), 0.01).alias("estimate"))
+    left = a.select("job_id", F.col("i").alias("_i"), F.col("j").alias("_x"), F.col("v").alias("_av"))
+    right = b.select("job_id", F.col("i").alias("_x"), F.col("j").alias("_k"), F.col("v").alias("_bv"))
+    est = join_on_inner(left, right, KEY).groupBy("job_id").agg(
+        F.approx_count_distinct(F.struct("_i", "_k"), 0.01).alias("estimate"))
     return jobs.select("job_id").join(est, "job_id", "left").select(
         "job_id", F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("estimate"))
 

@@ -196,3 +196,14 @@ def test_hot_inner_index_is_split_without_changing_the_product(spark, monkeypatc
     assert hot is not None and [r["_x"] for r in hot.collect()] == [4242]
     assert sorted(multiply.matmul_outer(a, b).collect()) == sorted(multiply.matmul_outer(a, b, split_hot=False).collect())
     assert multiply.partial_products(a, b).count() == multiply.partial_products(a, b, split_hot=False).count()
+
+
+def test_product_diagnostics_unchanged_when_hot_indices_split(spark, root, monkeypatch):
+    import tessera.operators.multiply as multiply
+    from tessera.plans import products
+
+    before = sorted(tuple(r) for r in products.tile_load(spark, root).collect())
+    nnz = sorted(tuple(r) for r in products.product_summary(spark, root).collect())
+    monkeypatch.setattr(multiply, "ROWS_PER_TASK", 20)
+    assert sorted(tuple(r) for r in products.tile_load(spark, root).collect()) == before
+    assert sorted(tuple(r) for r in products.product_summary(spark, root).collect()) == nnz
