@@ -92,7 +92,7 @@ def hot_indices(left: DataFrame, right: DataFrame, keys: list[str], rows_per_tas
     return F.broadcast(left.sparkSession.createDataFrame(rows, splits.schema))
 
 
-def _pairs(left: DataFrame, right: DataFrame, keys: list[str], split_hot: bool = True,
+def join_pairs(left: DataFrame, right: DataFrame, keys: list[str], split_hot: bool = True,
            splits: DataFrame | None = None) -> DataFrame:
     """Equi-join of prepared operands on ``keys`` and the inner index ``_x``.
 
@@ -124,13 +124,13 @@ def join_on_inner(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -
     ``_bv`` (they feed the deterministic piece hash); other columns pass
     through.  For joins of product shape that are not a product themselves.
     """
-    return _pairs(left, right, list(keys))
+    return join_pairs(left, right, list(keys))
 
 
 def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True) -> DataFrame:
     """Every term before summing: ``(i, j = inner index, k, v = a.v * b.v)``, one row per pair."""
     keys = list(keys)
-    t = _pairs(_left(a, keys), _right(b, keys), keys, split_hot)
+    t = join_pairs(_left(a, keys), _right(b, keys), keys, split_hot)
     return t.select(*keys, F.col("_i").alias("i"), F.col("_x").alias("j"), F.col("_k").alias("k"),
                     exact_mul(F.col("_av"), F.col("_bv")).alias("v"))
 
@@ -138,12 +138,12 @@ def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split
 def matmul_outer(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True) -> DataFrame:
     """Pair column ``j`` of A with row ``j`` of B and sum per output cell.
 
-    Hot inner indices are split over several tasks (see ``_pairs``); partial
+    Hot inner indices are split over several tasks (see ``join_pairs``); partial
     aggregation then combines each task's terms per output cell before the
     shuffle on the cell.
     """
     keys = list(keys)
-    return _cells(_pairs(_left(a, keys), _right(b, keys), keys, split_hot), keys)
+    return _cells(join_pairs(_left(a, keys), _right(b, keys), keys, split_hot), keys)
 
 
 def matmul_row_block(a: DataFrame, b: DataFrame, blocks: Param = 16, keys: Sequence[str] = ()) -> DataFrame:
@@ -229,7 +229,7 @@ def matmul_staged(
         for t in range(int(rounds)):
             band_a = _left(left.where(F.col("_band") == t), g)
             band_b = _right(right.where(F.col("_band") == t), g)
-            part = _cells(_pairs(band_a, band_b, g, split_hot=False, splits=splits), g)
+            part = _cells(join_pairs(band_a, band_b, g, split_hot=False, splits=splits), g)
             part.write.parquet(f"{staging}/band={t}")
             written = True
     finally:

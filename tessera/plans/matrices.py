@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_sum
-from tessera.operators.multiply import matmul_outer
+from tessera.operators.multiply import hot_indices, join_pairs, matmul_outer
 from tessera.operators.reshape import from_rows, sum_duplicates, to_rows, transpose
 from tessera.session import broadcast_if_small, is_small, materialize
 from tessera.sources.tables import entry_rows, read_table
@@ -204,14 +204,21 @@ def quarantine_entries(spark: SparkSession, root: str, out_dir: str | None = Non
     return q.select("matrix_id", "i", "j", "v", "reason")
 
 
-def _multiply_vectors(m: DataFrame, vec: DataFrame) -> DataFrame:
+def _vector_side(vec: DataFrame) -> DataFrame:
+    return vec.select("matrix_id", F.col("i").alias("_x"), F.lit(0).cast("long").alias("_k"),
+                      F.lit(0).cast("long").alias("_bv"), "x", "z")
+
+
+def _multiply_vectors(m: DataFrame, vec: DataFrame, splits: DataFrame | None) -> DataFrame:
     """One step of both iterations: ``x <- (A + I) x`` and ``z <- A z``.
 
-    ``m`` holds ``A + I`` in ``vx`` and ``A`` in ``vz``, so the vector is
-    referenced once per step and chained steps keep a linear plan.
+    ``m`` holds ``A + I`` in ``vx`` and ``A`` in ``vz`` (keyed by ``_x = j``),
+    so the vector is referenced once per step and chained steps keep a
+    linear plan.  Columns holding more entries than one task should take are
+    split by ``splits``, found once for all steps.
     """
-    joined = m.join(vec.select("matrix_id", F.col("i").alias("j"), "x", "z"), ["matrix_id", "j"])
-    return joined.groupBy("matrix_id", "i").agg(
+    joined = join_pairs(m, _vector_side(vec), KEY, split_hot=False, splits=splits)
+    return joined.groupBy("matrix_id", F.col("_i").alias("i")).agg(
         F.sum(F.col("vx") * F.col("x")).alias("x"), F.sum(F.col("vz") * F.col("z")).alias("z"))
 
 
@@ -239,14 +246,16 @@ def spectral_radius(spark: SparkSession, root: str) -> DataFrame:
     ones = diagonal.select("matrix_id", "i", F.col("i").alias("j"), F.lit(0.0).alias("vz"), F.lit(1.0).alias("d"))
     m = cells.withColumn("d", F.lit(0.0)).unionByName(ones).groupBy("matrix_id", "i", "j").agg(
         F.sum(F.col("vz") + F.col("d")).alias("vx"), F.sum("vz").alias("vz"))
-    m = materialize(m, "radius-matrix")
+    m = materialize(m, "radius-matrix").select(
+        "matrix_id", F.col("i").alias("_i"), F.col("j").alias("_x"), F.xxhash64("j").alias("_av"), "vx", "vz")
     start = diagonal.join(catalog, "matrix_id").select(
         "matrix_id", "i", (F.lit(1.0) / F.col("n")).alias("x"), (F.lit(1.0) / F.col("n")).alias("z"))
     vec = materialize(start, "radius-vector")
+    splits = hot_indices(m, _vector_side(vec), KEY)
     estimates = None
     for _ in range(RADIUS_MAX_ROUNDS):
         for _ in range(RADIUS_STEPS_PER_ROUND):
-            vec = _multiply_vectors(m, vec)
+            vec = _multiply_vectors(m, vec, splits)
         vec = materialize(vec, "radius-vector")
         sums = vec.groupBy("matrix_id").agg(F.sum("x").alias("sx"), F.sum("z").alias("sz"))
         growth = F.pow(F.col("sx"), F.lit(1.0 / RADIUS_STEPS_PER_ROUND)) - 1.0

@@ -51,3 +51,14 @@ def test_spectral_radius_matches_dense_eigenvalues(spark, root):
     for m, a in dense.items():
         exact = float(max(abs(np.linalg.eigvals(a)))) if a.size else 0.0
         assert abs(radius[m] - exact) <= 1e-3 * max(exact, 1e-9) or (exact < 1e-6 and radius[m] < 1e-3)
+
+
+def test_spectral_radius_unchanged_when_hot_columns_split(spark, root, monkeypatch):
+    import tessera.operators.multiply as multiply
+
+    plain = {r["matrix_id"]: r["radius"] for r in matrices.spectral_radius(spark, root).collect()}
+    monkeypatch.setattr(multiply, "ROWS_PER_TASK", 3)
+    split = {r["matrix_id"]: r["radius"] for r in matrices.spectral_radius(spark, root).collect()}
+    assert set(plain) == set(split)
+    for m, r in plain.items():
+        assert abs(split[m] - r) <= 1e-9 * max(r, 1.0)
