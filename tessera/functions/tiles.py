@@ -11,12 +11,8 @@ def _col(x) -> Column:
 
 
 def floor_div(x: Column, n: Column) -> Column:
-    """Integer ``floor(x / n)`` for ``x >= 0`` and ``n > 0``.
-
-    The remainder is taken off first, so the division is of an exact multiple
-    and stays exact as long as ``x`` is below 2^53.
-    """
-    return ((x - F.pmod(x, n)) / n).cast("long")
+    """Exact integer ``floor(x / n)`` for ``x >= 0`` and ``n > 0``."""
+    return F.call_function("div", x, n)
 
 
 def band(x, q, n) -> Column:
@@ -26,7 +22,10 @@ def band(x, q, n) -> Column:
     shape still land on an edge band and are never lost.
     """
     x, q, n = _col(x), F.greatest(_col(q), F.lit(1)), F.greatest(_col(n), F.lit(1))
-    inside = F.least(floor_div(x * q, n), q - 1)
+    # x * q fits 64 bits for small x; beyond that it is taken as a decimal of 31 digits.
+    short = floor_div(x.cast("long") * q.cast("long"), n.cast("long"))
+    long = floor_div(x.cast("decimal(20,0)") * q.cast("decimal(10,0)"), n.cast("decimal(20,0)"))
+    inside = F.least(F.when(x < 1 << 31, short).otherwise(long), q.cast("long") - 1)
     return F.when(x <= 0, F.lit(0)).when(x >= n, q - 1).otherwise(inside).cast("int")
 
 

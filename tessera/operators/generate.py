@@ -47,7 +47,7 @@ def draw_cells(
         tag.alias("_tag"),
     ).where((F.col("_rows") > 0) & (F.col("_cols") > 0))
     chunks = base.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), floor_div(F.col("_rows") - 1, F.lit(ROWS_PER_CHUNK))))
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), floor_div(F.col("_rows").cast("long") - 1, F.lit(ROWS_PER_CHUNK).cast("long"))))
     ).repartition(partitions, *keys, "_tag", "_chunk")
     rows = chunks.withColumn(
         "i",

@@ -8,7 +8,7 @@ the JVM, one pass over the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.multiply import matmul_outer
@@ -48,7 +48,9 @@ def ingest_text_matrices(spark: SparkSession, root: str, out_dir: str | None = N
     lines = spark.read.parquet(staged)
     text_entries(lines).write.partitionBy("path").parquet(f"{out_dir}/entries")
     bad_lines(lines).write.parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/entries").select(*LOCATION, "tag", "i", "j", "v")
+    # Directory names stay strings, whatever they look like, and no entries at all are an empty table.
+    schema = text_entries(lines).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/entries").select(*LOCATION, "tag", "i", "j", "v")
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -96,6 +98,14 @@ def run_operands(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
+def _folder_value(name: Column) -> Column:
+    """The value that a partition folder's name stands for: escaped once by the writer, once in the file's address."""
+    unescaped = name
+    for _ in range(2):
+        unescaped = F.url_decode(F.replace(unescaped, F.lit("+"), F.lit("%2B")))
+    return unescaped
+
+
 def multiply_text_runs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Multiply every run's ``left`` by its ``right`` directory and write each product as text.
 
@@ -111,8 +121,10 @@ def multiply_text_runs(spark: SparkSession, root: str, out_dir: str | None = Non
     bad_lines(lines).write.parquet(f"{out_dir}/quarantine")
     a, b = run_operands(lines)
     write_matrix(matmul_outer(a, b, ["run"]), f"{out_dir}/products", mode="error", partition_by=["run"])
-    back = spark.read.text(f"{out_dir}/products")
-    parsed = parse_lines(back.withColumnRenamed("value", "line"))
+    # One string column is read, so the run is taken from the folder's name as it was written.
+    run = F.regexp_extract(F.col("_metadata.file_path"), r"/run=([^/]*)/[^/]*$", 1)
+    back = spark.read.option("recursiveFileLookup", "true").schema("value string").text(f"{out_dir}/products")
+    parsed = parse_lines(back.select(F.col("value").alias("line"), _folder_value(run).alias("run")))
     return parsed.select("run", "i", "j", "v")
 
 
