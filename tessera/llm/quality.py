@@ -88,7 +88,7 @@ BASE_RULES: dict[str, Rule] = {
 RULES: dict[str, Rule] = BASE_RULES | {
     "word_length": lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words,
     "symbols": lambda t: 10 * t.n_symbols > t.n_words,
-    "duplicate_lines": lambda t: 10 * t.n_dup_lines > 3 * len(t.lines),
+    "duplicate_lines": lambda t: 2 * t.n_dup_lines > len(t.lines),
     "bullets": lambda t: 10 * sum(line.lstrip().startswith((b"- ", b"* ", "•".encode())) for line in t.lines) > 9 * len(t.lines),
     "ellipses": lambda t: 10 * sum(line.rstrip().endswith((b"...", "…".encode())) for line in t.lines) > 3 * len(t.lines),
     "no_letters": lambda t: 10 * sum(not any(map(str.isalpha, word)) for word in t.text.split()) > 3 * t.n_words,
