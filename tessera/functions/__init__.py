@@ -1,6 +1,6 @@
 """Column expressions shared by the operators; all of them run inside the JVM."""
 
-from tessera.functions.arith import checked, exact_add, exact_mul, exact_sum
+from tessera.functions.arith import checked, exact_mul, exact_sum
 from tessera.functions.random import cell_draw
 from tessera.functions.text import parse_tuple_line, strip_cr, tuple_text
 from tessera.functions.tiles import band, block_of
@@ -10,7 +10,6 @@ __all__ = [
     "block_of",
     "cell_draw",
     "checked",
-    "exact_add",
     "exact_mul",
     "exact_sum",
     "parse_tuple_line",

@@ -1,6 +1,6 @@
 """Exact 64-bit integer arithmetic that fails on overflow whatever the ANSI setting.
 
-``try_multiply``, ``try_add`` and ``try_sum`` return null on overflow.  Their
+``try_multiply`` and ``try_sum`` return null on overflow.  Their
 inputs are never null here, so a null result can only mean overflow, and the
 expression then raises instead of silently wrapping around.
 """
@@ -21,10 +21,6 @@ def exact_mul(x: Column, y: Column) -> Column:
     return checked(F.try_multiply(x, y), "a product term")
 
 
-def exact_add(x: Column, y: Column) -> Column:
-    return checked(F.try_add(x, y), "a sum")
-
-
 def exact_sum(x: Column) -> Column:
     """Aggregate sum that raises on overflow; partial aggregation still applies."""
     return checked(F.try_sum(x), "a sum")

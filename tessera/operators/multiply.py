@@ -8,8 +8,7 @@ return the same rows; they differ in what they replicate and shuffle:
 
 ``outer``
     Join A and B on the inner index, then sum per output cell.  No
-    replication, except that an inner index with more rows than one task
-    should take is cut into pieces and the other side copied to each piece.
+    replication.
 ``row_block``
     Deal rows of A to ``blocks`` row blocks and copy every entry of B to every
     block; join on (block, inner index).
@@ -17,35 +16,33 @@ return the same rows; they differ in what they replicate and shuffle:
     Like ``row_block``, but a block only receives the rows of B whose index is
     a column that block of A occupies (a semi-join reduction).
 ``staged``
-    Cut the inner index into ``stages`` bands and accumulate C band by band,
-    materializing the running sum after each band to bound the working set.
+    Cut the inner index into ``stages`` bands and multiply band by band,
+    storing each band's partial sums to bound the working set.
 ``tiled``
     Copy A along grid rows and B along grid columns of a 2-D tile grid and
     finish each tile with a local join on (tile, inner index).  A hot inner
     index is spread over all tiles of its grid.
+
+An inner index that holds a large share of an operand is left to adaptive
+execution: every join is followed by a shuffle on the output cell, so Spark may
+split a skewed partition into as many tasks as its size asks for
+(``spark.sql.adaptive.skewJoin.enabled``), copying only the matching part of the
+other side.  Operands are therefore read once, without a pass that counts them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, exact_mul
 from tessera.operators._common import Param, group_keys, param, summed, ungroup, with_shape
-from tessera.session import scratch_dir
+from tessera.session import materialize, scratch_dir
 
 STRATEGIES = ("tiled", "outer", "row_block", "row_block_pruned", "staged")
 
-# Rows of one inner index that one task should take from either operand.
-ROWS_PER_TASK = 1_000_000
-# At most this many hot inner indices are split; their table is broadcast.
-MAX_HOT_INDICES = 10_000
-# Upper bound on the pieces one hot inner index is cut into, per side.
-MAX_SPLIT = 256
-
 
 def _left(a: DataFrame, keys: list[str], *extra) -> DataFrame:
     return a.select(*keys, *extra, F.col("i").alias("_i"), F.col("j").alias("_x"), F.col("v").alias("_av"))
@@ -66,84 +63,27 @@ def _cells(terms: DataFrame, keys: list[str], layout: Sequence[str] = ()) -> Dat
     return summed(t, [*keys, *layout]).select(*keys, "i", "j", "v")
 
 
-def hot_indices(left: DataFrame, right: DataFrame, keys: list[str], rows_per_task: int | None = None):
-    """Inner indices holding more than ``rows_per_task`` rows on either side, with split counts.
-
-    Rows are counted per index with partial aggregation, so the count itself
-    never concentrates a hot index, and only indices over the budget leave
-    each side's aggregate.  At most ``MAX_HOT_INDICES`` indices per side (the
-    heaviest) are returned, so the table is small enough to broadcast; it is
-    None when no index is hot.  A side that is not hot at an index keeps it
-    whole (one piece).
-    """
-    rows_per_task = rows_per_task or ROWS_PER_TASK
-
-    def pieces(side: DataFrame, name: str) -> DataFrame:
-        # Only indices over the budget leave the aggregate: a tiny table per side.
-        counts = side.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > rows_per_task)
-        top = counts.orderBy(F.desc("_c")).limit(MAX_HOT_INDICES)
-        return top.select(*keys, "_x", F.least(F.ceil(F.col("_c") / F.lit(rows_per_task)),
-                                               F.lit(MAX_SPLIT)).cast("int").alias(name))
-
-    splits = pieces(left, "_sa").join(pieces(right, "_sb"), [*keys, "_x"], "full").fillna(1, ["_sa", "_sb"])
-    rows = splits.collect()
-    if not rows:
-        return None
-    return F.broadcast(left.sparkSession.createDataFrame(rows, splits.schema))
-
-
-def join_pairs(left: DataFrame, right: DataFrame, keys: list[str], split_hot: bool = True,
-           splits: DataFrame | None = None) -> DataFrame:
-    """Equi-join of prepared operands on ``keys`` and the inner index ``_x``.
-
-    With ``split_hot``, an inner index whose rows exceed one task's budget on
-    either side is cut: the rows of a hot side are spread over ``_sa`` (or
-    ``_sb``) pieces by a hash of their content, which is deterministic, so a
-    recomputed task draws the same pieces; the other side is copied to each
-    piece.  Each pair still meets exactly once, on its two pieces.  A caller
-    that joins parts of the same operands may pass ``splits`` computed once.
-    """
-    if splits is None and split_hot:
-        splits = hot_indices(left, right, keys)
-    if splits is None:
-        return left.join(right, [*keys, "_x"])
-    on = [*keys, "_x"]
-    left = left.join(splits, on, "left").fillna(1, ["_sa", "_sb"])
-    right = right.join(splits, on, "left").fillna(1, ["_sa", "_sb"])
-    left = left.withColumn("_pa", F.pmod(F.xxhash64("_i", "_av"), F.col("_sa")).cast("int")).withColumn(
-        "_pb", F.explode(F.sequence(F.lit(0), F.col("_sb") - 1))).drop("_sa", "_sb")
-    right = right.withColumn("_pb", F.pmod(F.xxhash64("_k", "_bv"), F.col("_sb")).cast("int")).withColumn(
-        "_pa", F.explode(F.sequence(F.lit(0), F.col("_sa") - 1))).drop("_sa", "_sb")
-    return left.join(right, [*on, "_pa", "_pb"]).drop("_pa", "_pb")
-
-
 def join_on_inner(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Join rows keyed by the inner index ``_x`` with hot indices split over tasks.
-
-    ``left`` carries ``_i`` and ``_av`` and ``right`` carries ``_k`` and
-    ``_bv`` (they feed the deterministic piece hash); other columns pass
-    through.  For joins of product shape that are not a product themselves.
-    """
-    return join_pairs(left, right, list(keys))
+    """Join rows keyed by the inner index ``_x`` within each group."""
+    return left.join(right, [*keys, "_x"])
 
 
-def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True) -> DataFrame:
+def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every term before summing: ``(i, j = inner index, k, v = a.v * b.v)``, one row per pair."""
     keys = list(keys)
-    t = join_pairs(_left(a, keys), _right(b, keys), keys, split_hot)
+    t = join_on_inner(_left(a, keys), _right(b, keys), keys)
     return t.select(*keys, F.col("_i").alias("i"), F.col("_x").alias("j"), F.col("_k").alias("k"),
                     exact_mul(F.col("_av"), F.col("_bv")).alias("v"))
 
 
-def matmul_outer(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True) -> DataFrame:
+def matmul_outer(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pair column ``j`` of A with row ``j`` of B and sum per output cell.
 
-    Hot inner indices are split over several tasks (see ``join_pairs``); partial
-    aggregation then combines each task's terms per output cell before the
+    Partial aggregation combines each task's terms per output cell before the
     shuffle on the cell.
     """
     keys = list(keys)
-    return _cells(join_pairs(_left(a, keys), _right(b, keys), keys, split_hot), keys)
+    return _cells(join_on_inner(_left(a, keys), _right(b, keys), keys), keys)
 
 
 def matmul_row_block(a: DataFrame, b: DataFrame, blocks: Param = 16, keys: Sequence[str] = ()) -> DataFrame:
@@ -217,27 +157,15 @@ def matmul_staged(
     ns = F.greatest(param(stages), F.lit(1))
     left = a.select(*g, band(F.col("j"), ns, F.col("_n")).alias("_band"), ns.alias("_ns"), "i", "j", "v")
     right = b.select(*g, band(F.col("i"), ns, F.col("_n")).alias("_band"), "i", "j", "v")
-    left = left.persist(StorageLevel.MEMORY_AND_DISK)
-    right = right.persist(StorageLevel.MEMORY_AND_DISK)
-    spark = a.sparkSession
-    staging = scratch_dir(spark, "staged-bands")
-    written = False
-    try:
-        rounds = left.agg(F.max("_ns")).first()[0] or 0
-        # Bands cut the inner index, so the hot indices are found once for all rounds.
-        splits = hot_indices(_left(left, g), _right(right, g), g)
-        for t in range(int(rounds)):
-            band_a = _left(left.where(F.col("_band") == t), g)
-            band_b = _right(right.where(F.col("_band") == t), g)
-            part = _cells(join_pairs(band_a, band_b, g, split_hot=False, splits=splits), g)
-            part.write.parquet(f"{staging}/band={t}")
-            written = True
-    finally:
-        left.unpersist()
-        right.unpersist()
-    if not written:
-        return ungroup(matmul_outer(left.limit(0), right.limit(0), g, split_hot=False), g)
-    partials = spark.read.parquet(staging).drop("band")
+    left, right = materialize(left, "staged-left"), materialize(right, "staged-right")
+    rounds = left.agg(F.max("_ns")).first()[0] or 0
+    if not rounds:
+        return ungroup(matmul_outer(left, right, g), g)
+    staging = scratch_dir(a.sparkSession, "staged-bands")
+    for t in range(int(rounds)):
+        part = _cells(join_on_inner(_left(left.where(F.col("_band") == t), g), _right(right.where(F.col("_band") == t), g), g), g)
+        part.write.parquet(f"{staging}/band={t}")
+    partials = a.sparkSession.read.parquet(staging).drop("band")
     return ungroup(summed(partials, g), g)
 
 

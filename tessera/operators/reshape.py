@@ -72,7 +72,7 @@ def needed_rows(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), blocks: Pa
     """
     keys = list(keys)
     if blocks is None:
-        used = a.select(*keys, F.col("j").alias("i"))
+        used = a.select(*keys, F.col("j").alias("i")).distinct()
         return b.join(used, [*keys, "i"], "left_semi")
     support = column_support(a, blocks, keys).withColumnRenamed("j", "i")
     return b.join(support, [*keys, "i"])

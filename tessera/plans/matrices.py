@@ -7,11 +7,13 @@ column that holds a large share of all entries never sends raw rows to one task.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_sum
-from tessera.operators.multiply import hot_indices, join_pairs, matmul_outer
+from tessera.operators.multiply import join_on_inner, matmul_outer
 from tessera.operators.reshape import from_rows, sum_duplicates, to_rows, transpose
 from tessera.session import broadcast_if_small, is_small, materialize
 from tessera.sources.tables import entry_rows, read_table
@@ -19,8 +21,8 @@ from tessera.sources.tables import entry_rows, read_table
 KEY = ["matrix_id"]
 POWER = 3
 RADIUS_STEPS_PER_ROUND = 16
-RADIUS_MAX_ROUNDS = 25
-RADIUS_TOLERANCE = 1e-6
+RADIUS_MAX_ROUNDS = 100
+RADIUS_TOLERANCE = 1e-5
 
 
 def entry_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -205,19 +207,17 @@ def quarantine_entries(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def _vector_side(vec: DataFrame) -> DataFrame:
-    return vec.select("matrix_id", F.col("i").alias("_x"), F.lit(0).cast("long").alias("_k"),
-                      F.lit(0).cast("long").alias("_bv"), "x", "z")
+    return vec.select("matrix_id", F.col("i").alias("_x"), "x", "z")
 
 
-def _multiply_vectors(m: DataFrame, vec: DataFrame, splits: DataFrame | None) -> DataFrame:
+def _multiply_vectors(m: DataFrame, vec: DataFrame) -> DataFrame:
     """One step of both iterations: ``x <- (A + I) x`` and ``z <- A z``.
 
     ``m`` holds ``A + I`` in ``vx`` and ``A`` in ``vz`` (keyed by ``_x = j``),
     so the vector is referenced once per step and chained steps keep a
-    linear plan.  Columns holding more entries than one task should take are
-    split by ``splits``, found once for all steps.
+    linear plan.
     """
-    joined = join_pairs(m, _vector_side(vec), KEY, split_hot=False, splits=splits)
+    joined = join_on_inner(m, _vector_side(vec), KEY)
     return joined.groupBy("matrix_id", F.col("_i").alias("i")).agg(
         F.sum(F.col("vx") * F.col("x")).alias("x"), F.sum(F.col("vz") * F.col("z")).alias("z"))
 
@@ -227,11 +227,13 @@ def spectral_radius(spark: SparkSession, root: str) -> DataFrame:
 
     Entries are nonnegative, so the radius is an eigenvalue (Perron-Frobenius).
     The iteration runs on ``A + I``, whose dominant eigenvalue ``radius + 1`` is
-    strictly dominant even for periodic matrices; a round of ``s`` steps starts
-    from a unit-sum vector, so the estimate is ``sum^(1/s) - 1``.  A second,
+    strictly dominant even for periodic matrices.  After ``k`` steps the sum has grown
+    like ``k^p (radius + 1)^k``, with ``p > 0`` where parts of equal radius feed each other; two
+    rounds of steps give two equations, from which ``p`` drops out.  A second,
     unshifted vector ``A^k 1`` reaching zero proves the matrix nilpotent,
     radius 0.  The vectors are materialized once per round; the driver reads
     only the largest relative change of the estimates to decide when to stop.
+    Estimates that do not settle fail the job.
     """
     catalog = read_table(spark, root, "matrices").where(
         (F.col("kind") == "square") & F.col("n_rows").isNotNull()).select("matrix_id", F.col("n_rows").alias("n"))
@@ -247,39 +249,39 @@ def spectral_radius(spark: SparkSession, root: str) -> DataFrame:
     m = cells.withColumn("d", F.lit(0.0)).unionByName(ones).groupBy("matrix_id", "i", "j").agg(
         F.sum(F.col("vz") + F.col("d")).alias("vx"), F.sum("vz").alias("vz"))
     m = materialize(m, "radius-matrix").select(
-        "matrix_id", F.col("i").alias("_i"), F.col("j").alias("_x"), F.xxhash64("j").alias("_av"), "vx", "vz")
+        "matrix_id", F.col("i").alias("_i"), F.col("j").alias("_x"), "vx", "vz")
     start = diagonal.join(catalog, "matrix_id").select(
         "matrix_id", "i", (F.lit(1.0) / F.col("n")).alias("x"), (F.lit(1.0) / F.col("n")).alias("z"))
     vec = materialize(start, "radius-vector")
-    splits = hot_indices(m, _vector_side(vec), KEY)
-    estimates = None
-    for _ in range(RADIUS_MAX_ROUNDS):
-        for _ in range(RADIUS_STEPS_PER_ROUND):
-            vec = _multiply_vectors(m, vec, splits)
+    estimates, steps = None, RADIUS_STEPS_PER_ROUND
+    for nth in range(RADIUS_MAX_ROUNDS):
+        for _ in range(steps):
+            vec = _multiply_vectors(m, vec)
         vec = materialize(vec, "radius-vector")
         sums = vec.groupBy("matrix_id").agg(F.sum("x").alias("sx"), F.sum("z").alias("sz"))
-        growth = F.pow(F.col("sx"), F.lit(1.0 / RADIUS_STEPS_PER_ROUND)) - 1.0
-        current = sums.select("matrix_id", "sx", "sz", F.when(F.col("sz") > 0, growth)
-                              .otherwise(F.lit(0.0)).alias("radius"))
-        converged = False
-        if estimates is not None:
-            change = current.join(estimates.select("matrix_id", F.col("radius").alias("before")), "matrix_id").agg(
-                F.max(F.abs(F.col("radius") - F.col("before")) / F.greatest(F.abs("radius"), F.lit(1e-300)))
-            ).first()[0]
-            converged = change is None or change <= RADIUS_TOLERANCE
-        estimates = current
+        sums = sums.withColumn("growth", F.log("sx") / steps)
+        if nth < 2:
+            current = sums.withColumn("radius", F.when(F.col("sz") > 0, F.exp("growth") - 1).otherwise(0.0))
+            converged = False
+        else:
+            # Growth of a round is log(radius + 1) + p * weight.
+            earlier, now = log(nth / (nth - 1)) / steps, log((nth + 1) / nth) / steps
+            before = estimates.select("matrix_id", F.col("growth").alias("last"), F.col("radius").alias("before"))
+            limit = (F.col("growth") * earlier - F.col("last") * now) / (earlier - now)
+            current = sums.join(before, "matrix_id").withColumn("radius", F.when(F.col("sz") > 0, F.exp(limit) - 1).otherwise(0.0))
+            change = F.max(F.abs(F.col("radius") - F.col("before")) / F.greatest(F.abs("radius"), F.lit(1e-300)))
+            converged = (current.agg(change).first()[0] or 0.0) <= RADIUS_TOLERANCE
+        estimates = materialize(current.select("matrix_id", "sx", "sz", "growth", "radius"), "radius-estimates")
         if converged:
             break
-        sums = current.select("matrix_id", "sx", "sz")
+        sums = estimates.select("matrix_id", "sx", "sz")
         vec = vec.join(F.broadcast(sums) if small else sums, "matrix_id").select(
             "matrix_id", "i", (F.col("x") / F.col("sx")).alias("x"),
             F.when(F.col("sz") > 0, F.col("z") / F.col("sz")).otherwise(F.lit(0.0)).alias("z"))
-    out = catalog.select("matrix_id")
-    if estimates is not None:
-        out = out.join(estimates.select("matrix_id", "radius"), "matrix_id", "left")
     else:
-        out = out.withColumn("radius", F.lit(None).cast("double"))
-    return out.select("matrix_id", F.coalesce("radius", F.lit(0.0)).alias("radius"))
+        raise ArithmeticError(f"no stable spectral radius after {RADIUS_MAX_ROUNDS * steps} steps")
+    return catalog.select("matrix_id").join(estimates, "matrix_id", "left").select(
+        "matrix_id", F.coalesce("radius", F.lit(0.0)).alias("radius"))
 
 
 # DuckDB statements of the queries above, over the tables registered as views.

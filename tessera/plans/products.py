@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.functions import band, block_of, exact_mul, exact_sum
+from tessera.functions import band, block_of, checked, exact_mul
 from tessera.operators._common import with_shape
 from tessera.operators.compare import mismatch_counts
 from tessera.operators.multiply import (
@@ -165,27 +165,32 @@ def top_product_cells(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("job_id", F.col("rank").cast("int").alias("rank"), "i", "j", "v")
 
 
-def _column_counts(a: DataFrame) -> DataFrame:
-    return a.groupBy("job_id", F.col("j").alias("x")).agg(
-        F.count(F.lit(1)).alias("ca"), exact_sum(F.col("v")).alias("sa")
-    )
-
-
-def _row_counts(b: DataFrame) -> DataFrame:
-    return b.groupBy("job_id", F.col("i").alias("x")).agg(
-        F.count(F.lit(1)).alias("cb"), exact_sum(F.col("v")).alias("sb")
-    )
-
-
 def inner_terms(a: DataFrame, b: DataFrame) -> DataFrame:
     """Terms through each inner index: (A rows in column x) times (B rows in row x).
 
     Both sides are counted per index before the join (partial aggregation),
     so a hot index costs one row, not its entries.
     """
-    t = _column_counts(a).join(_row_counts(b), ["job_id", "x"])
-    return t.select("job_id", "x", (F.col("ca") * F.col("cb")).alias("terms"),
-                    exact_mul(F.col("sa"), F.col("sb")).alias("mass"))
+    columns = a.groupBy("job_id", F.col("j").alias("x")).agg(F.count("*").alias("ca"))
+    rows = b.groupBy("job_id", F.col("i").alias("x")).agg(F.count("*").alias("cb"))
+    return columns.join(rows, ["job_id", "x"]).select("job_id", "x", (F.col("ca") * F.col("cb")).alias("terms"))
+
+
+def term_sums(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``job_id, terms, sum_c``: number and sum of each job's terms, without joining entries.
+
+    Fails if a single term does not fit in 64 bits: the largest and smallest terms of an
+    inner index are products of its largest and smallest values.
+    """
+    def side(m: DataFrame, x: str, name: str) -> DataFrame:
+        return m.groupBy("job_id", F.col(x).alias("x")).agg(
+            F.count("*").alias(f"n{name}"), F.sum(F.col("v").cast("decimal(19,0)")).cast("decimal(19,0)").alias(f"s{name}"),
+            F.min("v").alias(f"low{name}"), F.max("v").alias(f"high{name}"))
+
+    fits = F.greatest(*(exact_mul(F.col(x), F.col(y)) for x in ("lowa", "higha") for y in ("lowb", "highb"))).isNotNull()
+    through = side(a, "j", "a").join(side(b, "i", "b"), ["job_id", "x"]).groupBy("job_id").agg(
+        F.sum(F.col("na") * F.col("nb")).alias("terms"), F.sum(F.when(fits, F.col("sa") * F.col("sb"))).alias("total"))
+    return through.select("job_id", "terms", checked(F.expr("try_cast(total AS bigint)"), "a sum").alias("sum_c"))
 
 
 def cell_terms(a: DataFrame, b: DataFrame, layout_a=(), layout_b=()) -> DataFrame:
@@ -303,8 +308,7 @@ def product_summary(spark: SparkSession, root: str) -> DataFrame:
     jobs, a, b = job_operands(spark, root)
     nnz_a = a.select("job_id", "i", "j").distinct().groupBy("job_id").agg(F.count(F.lit(1)).alias("nnz_a"))
     nnz_b = b.select("job_id", "i", "j").distinct().groupBy("job_id").agg(F.count(F.lit(1)).alias("nnz_b"))
-    through = inner_terms(a, b).groupBy("job_id").agg(
-        F.sum("terms").alias("terms"), exact_sum(F.col("mass")).alias("sum_c"))
+    through = term_sums(a, b)
     nnz_c = cell_terms(a, b).groupBy("job_id").agg(F.count(F.lit(1)).alias("nnz_c"))
     out = jobs.select("job_id")
     for part in (nnz_a, nnz_b, through, nnz_c):
@@ -348,7 +352,7 @@ def approx_heavy_inner_indices(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB statements of the queries above, over the tables registered as views.
 # Common part: jobs whose operands exist, and their entry rows.
-_JOB_OPERANDS_SQL = """
+JOB_OPERANDS_SQL = """
 WITH jobs AS (
     SELECT * FROM product_jobs
     WHERE left_id IN (SELECT matrix_id FROM matrices) AND right_id IN (SELECT matrix_id FROM matrices)
@@ -367,10 +371,10 @@ FROM a JOIN b ON a.job_id = b.job_id AND a.j = b.i
 GROUP BY 1, 2, 3
 """
 
-PRODUCTS_SQL = _JOB_OPERANDS_SQL.format(extra="") + _PRODUCT_SQL
-PRODUCTS_WITH_KNOWN_STRATEGY_SQL = _JOB_OPERANDS_SQL.format(extra=_KNOWN_STRATEGY) + _PRODUCT_SQL
+PRODUCTS_SQL = JOB_OPERANDS_SQL.format(extra="") + _PRODUCT_SQL
+PRODUCTS_WITH_KNOWN_STRATEGY_SQL = JOB_OPERANDS_SQL.format(extra=_KNOWN_STRATEGY) + _PRODUCT_SQL
 
-PRODUCTS_PLUS_BASE_SQL = _JOB_OPERANDS_SQL.format(
+PRODUCTS_PLUS_BASE_SQL = JOB_OPERANDS_SQL.format(
     extra="AND base_id IS NOT NULL AND base_id IN (SELECT matrix_id FROM matrices)"
 ) + """,
 c AS (SELECT jobs.job_id, e.i, e.j, e.v FROM jobs JOIN e ON e.matrix_id = jobs.base_id),
@@ -379,17 +383,17 @@ t AS (SELECT a.job_id, a.i, b.j, a.v * b.v AS v FROM a JOIN b ON a.job_id = b.jo
 SELECT job_id, i, j, CAST(SUM(v) AS BIGINT) AS v FROM t GROUP BY 1, 2, 3
 """
 
-STRATEGY_CROSS_CHECK_SQL = _JOB_OPERANDS_SQL.format(extra=_KNOWN_STRATEGY) + """
+STRATEGY_CROSS_CHECK_SQL = JOB_OPERANDS_SQL.format(extra=_KNOWN_STRATEGY) + """
 SELECT job_id, s.strategy, CAST(0 AS BIGINT) AS mismatches
 FROM jobs, (VALUES ('tiled'), ('outer'), ('row_block'), ('row_block_pruned'), ('staged')) s(strategy)
 """
 
-JOB_TERMS_SQL = _JOB_OPERANDS_SQL.format(extra="") + """
+JOB_TERMS_SQL = JOB_OPERANDS_SQL.format(extra="") + """
 SELECT a.job_id, a.i, a.j, b.j AS k, a.v * b.v AS v
 FROM a JOIN b ON a.job_id = b.job_id AND a.j = b.i
 """
 
-JOB_NEEDED_ROWS_SQL = _JOB_OPERANDS_SQL.format(extra="") + """
+JOB_NEEDED_ROWS_SQL = JOB_OPERANDS_SQL.format(extra="") + """
 SELECT b.job_id, b.i, b.j, b.v FROM b
 WHERE EXISTS (SELECT 1 FROM a WHERE a.job_id = b.job_id AND a.j = b.i)
 """
@@ -407,7 +411,7 @@ n AS (SELECT job_id, coalesce(max(shape), max(greatest(i, j)) + 1) AS n
 """
 _BAND_SQL = "CAST(CASE WHEN {x} <= 0 THEN 0 WHEN {x} >= n.n THEN {q} - 1 ELSE least(({x} * {q}) // n.n, {q} - 1) END AS INTEGER)"
 
-JOB_TILES_SQL = _JOB_OPERANDS_SQL.format(extra="") + _SHAPE_SQL + f"""
+JOB_TILES_SQL = JOB_OPERANDS_SQL.format(extra="") + _SHAPE_SQL + f"""
 SELECT s.job_id, s.side,
        {_BAND_SQL.format(x='s.i', q='s.grid_rows')} AS tile_row,
        {_BAND_SQL.format(x='s.j', q='s.grid_cols')} AS tile_col,
@@ -415,7 +419,7 @@ SELECT s.job_id, s.side,
 FROM (SELECT 'A' AS side, * FROM a UNION ALL SELECT 'B' AS side, * FROM b) s JOIN n ON n.job_id = s.job_id
 """
 
-TOP_PRODUCT_CELLS_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
+TOP_PRODUCT_CELLS_SQL = JOB_OPERANDS_SQL.format(extra="") + """,
 c AS (""" + _PRODUCT_SQL + """)
 SELECT job_id, CAST(rank AS INTEGER) AS rank, i, j, v FROM (
     SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY v DESC, i, j) AS rank FROM c)
@@ -429,18 +433,18 @@ t AS (SELECT ca.job_id, ca.x, ca.n * cb.n AS terms
       ON ca.job_id = cb.job_id AND ca.x = cb.x)
 """
 
-INNER_INDEX_TERMS_SQL = _JOB_OPERANDS_SQL.format(extra="") + _INNER_TERMS_SQL + """
+INNER_INDEX_TERMS_SQL = JOB_OPERANDS_SQL.format(extra="") + _INNER_TERMS_SQL + """
 SELECT job_id, x AS j, terms FROM t
 """
 
-HOT_INNER_INDICES_SQL = _JOB_OPERANDS_SQL.format(extra="") + _INNER_TERMS_SQL + """
+HOT_INNER_INDICES_SQL = JOB_OPERANDS_SQL.format(extra="") + _INNER_TERMS_SQL + """
 SELECT job_id, CAST(rank AS INTEGER) AS rank, x AS j, terms, CAST(terms AS DOUBLE) / total AS share FROM (
     SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY terms DESC, x) AS rank,
            sum(terms) OVER (PARTITION BY job_id) AS total FROM t)
 WHERE rank <= 10
 """
 
-TILE_LOAD_SQL = _JOB_OPERANDS_SQL.format(extra="") + _SHAPE_SQL + f"""
+TILE_LOAD_SQL = JOB_OPERANDS_SQL.format(extra="") + _SHAPE_SQL + f"""
 SELECT a.job_id,
        {_BAND_SQL.format(x='a.i', q='a.grid_rows')} AS tile_row,
        {_BAND_SQL.format(x='b.j', q='a.grid_cols')} AS tile_col,
@@ -449,7 +453,7 @@ FROM a JOIN b ON a.job_id = b.job_id AND a.j = b.i JOIN n ON n.job_id = a.job_id
 GROUP BY 1, 2, 3
 """
 
-ROW_BLOCK_LOAD_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
+ROW_BLOCK_LOAD_SQL = JOB_OPERANDS_SQL.format(extra="") + """,
 ab AS (SELECT *, CAST(((i % blocks) + blocks) % blocks AS INTEGER) AS block FROM a),
 r AS (SELECT job_id, block, count(*) AS a_rows FROM ab GROUP BY 1, 2),
 t AS (SELECT ab.job_id, ab.block, count(*) AS terms, count(DISTINCT (ab.i, b.j)) AS cells
@@ -458,7 +462,7 @@ SELECT r.job_id, r.block, r.a_rows, coalesce(t.terms, 0) AS terms, coalesce(t.ce
 FROM r LEFT JOIN t ON r.job_id = t.job_id AND r.block = t.block
 """
 
-REPLICATION_COST_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
+REPLICATION_COST_SQL = JOB_OPERANDS_SQL.format(extra="") + """,
 br AS (SELECT DISTINCT job_id, i AS x FROM b),
 s AS (SELECT DISTINCT job_id, ((i % blocks) + blocks) % blocks AS block, j AS x FROM a)
 SELECT jobs.job_id, CAST(jobs.blocks AS INTEGER) AS blocks,
@@ -468,7 +472,7 @@ SELECT jobs.job_id, CAST(jobs.blocks AS INTEGER) AS blocks,
 FROM jobs
 """
 
-PRODUCT_SUMMARY_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
+PRODUCT_SUMMARY_SQL = JOB_OPERANDS_SQL.format(extra="") + """,
 p AS (SELECT a.job_id, a.i, b.j, a.v * b.v AS v FROM a JOIN b ON a.job_id = b.job_id AND a.j = b.i)
 SELECT jobs.job_id,
        (SELECT count(DISTINCT (i, j)) FROM a WHERE a.job_id = jobs.job_id) AS nnz_a,
@@ -479,7 +483,7 @@ SELECT jobs.job_id,
 FROM jobs
 """
 
-PLAN_SHUFFLE_VOLUME_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
+PLAN_SHUFFLE_VOLUME_SQL = JOB_OPERANDS_SQL.format(extra="") + """,
 na AS (SELECT job_id, count(*) AS n FROM a GROUP BY 1),
 nb AS (SELECT job_id, count(*) AS n FROM b GROUP BY 1),
 s AS (SELECT DISTINCT job_id, ((i % blocks) + blocks) % blocks AS block, j AS x FROM a),
@@ -494,13 +498,7 @@ UNION ALL SELECT job_id, 'staged', a_rows, b_rows, a_rows + b_rows FROM v
 UNION ALL SELECT job_id, 'tiled', a_rows, b_rows, a_rows * grid_cols + b_rows * grid_rows FROM v
 """
 
-APPROX_PRODUCT_NNZ_SQL = _JOB_OPERANDS_SQL.format(extra="") + """,
-p AS (SELECT DISTINCT a.job_id, a.i, b.j FROM a JOIN b ON a.job_id = b.job_id AND a.j = b.i)
-SELECT jobs.job_id, CAST((SELECT count(*) FROM p WHERE p.job_id = jobs.job_id) AS DOUBLE) AS estimate
-FROM jobs
-"""
-
-APPROX_HEAVY_INNER_INDICES_SQL = _JOB_OPERANDS_SQL.format(extra="") + _INNER_TERMS_SQL + """
+APPROX_HEAVY_INNER_INDICES_SQL = JOB_OPERANDS_SQL.format(extra="") + _INNER_TERMS_SQL + """
 SELECT job_id, x AS j, CAST(terms AS DOUBLE) AS estimate FROM (
     SELECT *, sum(terms) OVER (PARTITION BY job_id) AS total FROM t)
 WHERE terms >= 0.01 * total

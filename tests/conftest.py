@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("matrices", "entries", "entry_deltas", "product_jobs", "job_runs", "gen_requests",
-          "text_lines", "lineitem")
+          "text_lines", "lineitem", "orders", "large_entries", "product_chains")
 
 
 def data_root(scale: str) -> str:

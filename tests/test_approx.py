@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
+
 from pyspark.sql import functions as F
 
-from tessera.plans import matrices, products
+from tessera.plans import graphs, matrices, products
 
 
 def test_product_nnz_estimate_within_five_percent(spark, root):
@@ -34,7 +37,6 @@ def test_row_quantiles_rank_within_one_percent(spark, root):
 
 
 def test_spectral_radius_matches_dense_eigenvalues(spark, root):
-    import numpy as np
 
     from tessera.sources.tables import read_table
 
@@ -53,12 +55,30 @@ def test_spectral_radius_matches_dense_eigenvalues(spark, root):
         assert abs(radius[m] - exact) <= 1e-3 * max(exact, 1e-9) or (exact < 1e-6 and radius[m] < 1e-3)
 
 
-def test_spectral_radius_unchanged_when_hot_columns_split(spark, root, monkeypatch):
-    import tessera.operators.multiply as multiply
+def test_spectral_radius_of_parts_that_feed_each_other(spark, tmp_path):
+    spark.createDataFrame([(1, "square", 2), (2, "square", 3), (3, "square", 2)], "matrix_id bigint, kind string, n_rows bigint").write.parquet(
+        f"{tmp_path}/matrices.parquet")
+    rows = [(1, 0, 0, 10), (1, 0, 1, 1), (1, 1, 1, 10), (2, 0, 1, 8), (2, 1, 2, 1), (2, 2, 0, 1), (3, 0, 1, 5)]
+    spark.createDataFrame(rows, "matrix_id bigint, i bigint, j bigint, v bigint").write.parquet(f"{tmp_path}/entries.parquet")
+    radius = {row.matrix_id: row.radius for row in matrices.spectral_radius(spark, str(tmp_path)).collect()}
+    assert radius == {1: pytest.approx(10, rel=1e-3), 2: pytest.approx(2, rel=1e-3), 3: 0.0}
+
 
-    plain = {r["matrix_id"]: r["radius"] for r in matrices.spectral_radius(spark, root).collect()}
-    monkeypatch.setattr(multiply, "ROWS_PER_TASK", 3)
-    split = {r["matrix_id"]: r["radius"] for r in matrices.spectral_radius(spark, root).collect()}
-    assert set(plain) == set(split)
-    for m, r in plain.items():
-        assert abs(split[m] - r) <= 1e-9 * max(r, 1.0)
+def test_page_rank_solves_its_equation(spark, root):
+    cells = matrices.entry_cells(spark, root).toPandas()
+    ranks = graphs.page_rank(spark, root).toPandas()
+    assert set(ranks.matrix_id) == set(cells.matrix_id)
+    for matrix_id, got in ranks.groupby("matrix_id"):
+        own = cells[cells.matrix_id == matrix_id]
+        place = {node: nth for nth, node in enumerate(sorted({*own.i, *own.j}))}
+        assert len(got) == len(place)
+        if len(place) > 3000:
+            continue
+        links = np.zeros((len(place), len(place)))
+        for i, j, v in zip(own.i, own.j, own.v):
+            links[place[j], place[i]] = v != 0
+        out = links.sum(axis=0)
+        passed = np.where(out > 0, links / np.maximum(out, 1), 1 / len(place))
+        exact = np.linalg.solve(np.eye(len(place)) - 0.85 * passed, np.full(len(place), 0.15 / len(place)))
+        found = got.sort_values("node")["rank"].to_numpy()
+        np.testing.assert_allclose(found, exact, rtol=1e-4)

@@ -180,30 +180,3 @@ def test_random_pair_is_conformable(spark):
     assert right.agg(F.max("i"), F.max("j")).first()[1] < 10
     assert left.where("v < 1 OR v > 99").count() == 0
     assert cells(matmul(left, right, "tiled", grid=(3, 2))) == cells(matmul(left, right, "outer"))
-
-
-def test_hot_inner_index_is_split_without_changing_the_product(spark, monkeypatch):
-    import tessera.operators.multiply as multiply
-
-    monkeypatch.setattr(multiply, "ROWS_PER_TASK", 50)
-    # A third of A's rows and half of B's rows share inner index 4242.
-    a = spark.range(3000).select((F.col("id") % 400).alias("i"),
-                                 F.when(F.col("id") % 3 == 0, 4242).otherwise(F.col("id") % 40).alias("j"),
-                                 (F.col("id") % 7 - 3).alias("v"))
-    b = spark.range(2000).select(F.when(F.col("id") % 2 == 0, 4242).otherwise(F.col("id") % 40).alias("i"),
-                                 (F.col("id") % 60).alias("j"), (F.col("id") % 5 + 1).alias("v"))
-    hot = multiply.hot_indices(multiply._left(a, []), multiply._right(b, []), [])
-    assert hot is not None and [r["_x"] for r in hot.collect()] == [4242]
-    assert sorted(multiply.matmul_outer(a, b).collect()) == sorted(multiply.matmul_outer(a, b, split_hot=False).collect())
-    assert multiply.partial_products(a, b).count() == multiply.partial_products(a, b, split_hot=False).count()
-
-
-def test_product_diagnostics_unchanged_when_hot_indices_split(spark, root, monkeypatch):
-    import tessera.operators.multiply as multiply
-    from tessera.plans import products
-
-    before = sorted(tuple(r) for r in products.tile_load(spark, root).collect())
-    nnz = sorted(tuple(r) for r in products.product_summary(spark, root).collect())
-    monkeypatch.setattr(multiply, "ROWS_PER_TASK", 20)
-    assert sorted(tuple(r) for r in products.tile_load(spark, root).collect()) == before
-    assert sorted(tuple(r) for r in products.product_summary(spark, root).collect()) == nnz

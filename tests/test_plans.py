@@ -63,3 +63,34 @@ def test_shuffle_counts_without_broadcast(spark, root):
         assert _exchanges(matmul(a, b, "row_block", blocks=8)) - base == 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("strategy", ["outer", "row_block", "row_block_pruned", "tiled"])
+def test_hot_inner_index_is_split_over_tasks(spark, strategy):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.multiply import matmul
+
+    hot = F.when(F.col("id") % 3 == 0, 4242)
+    a = spark.range(0, 60_000, numPartitions=8).select((F.col("id") % 400).alias("i"), hot.otherwise(F.col("id") % 4000).alias("j"), F.lit(1).alias("v"))
+    b = spark.range(0, 3000, numPartitions=8).select(hot.otherwise(F.col("id")).alias("i"), (F.col("id") % 60).alias("j"), F.lit(2).alias("v"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        product = matmul(a, b, strategy, blocks=2, grid=(2, 2), shape=5000)
+        total = sum(row.v for row in product.collect())
+        assert "skew=true" in plan_text(product)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    terms = a.groupBy("j").count().join(b.groupBy(F.col("i").alias("j")).agg(F.count("*").alias("n")), "j")
+    assert total == 2 * terms.agg(F.sum(F.col("count") * F.col("n"))).first()[0]

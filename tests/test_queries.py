@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import deltas, files, lineitem, matrices, products, runs, text, versions
+from tessera.plans import chains, deltas, files, graphs, lineitem, matrices, planning, products, runs, text, versions
 from tessera.streaming import deltas as stream_deltas
 from tessera.streaming import status as stream_status
 from tessera.streaming import text_ingest
@@ -13,6 +13,10 @@ from tests.conftest import data_root, duck
 
 CASES = [
     (lineitem.part_supplier_units, lineitem.PART_SUPPLIER_UNITS_SQL),
+    (lineitem.part_recommendations, lineitem.PART_RECOMMENDATIONS_SQL),
+    (graphs.triangle_counts, graphs.TRIANGLE_COUNTS_SQL),
+    (planning.row_block_skew, planning.ROW_BLOCK_SKEW_SQL),
+    (deltas.reproduced_products, deltas.REPRODUCED_PRODUCTS_SQL),
     (lineitem.supplier_order_overlap, lineitem.SUPPLIER_ORDER_OVERLAP_SQL),
     (products.products_with_job_strategy, products.PRODUCTS_WITH_KNOWN_STRATEGY_SQL),
     (products.products_outer, products.PRODUCTS_SQL),
@@ -94,3 +98,30 @@ def odd_con():
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_query_matches_duckdb_on_odd_tables(spark, odd_con, query, sql):
     assert_same_rows(query(spark, data_root("odd")), odd_con, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_chosen_plans_and_reasons(spark, scale):
+    chosen = planning.product_plan_choice(spark, data_root(scale))
+    assert_same_rows(chosen.drop("reason"), duck(data_root(scale)), planning.PRODUCT_PLAN_CHOICE_SQL)
+    assert chosen.where("coalesce(reason, '') = ''").isEmpty()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_chains(spark, scale):
+    chained = chains.chained_products(spark, data_root(scale))
+    assert_same_rows(chained.drop("first_pair"), duck(data_root(scale)), chains.CHAINED_CELLS_SQL)
+
+
+def test_chain_takes_the_cheaper_order(spark, tmp_path):
+    ids = "chain_id bigint, a_id bigint, b_id bigint, c_id bigint"
+    spark.createDataFrame([(1, 1, 2, 3), (2, 3, 1, 2), (3, 1, 2, 9)], ids).write.parquet(f"{tmp_path}/product_chains.parquet")
+    thin = [(1, i, 0, 1) for i in range(50)]
+    wide = [(2, 0, j, 2) for j in range(50)]
+    rows = thin + wide + [(3, i, 0, 3) for i in range(50)]
+    entries = spark.createDataFrame(rows, "matrix_id bigint, i bigint, j bigint, v bigint")
+    entries.write.parquet(f"{tmp_path}/entries.parquet")
+    entries.limit(0).write.parquet(f"{tmp_path}/large_entries.parquet")
+    found = chains.chained_products(spark, str(tmp_path)).collect()
+    assert {(row.chain_id, row.first_pair) for row in found} == {(1, "BC"), (2, "AB")}
+    assert {(row.i, row.j, row.v) for row in found if row.chain_id == 1} == {(i, 0, 300) for i in range(50)}
