@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import ntz_literal
-from tessera.session import scratch_dir
-from tessera.plans.deltas import fold_kept
-from tessera.sources.state import BucketedTable, GenerationTable
+from tessera.session import materialize, scratch_dir
+from tessera.plans.deltas import KEPT, arrival_log, changed_by
+from tessera.sources.state import ChangeLog
 from tessera.streaming.state import for_each_batch, run_until_caught_up, stream_table
 
 WINDOW = "1 hour"
@@ -21,36 +21,28 @@ def stream_job_status(spark: SparkSession, root: str, out_dir: str | None = None
 
     A streaming aggregation keeps the maximum ``(attempt, started_at, run_id)``
     struct per job in the state store; copies of a run collapse by construction.
-    Every batch's updated rows are upserted into a bucketed table.
+    Every batch's updated rows are appended to the ``status`` table.
     """
     out_dir = out_dir or scratch_dir(spark, "stream-status")
-    status_t = BucketedTable(spark, f"{out_dir}/status", ["job_id"])
+    latest = F.max(F.struct("attempt", "started_at", "run_id", "status", "ended_at")).alias("run")
+    status = ChangeLog(spark, f"{out_dir}/status", lambda rows: rows.groupBy("job_id").agg(latest).select("job_id", "run.*"))
     runs = stream_table(spark, root, "job_runs", max_files)
-    current = runs.groupBy("job_id").agg(F.max(F.struct("attempt", "started_at", "run_id", "status", "ended_at"))
-                                         .alias("run"))
-    updates = current.select("job_id", "run.attempt", "run.status", "run.started_at", "run.ended_at")
-
-    def replace(old: DataFrame | None, fresh: DataFrame) -> DataFrame:
-        return fresh if old is None else old.join(fresh.select("job_id"), "job_id", "left_anti").unionByName(fresh)
-
-    def upsert(batch: DataFrame, b: int) -> None:
-        status_t.upsert(batch, b, merge=replace)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(for_each_batch(upsert))
+    updates = runs.groupBy("job_id").agg(latest).select("job_id", "run.*")
+    writer = updates.writeStream.outputMode("update").foreachBatch(for_each_batch(status.append))
     run_until_caught_up(writer, f"{out_dir}/_checkpoint")
-    latest = status_t.read()
-    if latest is None:
+    current = status.read()
+    if current is None:
         return spark.createDataFrame([], "job_id long, attempt int, status string, started_at timestamp_ntz, "
                                          "ended_at timestamp_ntz")
-    return latest.select("job_id", "attempt", "status", "started_at", "ended_at")
+    return current.select("job_id", "attempt", "status", "started_at", "ended_at")
 
 
 def _on_time() -> Column:
     return F.col("arrived_at") <= F.col("window_end") + F.expr("INTERVAL 2 HOURS")
 
 
-def _sum_windows(old: DataFrame | None, change: DataFrame) -> DataFrame:
-    rows = change if old is None else old.select(*WINDOW_KEY, "window_end", "deltas", "dv_sum").unionByName(change)
+def _sum_windows(rows: DataFrame) -> DataFrame:
+    """Windows with their counts and sums; those whose deltas were all replaced are left out."""
     g = rows.groupBy(*WINDOW_KEY, "window_end").agg(F.sum("deltas").alias("deltas"), F.sum("dv_sum").alias("dv_sum"))
     return g.where(F.col("deltas") > 0)
 
@@ -61,46 +53,38 @@ def stream_delta_windows(spark: SparkSession, root: str, out_dir: str | None = N
 
     A delta (its earliest copy) is late when it arrived more than two hours
     after its window closed; late deltas are appended to the ``late`` side
-    log.  The ``windows`` table (bucketed) holds every window's current
-    figures and is updated from the signed change of the kept copies only.  A
-    window is appended once to the ``final`` log when the latest arrival
+    log.  The ``windows`` table sums each window's figures from the signed change that every
+    batch brings.  A window is appended once to the ``final`` log when the latest arrival
     passes its close plus the allowed lateness, so it can no longer change.
     """
     out_dir = out_dir or scratch_dir(spark, "stream-windows")
-    kept_t = BucketedTable(spark, f"{out_dir}/kept", ["delta_id"])
-    windows_t = BucketedTable(spark, f"{out_dir}/windows", WINDOW_KEY)
-    horizon_t = GenerationTable(spark, f"{out_dir}/horizon")
-    late_t = GenerationTable(spark, f"{out_dir}/late")
-    final_t = GenerationTable(spark, f"{out_dir}/final")
-
-    def fold(batch: DataFrame, b: int) -> None:
-        signed = fold_kept(kept_t, batch, b)
+    kept = arrival_log(spark, f"{out_dir}/kept")
+    windows = ChangeLog(spark, f"{out_dir}/windows", _sum_windows)
+    horizon = ChangeLog(spark, f"{out_dir}/horizon", lambda rows: rows.agg(F.max("h").alias("h")))
+    late, final = ChangeLog(spark, f"{out_dir}/late"), ChangeLog(spark, f"{out_dir}/final")
+
+    def fold(batch: DataFrame, nth: int) -> None:
         w = F.window("event_time", WINDOW)
-        framed = signed.select("matrix_id", "dv", "s", "arrived_at", w.start.alias("window_start"),
-                               w.end.alias("window_end"))
-        late_t.write(framed.where(~_on_time() & (F.col("s") > 0)).drop("s"), b)
-        change = framed.where(_on_time()).groupBy(*WINDOW_KEY, "window_end").agg(
-            F.sum("s").cast("long").alias("deltas"), F.sum(F.col("dv") * F.col("s")).alias("dv_sum"))
-        windows_t.upsert(change, b, merge=_sum_windows)
-        before = horizon_t.latest(before=b)
-        prev_h = before.first()["h"] if before is not None else None
-        seen = batch.agg(F.max("arrived_at").alias("h")).first()["h"]
-        new_h = max(h for h in (prev_h, seen) if h is not None) if (prev_h or seen) else None
-        horizon_t.write(spark.createDataFrame([(new_h,)], "h timestamp_ntz"), b)
-        windows = windows_t.read()
-        if new_h is not None and windows is not None:
+        signed = materialize(changed_by(kept, batch, nth), "delta-changes")
+        framed = signed.select("matrix_id", "dv", "s", "arrived_at", w.start.alias("window_start"), w.end.alias("window_end"))
+        late.append(framed.where(~_on_time() & (F.col("s") > 0)).drop("s"), nth)
+        windows.append(framed.where(_on_time()).groupBy(*WINDOW_KEY, "window_end").agg(
+            F.sum("s").cast("long").alias("deltas"), F.sum(F.col("dv") * F.col("s")).alias("dv_sum")), nth)
+        horizon.append(batch.agg(F.max("arrived_at").alias("h")), nth)
+        before = horizon.read(before=nth)
+        earlier, now = before.first()["h"] if before is not None else None, horizon.read(before=nth + 1).first()["h"]
+        if now is not None:
             close = F.col("window_end") + F.expr("INTERVAL 2 HOURS")
-            done = windows.where(close < ntz_literal(new_h))
-            if prev_h is not None:
-                done = done.where(close >= ntz_literal(prev_h))
-            final_t.write(done, b)
+            done = windows.read(before=nth + 1).where(close < ntz_literal(now))
+            final.append(done if earlier is None else done.where(close >= ntz_literal(earlier)), nth)
+        kept.append(batch.select(*KEPT), nth)
 
     deltas = stream_table(spark, root, "entry_deltas", max_files)
     run_until_caught_up(deltas.writeStream.foreachBatch(for_each_batch(fold)), f"{out_dir}/_checkpoint")
-    latest = windows_t.read()
-    if latest is None:
+    current = windows.read()
+    if current is None:
         return spark.createDataFrame([], "matrix_id long, window_start timestamp_ntz, deltas long, dv_sum long")
-    return latest.select("matrix_id", "window_start", F.col("deltas").cast("long"), F.col("dv_sum").cast("long"))
+    return current.select("matrix_id", "window_start", F.col("deltas").cast("long"), F.col("dv_sum").cast("long"))
 
 
 # DuckDB statements of the final results of the streams above.

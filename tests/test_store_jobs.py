@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera import STRATEGIES, matmul
 from tessera.plans.deltas import apply_entry_deltas
-from tessera.plans.files import generate_request_files
+from tessera.plans import runs
+from tessera.plans.files import export_product_lines, generate_request_files, write_rect_tagged, write_square_single_files
+from tessera.plans.products import product_summary
+from tessera.plans.runs import run_product_jobs
 from tessera.plans.text import ingest_text_matrices, multiply_text_runs
+from tessera.sources.state import ChangeLog
 
 MOMENT = dt.datetime(2026, 6, 1)
 ENTRY = "matrix_id bigint, i bigint, j bigint, v bigint"
@@ -42,6 +47,19 @@ def test_deltas_that_land_late_are_merged(spark, tmp_path):
     assert [row.v for row in apply_entry_deltas(spark, root, state).collect()] == [1115]
 
 
+def test_changes_are_merged_replayed_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ChangeLog, "BATCHES_PER_BASE", 3)
+    log = ChangeLog(spark, str(tmp_path / "log"), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    row = lambda n: spark.createDataFrame([(1, n)], "k bigint, n bigint")
+    log.start(lambda: row(1000))
+    for batch in range(7):
+        log.append(row(5), batch)
+        log.append(row(1), batch)  # a replay replaces the first attempt
+    assert [tuple(found) for found in log.read().collect()] == [(1, 1007)]
+    assert [tuple(found) for found in log.read(before=4).collect()] == [(1, 1004)]
+    assert len(log.rows().inputFiles()) <= 3
+
+
 def test_run_names_come_back_as_written(spark, tmp_path):
     root = str(tmp_path)
     lines = [(f"{run}/{side}", "part-00000", 1, f"(x,0,0,{v})") for run in ("007", "a b/c+d%2=é") for side, v in (("left", 2), ("right", 3))]
@@ -65,3 +83,70 @@ def test_generated_files_can_be_replaced_and_refused(spark, tmp_path):
     store(spark, root, "gen_requests", [(*row, "error")], schema)
     with pytest.raises(FileExistsError):
         generate_request_files(spark, root, out)
+
+
+JOB = ("job_id bigint, left_id bigint, right_id bigint, base_id bigint, strategy string, grid_rows int, grid_cols int, "
+       "blocks int, stages int, shape bigint, out_path string, mode string")
+
+
+def product_store(spark, root, jobs):
+    """A store with matrices 1 (value 3), 2 (value 2^62) and 3 (terms that cancel) and ``jobs`` of ``id, left, right, path``."""
+    top = 1 << 62
+    store(spark, root, "matrices", [(1,), (2,), (3,), (4,)], "matrix_id bigint")
+    store(spark, root, "entries", [(1, 0, 0, 3), (2, 0, 0, top), (3, 0, 0, top), (3, 1, 0, -top), (4, 0, 0, top), (4, 0, 1, -top)], ENTRY)
+    rows = [(job, left, right, None, "outer", 1, 1, 1, 1, None, path, "error") for job, left, right, path in jobs]
+    store(spark, root, "product_jobs", rows, JOB)
+
+
+def test_runner_logs_failures_and_goes_on(spark, tmp_path):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    product_store(spark, root, [(1, 1, 1, "s3://x/same"), (2, 2, 2, "s3://x/big"), (3, 1, 1, "s3://x/same/")])
+    for _ in range(2):
+        assert {tuple(row) for row in run_product_jobs(spark, root, out).collect()} == {(1, 0, 0, 9), (3, 0, 0, 9)}
+    log = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/_runs")
+    assert {tuple(row) for row in log.select("job_id", "attempt", "status").collect()} == {
+        (1, 1, "RUNNING"), (2, 1, "RUNNING"), (3, 1, "RUNNING"), (1, 1, "SUCCEEDED"), (2, 1, "FAILED"), (3, 1, "SUCCEEDED"),
+        (2, 2, "RUNNING"), (2, 2, "FAILED")}
+
+
+def test_runner_takes_over_what_a_stopped_run_wrote(spark, tmp_path, monkeypatch):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    product_store(spark, root, [(1, 1, 1, "one")])
+    log = runs._log
+
+    def stop(spark, log_dir, rows):
+        if any(row[3] == "SUCCEEDED" for row in rows):
+            raise KeyboardInterrupt
+        log(spark, log_dir, rows)
+
+    monkeypatch.setattr(runs, "_log", stop)
+    with pytest.raises(KeyboardInterrupt):
+        run_product_jobs(spark, root, out)
+    monkeypatch.setattr(runs, "_log", log)
+    assert [tuple(row) for row in run_product_jobs(spark, root, out).collect()] == [(1, 0, 0, 9)]
+    assert [tuple(row) for row in run_product_jobs(spark, root, out).collect()] == [(1, 0, 0, 9)]
+
+
+def test_exported_jobs_may_share_a_path(spark, tmp_path):
+    root = str(tmp_path)
+    product_store(spark, root, [(1, 1, 1, "same"), (2, 1, 1, "same")])
+    assert {tuple(row) for row in export_product_lines(spark, root).collect()} == {(1, "(0,0,9)"), (2, "(0,0,9)")}
+
+
+def test_summary_fails_on_terms_that_do_not_fit(spark, tmp_path):
+    root = str(tmp_path)
+    product_store(spark, root, [(1, 3, 4, "x")])
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        product_summary(spark, root).collect()
+
+
+def test_written_matrices_follow_the_store(spark, tmp_path):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    catalog = "matrix_id bigint, name string, kind string, tag string"
+    store(spark, root, "matrices", [(1, "g/a", "square", None), (2, "g/b", "square", None), (3, "p/left", "rect", "L"), (4, "p/left", "rect", "L")], catalog)
+    store(spark, root, "entries", [(1, 0, 0, 5), (2, 0, 0, 6), (3, 0, 0, 7), (4, 0, 0, 8)], ENTRY)
+    assert {tuple(row) for row in write_rect_tagged(spark, root).collect()} == {(3, "(L,0,0,7)"), (4, "(L,0,0,8)")}
+    assert write_square_single_files(spark, root, out).count() == 2
+    store(spark, root, "entries", [(2, 0, 0, 9)], ENTRY)
+    assert [tuple(row) for row in write_square_single_files(spark, root, out).collect()] == [(2, "(0,0,9)")]
+    assert [len(list((tmp_path / "out" / f"matrix_id={n}").glob("part-*"))) for n in (1, 2)] == [1, 1]
