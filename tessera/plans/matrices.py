@@ -22,7 +22,7 @@ KEY = ["matrix_id"]
 POWER = 3
 RADIUS_STEPS_PER_ROUND = 16
 RADIUS_MAX_ROUNDS = 100
-RADIUS_TOLERANCE = 1e-5
+RADIUS_TOLERANCE = 3e-5
 
 
 def entry_cells(spark: SparkSession, root: str) -> DataFrame:
