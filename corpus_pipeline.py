@@ -32,16 +32,22 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.
+
+    A row that repeats the ``doc_id`` and text of another goes; rows without a ``doc_id`` all stay.
+    """
     groups = group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id = group_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = group_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    once = kept.withColumn("_digest", F.xxhash64("text")).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return once.unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
-    return repeated.select(*docs.columns)
+    taken = mix_sources(docs).where("copies > 0").select("doc_id", "source", "copies").distinct().toDF("_id", "_from", "_copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from"))
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies"))
+    return docs.join(taken, same).withColumn("_copy", copies).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

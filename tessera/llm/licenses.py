@@ -150,7 +150,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     named = F.array_union("base_labels", F.coalesce("found", F.array().cast("array<string>")))
     base_score = F.when(F.col("n_base") > 0, BASE_SCORE).otherwise(0.0)
     some = F.col("n_base") > 0
-    return counted.join(materialize(signature_labels(words), "license-labels"), ["doc_id", "version"], "left").select(
+    signed = materialize(signature_labels(words), "license-labels").withColumnsRenamed({"doc_id": "of", "version": "in"})
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("in"))
+    return counted.join(signed, same, "left").select(
         "doc_id", "n_words", "n_base",
         F.when(some, F.col("before")).alias("first_word"), F.when(some, F.col("last")).alias("last_word"),
         "base_labels", F.array_sort(named).alias("labels"),

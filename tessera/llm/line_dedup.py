@@ -30,7 +30,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     Lines whose key occurs in at least ``min_docs`` documents are dropped,
     except in the document with the largest ``doc_id`` that holds the key; the other
     lines stay in their order.  A null or empty text is one empty line.  Rows with
-    the same ``doc_id`` count as one document.
+    the same ``doc_id`` count as one document.  Rows without a ``doc_id`` count as one
+    document too, and keep all their lines.
     """
     keys = materialize(line_keys(docs, min_chars), "line-keys")
     shared = (

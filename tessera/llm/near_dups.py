@@ -224,7 +224,8 @@ def group_near_duplicates(
 
     Two documents are linked when their runs of five words have a weighted Jaccard
     similarity of at least ``similarity``, and groups are what links connect.  Equal
-    texts are one node from the start.  Null texts and texts without words stand alone.
+    texts are one node from the start.  Null texts and texts without words stand alone.  A row
+    without a ``doc_id`` has the group of its text, or null when no row with a ``doc_id`` has that text.
 
     The members of a band are first compared with the one that shares most bands with others, which joins large
     groups of copies with one comparison each.  Members that are still apart are then compared with each other.

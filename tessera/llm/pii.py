@@ -10,7 +10,7 @@ good as its best pattern.  Identifiers in other forms that end up trusted are re
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +79,21 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[Span]:
-    """Phone numbers by their groups, and words that may be identifiers, where they do not touch a known one."""
-    taken = sorted((start, end) for _, start, end in known)
-    grouped = [m.span() for m in GROUPED.finditer(text)] if "+" in text else []
-    grouped = [(start, end) for start, end in grouped if not any(s < end and start < e for s, e in taken)]
-    yield from grouped
-    taken = sorted(taken + grouped)
-    at, nth = 0, 0
+def untouched(spans: Iterable[Span], taken: list[Span]) -> Iterator[Span]:
+    """Those of ``spans``, which must be in order and apart, that overlap nothing in ``taken``."""
+    taken = sorted(taken)
+    nth, reach = 0, 0
+    for start, end in spans:
+        while nth < len(taken) and taken[nth][0] < end:
+            reach = max(reach, taken[nth][1])
+            nth += 1
+        if reach <= start:
+            yield start, end
+
+
+def hinted_words(text: str) -> Iterator[Span]:
+    """Words that may be identifiers, without the punctuation around them."""
+    at = 0
     while hint := HINT.search(text, at):
         start = hint.start()
         while start > at and not text[start - 1].isspace():
@@ -96,12 +103,17 @@ def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[
         word = text[start:at]
         start += len(word) - len(word.lstrip(EDGES))
         end = start + len(word.strip(EDGES))
-        while nth < len(taken) and taken[nth][1] <= start:
-            nth += 1
-        if 0 < end - start <= MAX_IDENTIFIER and not (nth < len(taken) and taken[nth][0] < end):
+        if 0 < end - start <= MAX_IDENTIFIER:
             yield start, end
 
 
+def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> list[Span]:
+    """Phone numbers by their groups, and words that may be identifiers, where they do not touch a known one."""
+    taken = [(start, end) for _, start, end in known]
+    grouped = list(untouched((m.span() for m in GROUPED.finditer(text)), taken)) if "+" in text else []
+    return grouped + list(untouched(hinted_words(text), taken + grouped))
+
+
 def shape(identifier: str) -> str:
     """Digits as 9 with the length of their run, letters as a, everything else as it is."""
     digits = re.sub(r"[0-9]+", lambda m: f"9{{{len(m[0])}}}", re.sub(r"[^\W\d_]+", "a", identifier))
@@ -179,11 +191,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     scanned = materialize(scan_documents(docs), "identifiers")
     others = scanned.select("doc_id", "version", F.explode("others").alias("f")).select("doc_id", "version", "f.value", "f.start", "f.end")
-    more = others.join(trusted_values(scanned), "value").groupBy("doc_id", "version").agg(
+    more = others.join(trusted_values(scanned), "value").groupBy(F.col("doc_id").alias("of"), F.col("version").alias("in")).agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("more")
     )
     known = F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    rows = scanned.select("doc_id", "version", known.alias("known")).join(more, ["doc_id", "version"], "left")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("in"))
+    rows = scanned.select("doc_id", "version", known.alias("known")).join(more, same, "left")
     spans = F.when(F.col("more").isNull(), F.col("known")).otherwise(F.array_sort(F.concat("known", "more")))
     return rows.select("doc_id", "known", spans.alias("spans"))
 
