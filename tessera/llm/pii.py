@@ -1,10 +1,10 @@
 """Personal data in texts: fixed forms, and identifiers found by the contexts they share.
 
 Emails, addresses of machines, card and phone numbers in their usual forms are the
-seeds.  The word before or after a seed together with its shape is a lexical pattern.
+seeds.  The word before or after a seed is a lexical pattern for its kind.
 Patterns and the identifiers they surround form a graph, on which trust spreads in rounds:
-a pattern is as good as the share of trusted identifiers among those it surrounds, and an identifier is as
-good as its best pattern.  Identifiers in other forms that end up trusted are reported too.
+a pattern is as good as the share of trusted identifiers among those it surrounds that may be of its kind,
+and an identifier is as good as its best pattern.  Identifiers in other forms that end up trusted are reported too.
 """
 
 from __future__ import annotations
@@ -34,11 +34,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]")
 # A phone number by its groups, also where further digits follow it.
 GROUPED = re.compile(r"\+[0-9]{1,3} ?(?:\([0-9]{1,4}\) ?)?[0-9]{2,}(?:[.-][0-9]{2,})+")
-# What may be an identifier in another form: a word with an @ or several digits.
-HINT = re.compile(r"@|[0-9]{4}")
+# Numbers written in groups: after an area code in parentheses, with one separator throughout, or in two parts.
+NUMBER = re.compile(
+    r"(?<![\w+/.-])(?:(?:[0-9]{1,3}[ -])?\([0-9]{2,5}\) ?[0-9]{2,8}(?:[ .-][0-9]{2,5})*"
+    r"|[0-9]{1,5}([ ./-])[0-9]{2,5}(?:\1[0-9]{2,5})+|[0-9]{2,5}[ /-][0-9]{5,8})(?!\w)"
+)
+# What may be an identifier in another form: a word with an @, several digits or the colons of an address.
+HINT = re.compile(r"@|[0-9]{4}|::|(?::[0-9A-Fa-f]{1,4}){3}")
+ADDRESS = "0123456789abcdefABCDEF:./"
 SPACE = re.compile(r"\s")
 EDGES = ".,;:!?\"'()[]{}<>|=*#$%&"
-MAX_IDENTIFIER = 64
 
 Span = tuple[int, int]
 
@@ -103,43 +108,56 @@ def hinted_words(text: str) -> Iterator[Span]:
         word = text[start:at]
         start += len(word) - len(word.lstrip(EDGES))
         end = start + len(word.strip(EDGES))
-        if 0 < end - start <= MAX_IDENTIFIER:
+        if start < end:
             yield start, end
 
 
-def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> list[Span]:
-    """Phone numbers by their groups, and words that may be identifiers, where they do not touch a known one."""
-    taken = [(start, end) for _, start, end in known]
-    grouped = list(untouched((m.span() for m in GROUPED.finditer(text)), taken)) if "+" in text else []
-    return grouped + list(untouched(hinted_words(text), taken + grouped))
+def possible_kinds(identifier: str) -> list[int]:
+    """The kinds that something written like ``identifier`` may be, whatever its exact form."""
+    if "@" in identifier:
+        return [0]
+    if (identifier.count(".") == 3 or identifier.count(":") >= 2) and not identifier.strip(ADDRESS):
+        return [1]
+    digits = len(NOT_DIGITS.sub("", identifier))
+    if digits <= sum(map(str.isalpha, identifier)):
+        return []
+    return [2] * (12 <= digits <= 19) + [3] * (7 <= digits <= 15)
 
 
-def shape(identifier: str) -> str:
-    """Digits as 9 with the length of their run, letters as a, everything else as it is."""
-    digits = re.sub(r"[0-9]+", lambda m: f"9{{{len(m[0])}}}", re.sub(r"[^\W\d_]+", "a", identifier))
-    return re.sub(r"a(?:[._-]?(?:a|9\{\d+\}))+", "a", digits) if "a" in digits else digits
+def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> list[Span]:
+    """Numbers in groups, and words that may be identifiers, where they do not touch a known one."""
+    taken = [(start, end) for _, start, end in known]
+    found = list(untouched((m.span() for m in GROUPED.finditer(text)), taken)) if "+" in text else []
+    found += untouched((m.span() for m in NUMBER.finditer(text)), taken + found)
+    found += untouched(hinted_words(text), taken + found)
+    return [(start, end) for start, end in found if possible_kinds(text[start:end])]
 
 
 def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The word before and the word after, each with the shape of what stands between."""
-    form = shape(text[start:end])
-    before = text[max(0, start - 40) : start].split()[-1:]
-    after = text[end : end + 40].split()[:1]
-    word = lambda found: re.sub(r"[0-9]+", "9", found[0].strip(EDGES).lower()) if found else ""
-    return [f"{word(before)} [{form}]", f"[{form}] {word(after)}"]
+    """The word before and the word after, each with its side."""
+    word = lambda found: re.sub(r"[0-9]+", "9", "".join(found).strip(EDGES).lower())
+    before = word(text[max(0, start - 40) : start].split()[-1:])
+    after = word(text[end : end + 40].split()[:1])
+    return [f"{before} _"] * (before != "") + [f"_ {after}"] * (after != "")
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, version, known, others`` for every row: spans of usual forms, and possible identifiers.
 
-    ``known``: ``kind, start, end, value, patterns``; ``others`` alike without a kind.
+    ``known``: ``kind, kinds, start, end, value, patterns``; ``others`` alike without a kind.  ``kinds`` are those
+    that the identifier may be.
     """
-    fields = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))]
+    fields = [
+        ("kind", pa.int32()), ("kinds", pa.list_(pa.int32())), ("start", pa.int32()), ("end", pa.int32()),
+        ("value", pa.string()), ("patterns", pa.list_(pa.string())),
+    ]
     kind = pa.list_(pa.struct(fields))
 
     def row(text: str, kind: int | None, start: int, end: int) -> dict:
         value = re.sub(r"[\s().-]", "", text[start:end]).lower()
-        return {"kind": kind, "start": start, "end": end, "value": value, "patterns": context_patterns(text, start, end)}
+        kinds = sorted({*possible_kinds(text[start:end]), *([] if kind is None else [kind])})
+        patterns = context_patterns(text, start, end)
+        return {"kind": kind, "kinds": kinds, "start": start, "end": end, "value": value, "patterns": patterns}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +172,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "version", "known", "others"],
             )
 
-    found = "array<struct<kind:int,start:int,end:int,value:string,patterns:array<string>>>"
+    found = "array<struct<kind:int,kinds:array<int>,start:int,end:int,value:string,patterns:array<string>>>"
     version = F.xxhash64(F.coalesce("text", F.lit(""))).alias("version")
     return docs.select("doc_id", version, "text").mapInArrow(
         scan, f"doc_id bigint, version bigint, known {found}, others {found}"
@@ -165,19 +183,20 @@ def trusted_values(scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``value, kind`` of the unusual identifiers that good patterns surround."""
     found = scanned.select(F.explode(F.concat("known", "others")).alias("f"))
     seeds = found.where("f.kind IS NOT NULL").select("f.value", "f.kind").distinct()
-    edges = found.select("f.value", F.explode("f.patterns").alias("pattern")).distinct()
+    edges = found.select("f.value", "f.patterns", F.explode("f.kinds").alias("kind"))
+    edges = edges.select("value", "kind", F.explode("patterns").alias("pattern")).distinct()
     edges = materialize(edges, "pattern-edges")
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"))
+    sizes = edges.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
     sizes = materialize(sizes, "pattern-sizes")
     trust = materialize(seeds.select("value", "kind", F.lit(1.0).alias("trust")), "trust")
     seeds = trust
     for _ in range(rounds):
-        sums = edges.join(trust, "value").groupBy("pattern", "kind").agg(
+        sums = edges.join(trust, ["value", "kind"]).groupBy("pattern", "kind").agg(
             F.sum("trust").alias("trusted"), F.count_if(F.col("trust") >= MIN_TRUST).alias("known")
         )
-        scores = sums.where(F.col("known") >= MIN_KNOWN).join(sizes, "pattern")
+        scores = sums.where(F.col("known") >= MIN_KNOWN).join(sizes, ["pattern", "kind"])
         scores = materialize(scores.select("pattern", "kind", (F.col("trusted") / F.col("n")).alias("score")), "patterns")
-        reached = edges.join(scores, "pattern").groupBy("value", "kind").agg(F.max("score").alias("trust"))
+        reached = edges.join(scores, ["pattern", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("trust"))
         reached = reached.join(seeds.select("value"), "value", "left_anti")
         trust = materialize(seeds.unionByName(reached), "trust")
     return trust.where(F.col("trust") >= MIN_TRUST).groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
