@@ -4,7 +4,8 @@ Emails, addresses of machines, card and phone numbers in their usual forms are t
 seeds.  The word before or after a seed is a lexical pattern for its kind.
 Patterns and the identifiers they surround form a graph, on which trust spreads in rounds:
 a pattern is as good as the share of trusted identifiers among those it surrounds that may be of its kind,
-and an identifier is as good as its best pattern.  Identifiers in other forms that end up trusted are reported too.
+and an identifier is as good as its best pattern.  Identifiers in other forms are reported where a trusted pattern
+surrounds them, or where they are written exactly like a seed.
 """
 
 from __future__ import annotations
@@ -144,20 +145,24 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
 def scan_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, version, known, others`` for every row: spans of usual forms, and possible identifiers.
 
-    ``known``: ``kind, kinds, start, end, value, patterns``; ``others`` alike without a kind.  ``kinds`` are those
-    that the identifier may be.
+    ``known``: ``kind, kinds, start, end, written, value, patterns``; ``others`` alike without a kind.  ``kinds`` are
+    those that the identifier may be; ``value`` is the same for a number however its digits are grouped.
     """
     fields = [
         ("kind", pa.int32()), ("kinds", pa.list_(pa.int32())), ("start", pa.int32()), ("end", pa.int32()),
-        ("value", pa.string()), ("patterns", pa.list_(pa.string())),
+        ("written", pa.string()), ("value", pa.string()), ("patterns", pa.list_(pa.string())),
     ]
     kind = pa.list_(pa.struct(fields))
 
     def row(text: str, kind: int | None, start: int, end: int) -> dict:
-        value = re.sub(r"[\s().-]", "", text[start:end]).lower()
+        written = text[start:end].lower()
         kinds = sorted({*possible_kinds(text[start:end]), *([] if kind is None else [kind])})
+        # The dots of addresses count: without them, 10.0.0.1 would be the number 10001.
+        value = written if {0, 1} & set(kinds) else re.sub(r"[\s().-]", "", written)
         patterns = context_patterns(text, start, end)
-        return {"kind": kind, "kinds": kinds, "start": start, "end": end, "value": value, "patterns": patterns}
+        return {
+            "kind": kind, "kinds": kinds, "start": start, "end": end, "written": written, "value": value, "patterns": patterns,
+        }
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,15 +177,15 @@ def scan_documents(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "version", "known", "others"],
             )
 
-    found = "array<struct<kind:int,kinds:array<int>,start:int,end:int,value:string,patterns:array<string>>>"
+    found = "array<struct<kind:int,kinds:array<int>,start:int,end:int,written:string,value:string,patterns:array<string>>>"
     version = F.xxhash64(F.coalesce("text", F.lit(""))).alias("version")
     return docs.select("doc_id", version, "text").mapInArrow(
         scan, f"doc_id bigint, version bigint, known {found}, others {found}"
     )
 
 
-def trusted_values(scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``value, kind`` of the unusual identifiers that good patterns surround."""
+def trusted_patterns(scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """``pattern, kind, score`` of the patterns that surround hardly anything but trusted identifiers of a kind."""
     found = scanned.select(F.explode(F.concat("known", "others")).alias("f"))
     seeds = found.where("f.kind IS NOT NULL").select("f.value", "f.kind").distinct()
     edges = found.select("f.value", "f.patterns", F.explode("f.kinds").alias("kind"))
@@ -188,18 +193,19 @@ def trusted_values(scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     edges = materialize(edges, "pattern-edges")
     sizes = edges.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
     sizes = materialize(sizes, "pattern-sizes")
-    trust = materialize(seeds.select("value", "kind", F.lit(1.0).alias("trust")), "trust")
-    seeds = trust
-    for _ in range(rounds):
+    seeds = materialize(seeds.select("value", "kind", F.lit(1.0).alias("trust")), "trust")
+    trust = seeds
+    for left in reversed(range(rounds)):
         sums = edges.join(trust, ["value", "kind"]).groupBy("pattern", "kind").agg(
             F.sum("trust").alias("trusted"), F.count_if(F.col("trust") >= MIN_TRUST).alias("known")
         )
         scores = sums.where(F.col("known") >= MIN_KNOWN).join(sizes, ["pattern", "kind"])
         scores = materialize(scores.select("pattern", "kind", (F.col("trusted") / F.col("n")).alias("score")), "patterns")
-        reached = edges.join(scores, ["pattern", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("trust"))
-        reached = reached.join(seeds.select("value"), "value", "left_anti")
-        trust = materialize(seeds.unionByName(reached), "trust")
-    return trust.where(F.col("trust") >= MIN_TRUST).groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
+        if left:
+            reached = edges.join(scores, ["pattern", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("trust"))
+            reached = reached.join(seeds.select("value"), "value", "left_anti")
+            trust = materialize(seeds.unionByName(reached), "trust")
+    return scores.where(F.col("score") >= MIN_TRUST)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -209,8 +215,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     place; ``kind`` is a place in ``KINDS``.  A null text is empty.
     """
     scanned = materialize(scan_documents(docs), "identifiers")
-    others = scanned.select("doc_id", "version", F.explode("others").alias("f")).select("doc_id", "version", "f.value", "f.start", "f.end")
-    more = others.join(trusted_values(scanned), "value").groupBy(F.col("doc_id").alias("of"), F.col("version").alias("in")).agg(
+    others = scanned.select("doc_id", "version", F.explode("others").alias("f"))
+    place = ["doc_id", "version", "start", "end"]
+    around = others.select("doc_id", "version", "f.start", "f.end", "f.patterns", F.explode("f.kinds").alias("kind"))
+    around = around.select(*place, "kind", F.explode("patterns").alias("pattern")).join(trusted_patterns(scanned), ["pattern", "kind"])
+    seeds = scanned.select(F.explode("known").alias("f")).select("f.written", "f.kind").distinct()
+    alike = others.select("doc_id", "version", "f.start", "f.end", "f.written").join(seeds, "written")
+    found = around.select(*place, "kind", "score").unionByName(alike.select(*place, "kind", F.lit(1.0).alias("score")))
+    found = found.groupBy(*place).agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+    more = found.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("in")).agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("more")
     )
     known = F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
