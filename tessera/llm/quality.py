@@ -22,6 +22,8 @@ from tessera.sources.tables import read_table
 # Documents whose rules are timed to find the order.
 SAMPLE_ROWS = 1000
 SYMBOLS = b"#*$%&|<>"
+# Lines of one kind from which their share tells anything: a good paragraph may well be a single line.
+MIN_LINES = 5
 
 
 class Text:
@@ -78,6 +80,12 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 Rule = Callable[[Text], bool]
 
+
+def mostly(found: int, lines: int, tenths: int) -> bool:
+    """Whether at least ``MIN_LINES`` lines were found and they are more than ``tenths`` of all."""
+    return found >= MIN_LINES and 10 * found > tenths * lines
+
+
 # What every document must meet.
 BASE_RULES: dict[str, Rule] = {
     "few_words": lambda t: t.n_words < 50,
@@ -89,8 +97,8 @@ RULES: dict[str, Rule] = BASE_RULES | {
     "word_length": lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words,
     "symbols": lambda t: 10 * t.n_symbols > t.n_words,
     "duplicate_lines": lambda t: 2 * t.n_dup_lines > len(t.lines),
-    "bullets": lambda t: 10 * sum(line.lstrip().startswith((b"- ", b"* ", "•".encode())) for line in t.lines) > 9 * len(t.lines),
-    "ellipses": lambda t: 10 * sum(line.rstrip().endswith((b"...", "…".encode())) for line in t.lines) > 3 * len(t.lines),
+    "bullets": lambda t: mostly(sum(line.lstrip().startswith((b"- ", b"* ", "•".encode())) for line in t.lines), len(t.lines), 9),
+    "ellipses": lambda t: mostly(sum(line.rstrip().endswith((b"...", "…".encode())) for line in t.lines), len(t.lines), 3),
     "no_letters": lambda t: 10 * sum(not any(map(str.isalpha, word)) for word in t.text.split()) > 3 * t.n_words,
 }
 
