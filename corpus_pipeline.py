@@ -34,12 +34,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def dedup_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates.
 
-    A row that repeats the ``doc_id`` and text of another goes; rows without a ``doc_id`` all stay.
+    A row that repeats the ``doc_id`` and text of another goes.  Rows without a ``doc_id`` are compared like all
+    others; they go by a number made of their text, above usual ids, so that a row with an id is kept instead.
     """
-    groups = group_near_duplicates(docs)
-    kept = docs.join(groups.where("doc_id = group_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    once = kept.withColumn("_digest", F.xxhash64("text")).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
-    return once.unionByName(docs.where("doc_id IS NULL"))
+    unnamed = F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    named = docs.withColumn("_id", F.coalesce("doc_id", unnamed)).withColumn("_digest", F.md5("text"))
+    groups = group_near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"))
+    kept = named.join(groups.where("doc_id = group_id").select(F.col("doc_id").alias("_id")), "_id", "left_semi")
+    return kept.dropDuplicates(["_id", "_digest"]).select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

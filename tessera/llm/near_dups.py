@@ -120,16 +120,20 @@ def slices(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
 
 
 def sketch_documents(docs: DataFrame, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """``doc_id, text_key, bands``: a digest of the text and its band keys (none without words)."""
+    """``doc_id, text_key, bands``: a digest of the text (null for null) and its band keys (none without words)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices([text or "" for text in batch.column(1).to_pylist()]):
+            given = batch.column(1).to_pylist()
+            for start, texts in slices([text or "" for text in given]):
                 text_of, elements = shingles(texts)
                 keys = band_keys(sketches(text_of, elements, len(texts), bands * band_rows), bands)
                 filled = np.bincount(text_of, minlength=len(texts)) > 0
                 ends = np.r_[0, np.cumsum(filled * bands)].astype(np.int32)
-                digests = [hashlib.md5(text.encode("utf-8", "surrogatepass")).digest() for text in texts]
+                digests = [
+                    None if text is None else hashlib.md5(text.encode("utf-8", "surrogatepass")).digest()
+                    for text in given[start : start + len(texts)]
+                ]
                 yield pa.record_batch(
                     [batch.column(0).slice(start, len(texts)), pa.array(digests, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel()))],
@@ -224,14 +228,14 @@ def group_near_duplicates(
 
     Two documents are linked when their runs of five words have a weighted Jaccard
     similarity of at least ``similarity``, and groups are what links connect.  Equal
-    texts are one node from the start.  Null texts and texts without words stand alone.  A row
+    texts are one node from the start.  Null texts stand alone.  A row
     without a ``doc_id`` has the group of its text, or null when no row with a ``doc_id`` has that text.
 
     The members of a band are first compared with the one that shares most bands with others, which joins large
     groups of copies with one comparison each.  Members that are still apart are then compared with each other.
     """
     sketched = materialize(sketch_documents(docs, bands, band_rows), "sketches")
-    texts = sketched.where(F.size("bands") > 0).groupBy("text_key").agg(F.min("doc_id").alias("node"))
+    texts = sketched.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("node"))
     texts = materialize(texts, "distinct-texts")
     nodes = sketched.join(texts.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
     keys = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key")).distinct()
@@ -254,7 +258,7 @@ def group_near_duplicates(
     groups = materialize(connected_components(links.union(more)), "groups")
     named = texts.join(groups, "node", "left").select("text_key", F.coalesce("component", "node").alias("group"))
     return sketched.join(materialize(named, "text-groups"), "text_key", "left").select(
-        "doc_id", F.when(F.size("bands") > 0, F.col("group")).otherwise(F.col("doc_id")).alias("group_id")
+        "doc_id", F.when(F.col("text_key").isNotNull(), F.col("group")).otherwise(F.col("doc_id")).alias("group_id")
     )
 
 
