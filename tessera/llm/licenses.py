@@ -8,6 +8,8 @@ rules overlap, a match inside a match of equal or higher priority is dropped, so
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -61,6 +63,23 @@ FAMILIES = [
     ("public-domain", "public domain", "(?:in|into|to) the public domain", ()),
 ]
 
+# Sentences of standard licence texts, which often do not name the licence: label, keyword and pattern.
+BODIES = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1.0", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided"),
+    ("bsd-3-clause", "endorse or promote", "neither the names? of (?:[^ ]+ ){1,40}?may be used to endorse or promote products"),
+    ("zlib", "express or implied warranty", "provided as is without any express or implied warranty in no event will the authors? be held liable"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    *(
+        (f"{label}-{major}.{minor}", "free software foundation", f"gnu {kind}general public licen[cs]e as published by the free software foundation (?:either )?version {number}(?! [0-9])")
+        for label, kind, versions in (("gpl", "", "1.0 2.0 3.0"), ("lgpl", "(?:lesser |library )", "2.0 2.1 3.0"), ("agpl", "affero ", "3.0"))
+        for major, minor in (version.split(".") for version in versions.split())
+        for number in [f"{major} {minor}" if minor != "0" else f"{major}(?: 0)?"]
+    ),
+]
+
 # Priority (1 is highest), how sure a match is, and what surrounds the licence's name.
 CONTEXTS = [
     (1, 1.0, "spdx license identifier {}"),
@@ -68,11 +87,35 @@ CONTEXTS = [
     (3, 0.7, "{}"),
 ]
 BASE_SCORE = 0.5
+# What may stand before a short identifier such as "mit", which alone can mean something else.
+UNDER = "(?:licen[cs]ed|released|distributed|published|available|provided|covered) under (?:the )?(?:terms of (?:the )?)?"
+
+
+def identifier_rules() -> list[tuple[str, str, str, int, float]]:
+    """Rules for short identifiers, which are the labels as words: in SPDX tags and after "licensed under"."""
+    versions = {label: of for label, _, _, of in FAMILIES if label != "public-domain"}
+    short = {label: label.replace("-", " ") for label in versions}
+    names = [(f" {short[label]} ", label, short[label]) for label in versions]
+    names += [
+        (f" {short[label]} ", f"{label}-{version}", f"{short[label]} {version.replace('.', ' ')}")
+        for label, of in versions.items() for version in of
+    ]
+    # A tag may combine licences: "GPL-2.0-or-later OR MIT".  Text behind a place must have a bounded length.
+    any_name = "|".join(sorted(short.values(), key=len, reverse=True))
+    ahead = "spdx license identifier " + f"(?:(?:{any_name})(?: [0-9] [0-9])?(?: only| or later)? (?:or|and) )?" * 4
+    rules = []
+    for keyword, label, name in names:
+        rules.append((keyword, f"(?<= ){name}(?= )(?<={ahead}{name})", label, 1, 1.0))
+        if name != "artistic":
+            number = name.removesuffix(" 0") + "(?: 0)?(?! [0-9])" if name.endswith(" 0") else name
+            number = re.sub(r" (?=[0-9])", "(?: version| v)? ", number, count=1) if "." in label else number
+            rules.append((keyword, f"(?<= ){UNDER}{number}(?= )", label, 2, 0.9))
+    return rules
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """``keyword, pattern, label, priority, score`` of every rule: each name, with and without each version, in each context."""
-    rules = []
+    rules = identifier_rules() + [(keyword, f"(?<= ){text}(?= )", label, 2, 0.9) for label, keyword, text in BODIES]
     for label, keyword, name, versions in FAMILIES:
         named = [(label, name)]
         for version in versions:
@@ -102,7 +145,7 @@ def signature_labels(words: DataFrame) -> DataFrame:
     )
     keywords = sorted({rule[0] for rule in signature_rules()})
     held = F.filter(F.array(*map(F.lit, keywords)), lambda keyword: F.contains("words", keyword))
-    gated = words.where(F.rlike("words", F.lit("|".join(keywords)))).withColumn("keyword", F.explode(held))
+    gated = words.withColumn("keyword", F.explode(held))
     # Matches and the text between them alternate, so their lengths give the places.
     lengths = F.transform(F.regexp_extract_all("words", F.col("pattern"), F.lit(0)), lambda found: F.char_length(found))
     gaps = F.transform(F.split("words", F.col("pattern"), -1), lambda gap: F.char_length(gap))
