@@ -7,73 +7,89 @@ everybody else as a named user; the mask covers what the assistant says.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import broadcast_if_small
+from tessera.session import materialize
 from tessera.sources.tables import read_table
 
-# Turn numbers in one part of a long dialogue.
-TURNS_PER_PART = 64
-# Messages beyond which a part is divided; only repeated turn numbers fill one so far.
-MESSAGES_PER_PART = 256
+# Characters after which a dialogue goes on in a further part: more than a model reads at once.
+PART_CHARS = 1_000_000
 # Roles that give context and are nobody's voice.
 CONTEXT_ROLES = ("system",)
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
-def _header(role: Column, speaker: Column) -> Column:
-    """The line ahead of a message: who speaks, as this perspective names them."""
-    return F.when(role == speaker, "assistant\n").when(role.isin(*CONTEXT_ROLES), "system\n").otherwise(
-        F.concat(F.lit("user name="), role, F.lit("\n"))
-    )
+def _head(name: Column | str) -> Column:
+    return F.concat(F.lit(OPEN), name if isinstance(name, Column) else F.lit(name), F.lit("\n"))
+
+
+def _running(column: str, *keys: str) -> Column:
+    """Sum of ``column`` over the rows before this one, in message order within ``keys``."""
+    before = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+
+# Message order: by turn, those without one last; equal turns by role and text, equal messages by their row.
+ORDER = ("late", "turn", "role", "text", "row")
+
 
+def number_parts(said: DataFrame, part_chars: int) -> DataFrame:
+    """``said`` with ``part``, which counts the full parts ahead of each message of its dialogue.
 
-def perspectives(turns: DataFrame) -> DataFrame:
+    All messages are sorted over all tasks.  A message's place is the length of its dialogue in earlier
+    ranges of the sort plus that of the messages before it in its own range, so no task holds a whole dialogue.
+    """
+    n = int(said.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = said.repartitionByRange(n, "conv_id", *ORDER).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged, "message-ranges")
+    sizes = ranged.groupBy("conv_id", "range").agg(F.sum("chars").alias("held"))
+    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = sizes.select(F.col("conv_id").alias("c"), F.col("range").alias("r"), F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("ahead"))
+    same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("range") == F.col("r"))
+    place = F.col("ahead") + F.col("within")
+    placed = ranged.withColumn("within", _running("chars", "conv_id", "range")).join(ahead, same)
+    return placed.select(*said.columns, F.floor(place / part_chars).cast("int").alias("part"))
+
+
+def perspectives(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """``conv_id, speaker, part, n_messages, dialogue, mask`` for every participant of every dialogue.
 
-    ``turns``: ``conv_id, turn, role, text``.  ``mask`` lists the ``start`` and ``end`` (code points,
-    end exclusive) of the assistant's messages with their closing marks.  Messages follow by turn, then role, then
-    text; those without a turn number come last, in part null.  A null role speaks as
-    "unknown", a null text is empty, and an identical message at the same turn counts once.  A
-    dialogue longer than ``TURNS_PER_PART`` continues in further parts, so no
-    task ever holds a whole long dialogue.  Marks of the template inside a message are broken up.
+    ``turns``: ``conv_id, turn, role, text``.  ``mask`` lists the ``start`` and ``end`` (code points, end exclusive)
+    of the assistant's messages with their closing marks.  Messages follow by turn, then role, then text; those
+    without a turn number come last.  Repeated messages all stay.  A null role speaks as "unknown", a null text is empty, and
+    rows without a ``conv_id`` form one dialogue.  A dialogue is one part (0) up to about ``part_chars`` characters; a longer one
+    goes on in further parts, each of them led by the dialogue's first system message if that came before.  Marks of the template inside a message are broken up.
     """
     role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"\s+", "_")
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    part = F.floor(F.col("turn") / TURNS_PER_PART)
-    said = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), part.alias("part")).distinct()
-    large = (
-        said.groupBy("conv_id", "part").count().where(F.col("count") > MESSAGES_PER_PART)
-        .select(F.col("conv_id").alias("c"), F.col("part").alias("p"), F.ceil(F.col("count") / MESSAGES_PER_PART).alias("pieces"))
-    )
-    same = F.col("conv_id").eqNullSafe(F.col("c")) & F.col("part").eqNullSafe(F.col("p"))
-    piece = F.pmod(F.xxhash64("turn", "role", "text"), F.coalesce("pieces", F.lit(1)))
-    message = F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text")
-    parts = (
-        said.join(broadcast_if_small(large), same, "left")
-        .groupBy("conv_id", "part", piece.alias("piece")).agg(F.array_sort(F.collect_list(message)).alias("messages"))
-    )
-    speakers = said.where(~F.col("role").isin(*CONTEXT_ROLES)).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
-    seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("c")))
-    rendered = F.transform("messages", lambda m: F.struct(
-        F.concat(F.lit(OPEN), _header(m.role, F.col("speaker"))).alias("head"),
-        F.concat(m.text, F.lit(CLOSE)).alias("body"),
-        (m.role == F.col("speaker")).alias("own"),
-    ))
-    seen = seen.withColumn("rendered", rendered)
-    length = F.transform("rendered", lambda r: F.char_length(r["head"]) + F.char_length(r["body"]))
-    spans = F.transform("rendered", lambda r, i: F.struct(
-        F.aggregate(F.slice("lengths", 1, i), F.char_length(r["head"]), lambda a, b: a + b).alias("start"),
-        F.aggregate(F.slice("lengths", 1, i + 1), F.lit(0), lambda a, b: a + b).alias("end"),
-        r["own"].alias("own"),
-    ))
-    own = F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["start"], s["end"]))
-    return seen.withColumn("lengths", length).select(
-        "conv_id", "speaker", "part", "piece",
-        F.size("messages").alias("n_messages"),
-        F.array_join(F.transform("rendered", lambda r: F.concat(r["head"], r["body"])), "").alias("dialogue"),
-        own.alias("mask"),
+    context = F.col("role").isin(*CONTEXT_ROLES)
+    said = turns.select("conv_id", F.col("turn").isNull().alias("late"), "turn", role.alias("role"), text.alias("text"))
+    # Lengths of a message when somebody else speaks, and what its own speaker's view adds to that.
+    head = F.when(context, _head("system")).otherwise(_head(F.concat(F.lit("user name="), F.col("role"))))
+    said = said.select("*", head.alias("head"), F.monotonically_increasing_id().alias("row")).withColumn(
+        "chars", F.char_length("head") + F.char_length("text") + len(CLOSE))
+    said = materialize(said.withColumn("own_adds", F.when(context, 0).otherwise(
+        F.char_length(_head("assistant")) - F.char_length("head"))), "messages")
+    placed = number_parts(said, part_chars)
+    start = _running("chars", "conv_id", "part") + _running("own_adds", "conv_id", "part", "role")
+    message = F.struct(*ORDER, "head", start.alias("start"), (start + F.col("chars") + F.col("own_adds")).alias("end"))
+    parts = placed.select("conv_id", "part", message.alias("message")).groupBy("conv_id", "part").agg(
+        F.array_sort(F.collect_list("message")).alias("messages"))
+    about = said.groupBy(F.col("conv_id").alias("c")).agg(
+        F.collect_set(F.when(~context, F.col("role"))).alias("speakers"),
+        F.min(F.when(context, F.struct(*ORDER))).alias("system"))
+    first = F.struct(*(F.col("messages")[0][name].alias(name) for name in ORDER))
+    lead = F.when(F.col("system") < first, F.concat(_head("system"), F.col("system.text"), F.lit(CLOSE)))
+    seen = parts.join(about, F.col("conv_id").eqNullSafe(F.col("c"))).select(
+        "conv_id", F.explode("speakers").alias("speaker"), "part", "messages", F.coalesce(lead, F.lit("")).alias("lead"))
+    line = lambda m: F.concat(F.when(m.role == F.col("speaker"), _head("assistant")).otherwise(m["head"]), m.text, F.lit(CLOSE))
+    own = F.filter("messages", lambda m: m.role == F.col("speaker"))
+    shift = F.char_length("lead")
+    return seen.select(
+        "conv_id", "speaker", "part", F.size("messages").alias("n_messages"),
+        F.concat("lead", F.array_join(F.transform("messages", line), "")).alias("dialogue"),
+        F.transform(own, lambda m: F.struct((m.start + shift).alias("start"), (m.end + shift).alias("end"))).alias("mask"),
     )
 
 
