@@ -23,11 +23,8 @@ return the same rows; they differ in what they replicate and shuffle:
     finish each tile with a local join on (tile, inner index).  A hot inner
     index is spread over all tiles of its grid.
 
-An inner index that holds a large share of an operand is left to adaptive
-execution: every join is followed by a shuffle on the output cell, so Spark may
-split a skewed partition into as many tasks as its size asks for
-(``spark.sql.adaptive.skewJoin.enabled``), copying only the matching part of the
-other side.  Operands are therefore read once, without a pass that counts them.
+Every join first counts the terms of each inner index and splits those with many of them over
+several tasks (see ``balance``), so a hot index costs copies of its few entries, not a slow task.
 """
 
 from __future__ import annotations
@@ -39,7 +36,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, exact_mul
 from tessera.operators._common import Param, group_keys, param, summed, ungroup, with_shape
-from tessera.session import materialize, scratch_dir
+from tessera.operators.balance import join_by_terms, spread_terms
+from tessera.session import BROADCAST_MAX_BYTES, is_small, scratch_dir
 
 STRATEGIES = ("tiled", "outer", "row_block", "row_block_pruned", "staged")
 
@@ -64,8 +62,8 @@ def _cells(terms: DataFrame, keys: list[str], layout: Sequence[str] = ()) -> Dat
 
 
 def join_on_inner(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Join rows keyed by the inner index ``_x`` within each group."""
-    return left.join(right, [*keys, "_x"])
+    """Join rows keyed by the inner index ``_x`` within each group, hot indices spread over many tasks."""
+    return join_by_terms(left, right, [*keys, "_x"])
 
 
 def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -86,16 +84,32 @@ def matmul_outer(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFr
     return _cells(join_on_inner(_left(a, keys), _right(b, keys), keys), keys)
 
 
-def matmul_row_block(a: DataFrame, b: DataFrame, blocks: Param = 16, keys: Sequence[str] = ()) -> DataFrame:
+def multiply_with_small(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Product with a B that every task holds whole, as row vectors; A stays where it is.
+
+    Each entry of A meets its row of B in a hash table, so only the cells of C are shuffled.
+    """
+    keys = list(keys)
+    rows = _right(b, keys).groupBy(*keys, "_x").agg(F.collect_list(F.struct("_k", "_bv")).alias("_row"))
+    terms = _left(a, keys).join(F.broadcast(rows), [*keys, "_x"])
+    return _cells(terms.select(*keys, "_i", "_av", F.inline("_row")), keys)
+
+
+def matmul_row_block(
+    a: DataFrame, b: DataFrame, blocks: Param = 16, keys: Sequence[str] = (), broadcast: bool = False
+) -> DataFrame:
     """Row blocks of A and C; every block sees all of B.
 
     Row ``i`` of A belongs to block ``i mod blocks``; each entry of B is copied
-    to every block, so B is shipped ``blocks`` times.
+    to every block, so B is shipped ``blocks`` times.  With ``broadcast``, a B of at most ``BROADCAST_MAX_BYTES`` is instead
+    sent whole to every task, and the blocks are the partitions that A already has.
     """
+    if broadcast and is_small(b.select(*keys, "i", "j", "v"), BROADCAST_MAX_BYTES // 24):
+        return multiply_with_small(a, b, keys)
     keys, nb = list(keys), F.greatest(param(blocks), F.lit(1))
     left = _left(a, keys, block_of(F.col("i"), nb).alias("_blk"))
     right = _right(b, keys, F.explode(F.sequence(F.lit(0), nb - 1)).alias("_blk"))
-    return _cells(left.join(right, [*keys, "_blk", "_x"]), keys, ["_blk"])
+    return _cells(join_on_inner(left, right, [*keys, "_blk"]), keys, ["_blk"])
 
 
 def matmul_row_block_pruned(a: DataFrame, b: DataFrame, blocks: Param = 16, keys: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +123,7 @@ def matmul_row_block_pruned(a: DataFrame, b: DataFrame, blocks: Param = 16, keys
     left = _left(a, keys, block_of(F.col("i"), nb).alias("_blk"))
     support = left.select(*keys, "_blk", "_x").distinct()
     right = _right(b, keys).join(support, [*keys, "_x"])
-    return _cells(left.join(right, [*keys, "_blk", "_x"]), keys, ["_blk"])
+    return _cells(join_on_inner(left, right, [*keys, "_blk"]), keys, ["_blk"])
 
 
 def matmul_tiled(
@@ -125,6 +139,9 @@ def matmul_tiled(
     ``(x, k)`` of B to every tile ``(r, band(k))``, so each term meets once, on
     the tile of its output cell.  The join key ``(tile, x)`` spreads a hot inner
     index over the whole grid.  Indices beyond ``shape`` land on edge tiles.
+
+    With ``spark.sql.requireAllClusterKeysForCoPartition`` set to false, both operands are shuffled by tile alone.  A tile
+    is then joined and summed in its task, without a third shuffle; the grid must be fine enough for that.
     """
     g, (a, b) = group_keys(keys, a, b)
     a, b = with_shape(a, b, shape, g)
@@ -133,7 +150,25 @@ def matmul_tiled(
                  F.explode(F.sequence(F.lit(0), qc - 1)).alias("_tc"))
     right = _right(b, g, F.explode(F.sequence(F.lit(0), qr - 1)).alias("_tr"),
                    band(F.col("j"), qc, F.col("_n")).alias("_tc"))
-    return ungroup(_cells(left.join(right, [*g, "_tr", "_tc", "_x"]), g, ["_tr", "_tc"]), g)
+    tile = [*g, "_tr", "_tc"]
+    if a.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "false":
+        terms = left.repartition(*tile).join(right.repartition(*tile), [*tile, "_x"])
+    else:
+        terms = join_on_inner(left, right, tile)
+    return ungroup(_cells(terms, g, ["_tr", "_tc"]), g)
+
+
+def band_terms(left: DataFrame, right: DataFrame, band: int, on: Sequence[str]) -> DataFrame:
+    """Joined entries of one band of two tables that are bucketed by ``on``, so neither is shuffled."""
+    return left.where(F.col("_band") == band).join(right.where(F.col("_band") == band).drop("_band"), list(on))
+
+
+def store_bands(side: DataFrame, on: Sequence[str], buckets: int) -> str:
+    """Write ``side`` with a folder per ``_band``, bucketed by ``on``; returns the name of its table."""
+    path = scratch_dir(side.sparkSession, "bands")
+    name = "bands_" + path[-12:]
+    side.repartition(buckets, *on).write.partitionBy("_band").bucketBy(buckets, *on).option("path", path).saveAsTable(name)
+    return name
 
 
 def matmul_staged(
@@ -145,8 +180,8 @@ def matmul_staged(
 ) -> DataFrame:
     """Accumulate C over bands of the inner index, one band per round.
 
-    Round ``t`` multiplies the entries of A and B whose inner index lies in
-    band ``t`` and writes that band's partial sums, per cell, as partition
+    Both operands are stored once, bucketed by the inner index within each band.  Round
+    ``t`` joins the buckets of band ``t`` without a shuffle and writes that band's partial sums, per cell, as partition
     ``band=t`` of a staging table under the checkpoint folder.  The running
     sum is that table: a round's working set is one band, nothing written
     earlier is rewritten, and a lost executor only repeats the current round.
@@ -154,19 +189,19 @@ def matmul_staged(
     """
     g, (a, b) = group_keys(keys, a, b)
     a, b = with_shape(a, b, shape, g)
-    ns = F.greatest(param(stages), F.lit(1))
-    left = a.select(*g, band(F.col("j"), ns, F.col("_n")).alias("_band"), ns.alias("_ns"), "i", "j", "v")
-    right = b.select(*g, band(F.col("i"), ns, F.col("_n")).alias("_band"), "i", "j", "v")
-    left, right = materialize(left, "staged-left"), materialize(right, "staged-right")
-    rounds = left.agg(F.max("_ns")).first()[0] or 0
-    if not rounds:
-        return ungroup(matmul_outer(left, right, g), g)
-    staging = scratch_dir(a.sparkSession, "staged-bands")
-    for t in range(int(rounds)):
-        part = _cells(join_on_inner(_left(left.where(F.col("_band") == t), g), _right(right.where(F.col("_band") == t), g), g), g)
-        part.write.parquet(f"{staging}/band={t}")
-    partials = a.sparkSession.read.parquet(staging).drop("band")
-    return ungroup(summed(partials, g), g)
+    spark, ns = a.sparkSession, F.greatest(param(stages), F.lit(1))
+    left = _left(a, g, band(F.col("j"), ns, F.col("_n")).alias("_band"))
+    right = _right(b, g, band(F.col("i"), ns, F.col("_n")).alias("_band"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left, right, on, _ = spread_terms(left, right, [*g, "_x"], buckets)
+    names = [store_bands(side, on, buckets) for side in (left, right)]
+    left, right = map(spark.table, names)
+    staging = scratch_dir(spark, "staged-bands")
+    for (t,) in sorted(left.select("_band").distinct().collect()) or [(0,)]:
+        _cells(band_terms(left, right, t, on), g).write.parquet(f"{staging}/band={t}")
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")  # its files stay under the checkpoint folder
+    return ungroup(summed(spark.read.parquet(staging).drop("band"), g), g)
 
 
 def matmul(
@@ -179,7 +214,7 @@ def matmul(
     """Multiply with a named plan (see the module docstring) or any callable ``(a, b, keys=..., **options)``.
 
     Options not used by the chosen plan are ignored: ``blocks`` for the row-block
-    plans, ``stages`` and ``shape`` for ``staged``, ``grid`` and ``shape`` for ``tiled``.
+    plans, ``broadcast`` for ``row_block``, ``stages`` and ``shape`` for ``staged``, ``grid`` and ``shape`` for ``tiled``.
     """
     if callable(strategy):
         return strategy(a, b, keys=keys, **options)
@@ -187,7 +222,7 @@ def matmul(
     if name == "outer":
         return matmul_outer(a, b, keys)
     if name == "row_block":
-        return matmul_row_block(a, b, options.get("blocks", 16), keys)
+        return matmul_row_block(a, b, options.get("blocks", 16), keys, options.get("broadcast", False))
     if name == "row_block_pruned":
         return matmul_row_block_pruned(a, b, options.get("blocks", 16), keys)
     if name == "staged":

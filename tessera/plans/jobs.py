@@ -88,19 +88,6 @@ class JobSides:
         ids = jobs.select(_operand_ids(jobs).alias("m")).distinct().limit(MAX_PUSHED_IDS + 1).collect()
         return cls(is_small(jobs), [r[0] for r in ids] if len(ids) <= MAX_PUSHED_IDS else None)
 
-    @classmethod
-    def per_strategy(cls, jobs: DataFrame) -> dict[str, JobSides]:
-        """One check per strategy subset, from two actions in all."""
-        small = is_small(jobs)
-        bound = MAX_PUSHED_IDS * len(STRATEGIES)
-        rows = jobs.select("strategy_name", _operand_ids(jobs).alias("m")).distinct().limit(bound + 1).collect()
-        out = {name: cls(small, [] if len(rows) <= bound else None) for name in STRATEGIES}
-        if len(rows) <= bound:
-            for r in rows:
-                if r["strategy_name"] in out:
-                    out[r["strategy_name"]].ids.append(r["m"])
-        return out
-
 
 def operand(jobs: DataFrame, entries: DataFrame, side: str, params=JOB_PARAMS,
             sides: JobSides | None = None) -> DataFrame:

@@ -7,22 +7,21 @@ column that holds a large share of all entries never sends raw rows to one task.
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_sum
-from tessera.operators.multiply import join_on_inner, matmul_outer
+from tessera.operators.graph import strong_parts
+from tessera.operators.multiply import matmul_outer
 from tessera.operators.reshape import from_rows, sum_duplicates, to_rows, transpose
-from tessera.session import broadcast_if_small, is_small, materialize
+from tessera.session import broadcast_if_small, materialize
 from tessera.sources.tables import entry_rows, read_table
 
 KEY = ["matrix_id"]
 POWER = 3
-RADIUS_STEPS_PER_ROUND = 16
-RADIUS_MAX_ROUNDS = 100
-RADIUS_TOLERANCE = 3e-5
+RADIUS_STEPS_PER_ROUND = 8
+# Largest distance of the bounds of a radius, relative to it.
+RADIUS_TOLERANCE = 1e-3
 
 
 def entry_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +77,7 @@ def matrix_powers(spark: SparkSession, root: str, k: int = POWER) -> DataFrame:
     a = _square_entries(spark, root)
     p = sum_duplicates(a, KEY)
     for _ in range(k - 1):
-        p = matmul_outer(p, a, KEY)
+        p = matmul_outer(materialize(p, "power"), a, KEY)
     return p
 
 
@@ -206,82 +205,45 @@ def quarantine_entries(spark: SparkSession, root: str, out_dir: str | None = Non
     return q.select("matrix_id", "i", "j", "v", "reason")
 
 
-def _vector_side(vec: DataFrame) -> DataFrame:
-    return vec.select("matrix_id", F.col("i").alias("_x"), "x", "z")
-
-
-def _multiply_vectors(m: DataFrame, vec: DataFrame) -> DataFrame:
-    """One step of both iterations: ``x <- (A + I) x`` and ``z <- A z``.
-
-    ``m`` holds ``A + I`` in ``vx`` and ``A`` in ``vz`` (keyed by ``_x = j``),
-    so the vector is referenced once per step and chained steps keep a
-    linear plan.
-    """
-    joined = join_on_inner(m, _vector_side(vec), KEY)
-    return joined.groupBy("matrix_id", F.col("_i").alias("i")).agg(
-        F.sum(F.col("vx") * F.col("x")).alias("x"), F.sum(F.col("vz") * F.col("z")).alias("z"))
-
-
 def spectral_radius(spark: SparkSession, root: str) -> DataFrame:
     """Largest eigenvalue magnitude of every generated square matrix, by power iteration.
 
-    Entries are nonnegative, so the radius is an eigenvalue (Perron-Frobenius).
-    The iteration runs on ``A + I``, whose dominant eigenvalue ``radius + 1`` is
-    strictly dominant even for periodic matrices.  After ``k`` steps the sum has grown
-    like ``k^p (radius + 1)^k``, with ``p > 0`` where parts of equal radius feed each other; two
-    rounds of steps give two equations, from which ``p`` drops out.  A second,
-    unshifted vector ``A^k 1`` reaching zero proves the matrix nilpotent,
-    radius 0.  The vectors are materialized once per round; the driver reads
-    only the largest relative change of the estimates to decide when to stop.
-    Estimates that do not settle fail the job.
+    Values are positive, so each strongly connected part has a radius of its own, and that of the matrix is the largest of them.
+    Entries between parts don't matter and are dropped.  Within a part, for any positive vector ``x``, the radius
+    lies between the smallest and the largest ratio ``(A x)[i] / x[i]``.  Steps ``x <- (A + I) x`` bring
+    these bounds together, periodic parts included, and go on until they are close for every matrix.  The driver reads one number a round.
     """
     catalog = read_table(spark, root, "matrices").where(
         (F.col("kind") == "square") & F.col("n_rows").isNotNull()).select("matrix_id", F.col("n_rows").alias("n"))
-    # One row per square matrix: broadcast when the catalog is within the bound.
-    small = is_small(catalog)
-    catalog = F.broadcast(catalog) if small else catalog
-    a = entry_rows(spark, root).join(catalog, "matrix_id").where(
+    inside = entry_rows(spark, root).join(broadcast_if_small(catalog), "matrix_id").where(
         (F.col("i") >= 0) & (F.col("j") >= 0) & (F.col("i") < F.col("n")) & (F.col("j") < F.col("n")))
-    cells = sum_duplicates(a.drop("n"), KEY).select("matrix_id", "i", "j", F.col("v").cast("double").alias("vz"))
-    diagonal = catalog.where(F.col("n") > 0).select(
-        "matrix_id", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
-    ones = diagonal.select("matrix_id", "i", F.col("i").alias("j"), F.lit(0.0).alias("vz"), F.lit(1.0).alias("d"))
-    m = cells.withColumn("d", F.lit(0.0)).unionByName(ones).groupBy("matrix_id", "i", "j").agg(
-        F.sum(F.col("vz") + F.col("d")).alias("vx"), F.sum("vz").alias("vz"))
-    m = materialize(m, "radius-matrix").select(
-        "matrix_id", F.col("i").alias("_i"), F.col("j").alias("_x"), "vx", "vz")
-    start = diagonal.join(catalog, "matrix_id").select(
-        "matrix_id", "i", (F.lit(1.0) / F.col("n")).alias("x"), (F.lit(1.0) / F.col("n")).alias("z"))
-    vec = materialize(start, "radius-vector")
-    estimates, steps = None, RADIUS_STEPS_PER_ROUND
-    for nth in range(RADIUS_MAX_ROUNDS):
-        for _ in range(steps):
-            vec = _multiply_vectors(m, vec)
-        vec = materialize(vec, "radius-vector")
-        sums = vec.groupBy("matrix_id").agg(F.sum("x").alias("sx"), F.sum("z").alias("sz"))
-        sums = sums.withColumn("growth", F.log("sx") / steps)
-        if nth < 2:
-            current = sums.withColumn("radius", F.when(F.col("sz") > 0, F.exp("growth") - 1).otherwise(0.0))
-            converged = False
-        else:
-            # Growth of a round is log(radius + 1) + p * weight.
-            earlier, now = log(nth / (nth - 1)) / steps, log((nth + 1) / nth) / steps
-            before = estimates.select("matrix_id", F.col("growth").alias("last"), F.col("radius").alias("before"))
-            limit = (F.col("growth") * earlier - F.col("last") * now) / (earlier - now)
-            current = sums.join(before, "matrix_id").withColumn("radius", F.when(F.col("sz") > 0, F.exp(limit) - 1).otherwise(0.0))
-            change = F.max(F.abs(F.col("radius") - F.col("before")) / F.greatest(F.abs("radius"), F.lit(1e-300)))
-            converged = (current.agg(change).first()[0] or 0.0) <= RADIUS_TOLERANCE
-        estimates = materialize(current.select("matrix_id", "sx", "sz", "growth", "radius"), "radius-estimates")
-        if converged:
+    cells = materialize(sum_duplicates(inside.drop("n"), KEY).where("v <> 0"), "radius-cells")
+    nodes = materialize(cells.select("matrix_id", F.explode(F.array("i", "j")).alias("node")).distinct(), "radius-nodes")
+    parts = materialize(strong_parts(nodes, cells, KEY), "radius-parts")
+    sides = [parts.select("matrix_id", F.col("node").alias(end), F.col("part").alias(f"_{end}")) for end in ("i", "j")]
+    links = cells.join(sides[0], ["matrix_id", "i"]).join(sides[1], ["matrix_id", "j"]).where("_i = _j")
+    links = materialize(links.select("matrix_id", "i", "j", F.col("v").cast("double").alias("v")), "radius-links")
+    vector = parts.select("matrix_id", F.col("node").alias("j"), "part", F.lit(1.0).alias("x"))
+    while True:
+        for left in reversed(range(RADIUS_STEPS_PER_ROUND)):
+            passed = links.join(vector.select("matrix_id", "j", "x"), ["matrix_id", "j"]).select(
+                "matrix_id", F.col("i").alias("j"), (F.col("v") * F.col("x")).alias("y"))
+            both = vector.select("matrix_id", "j", "part", "x").unionByName(passed, allowMissingColumns=True)
+            vector = both.groupBy("matrix_id", "j").agg(
+                F.min("part").alias("part"), F.sum("x").alias("x"), F.coalesce(F.sum("y"), F.lit(0.0)).alias("y"))
+            if left:
+                vector = vector.withColumn("x", F.col("x") + F.col("y"))
+        vector = materialize(vector, "radius-vector")
+        bounds = vector.groupBy("matrix_id", "part").agg(
+            F.min(F.col("y") / F.col("x")).alias("low"), F.max(F.col("y") / F.col("x")).alias("high"), F.max("x").alias("scale"))
+        bounds = materialize(bounds, "radius-bounds")
+        radius = bounds.groupBy("matrix_id").agg(F.max("low").alias("low"), F.max("high").alias("high"))
+        if radius.where(F.col("high") - F.col("low") > RADIUS_TOLERANCE * F.col("high")).isEmpty():
             break
-        sums = estimates.select("matrix_id", "sx", "sz")
-        vec = vec.join(F.broadcast(sums) if small else sums, "matrix_id").select(
-            "matrix_id", "i", (F.col("x") / F.col("sx")).alias("x"),
-            F.when(F.col("sz") > 0, F.col("z") / F.col("sz")).otherwise(F.lit(0.0)).alias("z"))
-    else:
-        raise ArithmeticError(f"no stable spectral radius after {RADIUS_MAX_ROUNDS * steps} steps")
-    return catalog.select("matrix_id").join(estimates, "matrix_id", "left").select(
-        "matrix_id", F.coalesce("radius", F.lit(0.0)).alias("radius"))
+        vector = vector.join(bounds.select("matrix_id", "part", "scale"), ["matrix_id", "part"]).select(
+            "matrix_id", "j", "part", ((F.col("x") + F.col("y")) / F.col("scale")).alias("x"))
+    return catalog.select("matrix_id").join(radius, "matrix_id", "left").select(
+        "matrix_id", F.coalesce((F.col("low") + F.col("high")) / 2, F.lit(0.0)).alias("radius"))
 
 
 # DuckDB statements of the queries above, over the tables registered as views.

@@ -6,8 +6,9 @@ counts, so repeated entries add.  The job id is the group key of every plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, checked, exact_mul
@@ -48,19 +49,15 @@ def plan_for(name: str):
 def products_by_job_strategy(jobs: DataFrame, entries: DataFrame) -> DataFrame:
     """Each job's product with the plan its strategy names; the job subsets are unioned.
 
-    Operands are built per subset, so each scan of the entries is filtered to
-    the matrices of that subset's jobs.
+    The operands of all jobs are found once and stored; each plan reads those of its jobs.
     """
+    sides = JobSides.check(jobs)
+    a, b = (materialize(operand(jobs, entries, side, sides=sides), "operands") for side in ("left_id", "right_id"))
     parts = []
-    checks = JobSides.per_strategy(jobs)
     for name in STRATEGIES:
-        subset, sides = jobs.where(F.col("strategy_name") == name), checks[name]
-        a, b = operand(subset, entries, "left_id", sides=sides), operand(subset, entries, "right_id", sides=sides)
-        parts.append(plan_for(name)(a, b))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        mine = F.col("strategy_name") == name
+        parts.append(plan_for(name)(a.where(mine), b.where(mine)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _products(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -115,6 +112,7 @@ def strategy_cross_check(spark: SparkSession, root: str) -> DataFrame:
     full outer join; jobs and plans without differences report 0.
     """
     jobs, a, b = job_operands(spark, root, check_strategy=True)
+    a, b = materialize(a, "operands"), materialize(b, "operands")
     outer_result = materialize(plan_for("outer")(a, b))
     counts = None
     for name in STRATEGIES:

@@ -50,7 +50,8 @@ def ingest_text_matrices(spark: SparkSession, root: str, out_dir: str | None = N
     bad_lines(lines).write.parquet(f"{out_dir}/quarantine")
     # Directory names stay strings, whatever they look like, and no entries at all are an empty table.
     schema = text_entries(lines).schema
-    return spark.read.schema(schema).parquet(f"{out_dir}/entries").select(*LOCATION, "tag", "i", "j", "v")
+    entries = spark.read.schema(schema).parquet(f"{out_dir}/entries")
+    return entries.fillna("", ["path"]).select(*LOCATION, "tag", "i", "j", "v")
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +99,16 @@ def run_operands(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
+# What the writer calls the partition folder of an empty value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _folder_value(name: Column) -> Column:
     """The value that a partition folder's name stands for: escaped once by the writer, once in the file's address."""
     unescaped = name
     for _ in range(2):
         unescaped = F.url_decode(F.replace(unescaped, F.lit("+"), F.lit("%2B")))
-    return unescaped
+    return F.when(unescaped == NO_VALUE, "").otherwise(unescaped)
 
 
 def multiply_text_runs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

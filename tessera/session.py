@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every task.
+# Largest number of rows, and of bytes, a side may have to be shipped to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,13 +50,18 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts no further than the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes; reads no further than the row bound."""
+    fixed = 8 * len(df.columns)
+    varying = [F.octet_length(F.col(f"`{name}`").cast("string")) for name, kind in df.dtypes
+               if kind in ("string", "binary") or "<" in kind]
+    size = sum((F.coalesce(length, F.lit(0)) for length in varying), F.lit(fixed))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.sum(size)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows and ``BROADCAST_MAX_BYTES`` bytes.
 
     Beyond the bound the frame is returned unchanged, so the join shuffles
     both sides and adaptive execution splits skewed partitions.

@@ -55,7 +55,8 @@ def stream_delta_windows(spark: SparkSession, root: str, out_dir: str | None = N
     after its window closed; late deltas are appended to the ``late`` side
     log.  The ``windows`` table sums each window's figures from the signed change that every
     batch brings.  A window is appended once to the ``final`` log when the latest arrival
-    passes its close plus the allowed lateness, so it can no longer change.
+    passes its close plus the allowed lateness, so it can no longer change; this includes windows whose first
+    delta only lands after that.
     """
     out_dir = out_dir or scratch_dir(spark, "stream-windows")
     kept = arrival_log(spark, f"{out_dir}/kept")
@@ -71,12 +72,11 @@ def stream_delta_windows(spark: SparkSession, root: str, out_dir: str | None = N
         windows.append(framed.where(_on_time()).groupBy(*WINDOW_KEY, "window_end").agg(
             F.sum("s").cast("long").alias("deltas"), F.sum(F.col("dv") * F.col("s")).alias("dv_sum")), nth)
         horizon.append(batch.agg(F.max("arrived_at").alias("h")), nth)
-        before = horizon.read(before=nth)
-        earlier, now = before.first()["h"] if before is not None else None, horizon.read(before=nth + 1).first()["h"]
+        now, emitted = horizon.read(before=nth + 1).first()["h"], final.read(before=nth)
         if now is not None:
             close = F.col("window_end") + F.expr("INTERVAL 2 HOURS")
             done = windows.read(before=nth + 1).where(close < ntz_literal(now))
-            final.append(done if earlier is None else done.where(close >= ntz_literal(earlier)), nth)
+            final.append(done if emitted is None else done.join(emitted, WINDOW_KEY, "left_anti"), nth)
         kept.append(batch.select(*KEPT), nth)
 
     deltas = stream_table(spark, root, "entry_deltas", max_files)

@@ -64,6 +64,14 @@ def test_spectral_radius_of_parts_that_feed_each_other(spark, tmp_path):
     assert radius == {1: pytest.approx(10, rel=1e-3), 2: pytest.approx(2, rel=1e-3), 3: 0.0}
 
 
+def test_spectral_radius_of_one_larger_part_among_many(spark, tmp_path):
+    spark.createDataFrame([(1, "square", 3001), (2, "square", 5)], "matrix_id bigint, kind string, n_rows bigint").write.parquet(f"{tmp_path}/matrices.parquet")
+    diagonal = spark.range(3001).selectExpr("1L AS matrix_id", "id AS i", "id AS j", "if(id = 1500, 101L, 100L) AS v")
+    diagonal.write.parquet(f"{tmp_path}/entries.parquet")
+    radius = {row.matrix_id: row.radius for row in matrices.spectral_radius(spark, str(tmp_path)).collect()}
+    assert radius == {1: pytest.approx(101, rel=1e-3), 2: 0.0}
+
+
 def test_page_rank_solves_its_equation(spark, root):
     cells = matrices.entry_cells(spark, root).toPandas()
     ranks = graphs.page_rank(spark, root).toPandas()

@@ -65,32 +65,71 @@ def test_shuffle_counts_without_broadcast(spark, root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("strategy", ["outer", "row_block", "row_block_pruned", "tiled"])
-def test_hot_inner_index_is_split_over_tasks(spark, strategy):
+@pytest.fixture(scope="module")
+def hot(spark):
+    """Operands of a few kilobytes with 36 million terms, nearly all of them through one inner index."""
+    rest = spark.range(870).selectExpr("id AS i", "id AS j", "1L AS v")
+    a = spark.range(6000).selectExpr("id AS i", "7L AS j", "1L AS v").union(rest)
+    b = spark.range(6000).selectExpr("7L AS i", "id AS j", "1L AS v").union(rest)
+    return a, b
+
+
+def test_terms_of_a_hot_index_are_spread_evenly(spark, hot):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.multiply import partial_products
+
+    loads = [row["count"] for row in partial_products(*hot).groupBy(F.spark_partition_id()).count().collect()]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(loads) == 6001 * 6001 + 869
+    assert len(loads) == tasks and max(loads) < 2 * sum(loads) / tasks
+
+
+@pytest.mark.parametrize("strategy", ["row_block", "row_block_pruned", "tiled", "staged"])
+def test_every_plan_counts_all_terms_of_a_hot_index(hot, strategy):
     from pyspark.sql import functions as F
 
     from tessera.operators.multiply import matmul
 
-    hot = F.when(F.col("id") % 3 == 0, 4242)
-    a = spark.range(0, 60_000, numPartitions=8).select((F.col("id") % 400).alias("i"), hot.otherwise(F.col("id") % 4000).alias("j"), F.lit(1).alias("v"))
-    b = spark.range(0, 3000, numPartitions=8).select(hot.otherwise(F.col("id")).alias("i"), (F.col("id") % 60).alias("j"), F.lit(2).alias("v"))
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    before = {name: spark.conf.get(name, None) for name in settings}
+    a, b = (side.where(F.greatest("i", "j") < 1100) for side in hot)
+    total = matmul(a, b, strategy, blocks=2, grid=(2, 2), stages=2).agg(F.sum("v"), F.count("*")).first()
+    assert tuple(total) == (1101 * 1101 + 869, 1100 * 1100)
+
+
+def test_tiles_take_two_shuffles_when_a_tile_may_stay_whole(spark, hot):
+    from tessera.operators.multiply import matmul
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert _exchanges(matmul(*hot, "tiled", grid=(4, 4), shape=6000)) == 2
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_small_right_operand_leaves_the_left_one_in_place(spark):
+    from tessera.operators.multiply import matmul
+
+    a = spark.range(3000).selectExpr("id % 90 AS i", "id % 70 AS j", "id AS v")
+    b = spark.range(500).selectExpr("id % 70 AS i", "id % 11 AS j", "id - 99 AS v")
+    product = matmul(a, b, "row_block", broadcast=True)
+    assert "SortMergeJoin" not in plan_text(product) and _exchanges(product) == 2  # rows of B, cells of C
+    assert sorted(product.collect()) == sorted(matmul(a, b, "outer").collect())
+
+
+def test_bands_are_joined_without_a_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.multiply import band_terms, store_bands
+
+    side = spark.range(1000).select((F.col("id") % 50).alias("_x"), F.col("id").alias("v"), (F.col("id") % 50 / 25).cast("int").alias("_band"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        product = matmul(a, b, strategy, blocks=2, grid=(2, 2), shape=5000)
-        total = sum(row.v for row in product.collect())
-        assert "skew=true" in plan_text(product)
+        left, right = (spark.table(store_bands(side.withColumnRenamed("v", name), ["_x"], 4)) for name in ("a", "b"))
+        terms = band_terms(left, right, 1, ["_x"])
+        assert "Exchange" not in plan_text(terms) and "SortMergeJoin" in plan_text(terms)
+        assert terms.count() == 25 * 20 * 20
     finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-    terms = a.groupBy("j").count().join(b.groupBy(F.col("i").alias("j")).agg(F.count("*").alias("n")), "j")
-    assert total == 2 * terms.agg(F.sum(F.col("count") * F.col("n"))).first()[0]
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

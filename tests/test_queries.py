@@ -125,3 +125,16 @@ def test_chain_takes_the_cheaper_order(spark, tmp_path):
     found = chains.chained_products(spark, str(tmp_path)).collect()
     assert {(row.chain_id, row.first_pair) for row in found} == {(1, "BC"), (2, "AB")}
     assert {(row.i, row.j, row.v) for row in found if row.chain_id == 1} == {(i, 0, 300) for i in range(50)}
+
+
+def test_only_the_values_of_a_whole_chain_must_fit(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 1, 2), (2, 1, 3, 3)], "chain_id bigint, a_id bigint, b_id bigint, c_id bigint").write.parquet(
+        f"{tmp_path}/product_chains.parquet")
+    entries = spark.createDataFrame([(1, 0, 0, 1 << 40), (2, 0, 0, 0), (3, 0, 0, 3)], "matrix_id bigint, i bigint, j bigint, v bigint")
+    entries.write.parquet(f"{tmp_path}/entries.parquet")
+    entries.limit(0).write.parquet(f"{tmp_path}/large_entries.parquet")
+    assert {tuple(row[:4]) for row in chains.chained_products(spark, str(tmp_path)).collect()} == {(1, 0, 0, 0), (2, 0, 0, 9 << 40)}
+    spark.createDataFrame([(1, 1, 1, 3)], "chain_id bigint, a_id bigint, b_id bigint, c_id bigint").write.mode("overwrite").parquet(
+        f"{tmp_path}/product_chains.parquet")
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        chains.chained_products(spark, str(tmp_path)).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tessera.plans.products import product_summary
 from tessera.plans.runs import run_product_jobs
 from tessera.plans.text import ingest_text_matrices, multiply_text_runs
 from tessera.sources.state import ChangeLog
+from tessera.streaming.status import stream_delta_windows
 
 MOMENT = dt.datetime(2026, 6, 1)
 ENTRY = "matrix_id bigint, i bigint, j bigint, v bigint"
@@ -62,12 +64,14 @@ def test_changes_are_merged_replayed_and_compacted(spark, tmp_path, monkeypatch)
 
 def test_run_names_come_back_as_written(spark, tmp_path):
     root = str(tmp_path)
-    lines = [(f"{run}/{side}", "part-00000", 1, f"(x,0,0,{v})") for run in ("007", "a b/c+d%2=é") for side, v in (("left", 2), ("right", 3))]
+    lines = [(f"{run}/{side}", "part-00000", 1, f"(x,0,0,{v})") for run in ("007", "a b/c+d%2=é", "") for side, v in (("left", 2), ("right", 3))]
     store(spark, root, "text_lines", lines, LINE)
-    assert {tuple(row) for row in multiply_text_runs(spark, root).collect()} == {("007", 0, 0, 6), ("a b/c+d%2=é", 0, 0, 6)}
+    assert {tuple(row) for row in multiply_text_runs(spark, root).collect()} == {("007", 0, 0, 6), ("a b/c+d%2=é", 0, 0, 6), ("", 0, 0, 6)}
     store(spark, root, "text_lines", [("007", "part-00000", 1, "(1,2,3)")], LINE)
     assert [row.path for row in ingest_text_matrices(spark, root).collect()] == ["007"]
     assert multiply_text_runs(spark, root).count() == 0
+    store(spark, root, "text_lines", [("", "part-00000", 1, "(1,2,3)")], LINE)
+    assert [row.path for row in ingest_text_matrices(spark, root).collect()] == [""]
     store(spark, root, "text_lines", [("007", "part-00000", 1, "broken")], LINE)
     assert ingest_text_matrices(spark, root).count() == 0
 
@@ -85,6 +89,29 @@ def test_generated_files_can_be_replaced_and_refused(spark, tmp_path):
         generate_request_files(spark, root, out)
 
 
+def test_generated_requests_may_share_a_path(spark, tmp_path):
+    root = str(tmp_path)
+    schema = ("request_id bigint, kind string, n bigint, n_rows bigint, n_inner bigint, n_cols bigint, density double, "
+              "seed bigint, out_path string, mode string")
+    store(spark, root, "gen_requests", [(n, "square", 2, None, None, None, 1.0, n, "same", "overwrite") for n in (1, 2)], schema)
+    rows = generate_request_files(spark, root).collect()
+    assert len(rows) == len({row[:4] for row in rows}) == 16
+
+
+def test_windows_that_open_after_newer_arrivals_are_emitted(spark, tmp_path):
+    hours = lambda n: dt.timedelta(hours=n)
+    new = (1, 1, 0, 0, 5, MOMENT + hours(50), MOMENT + hours(50))
+    old = (2, 1, 0, 0, 7, MOMENT, MOMENT + hours(1))
+    folder = tmp_path / "entry_deltas.parquet"
+    for row in (new, old):
+        spark.createDataFrame([row], DELTA).coalesce(1).write.mode("append").parquet(str(folder))
+        time.sleep(1.1)  # the stream takes files by their age
+    out = str(tmp_path / "out")
+    stream_delta_windows(spark, str(tmp_path), out, max_files=1)
+    final = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/final")
+    assert [(row.window_start, row.dv_sum) for row in final.collect()] == [(MOMENT, 7)]
+
+
 JOB = ("job_id bigint, left_id bigint, right_id bigint, base_id bigint, strategy string, grid_rows int, grid_cols int, "
        "blocks int, stages int, shape bigint, out_path string, mode string")
 
