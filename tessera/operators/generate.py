@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from tessera.functions import cell_draw
 from tessera.functions.random import TWO_POW_32
 from tessera.functions.tiles import floor_div
 
+# Cells drawn from one random stream of a very sparse matrix.
+STRETCH_CELLS = 1 << 16
 # Rows handled together before the per-cell expansion; keeps exploded arrays small.
 ROWS_PER_CHUNK = 64
 
@@ -77,6 +82,42 @@ def rect_cells(specs: DataFrame, keys: Sequence[str], n_rows: Column, n_cols: Co
     return draw_cells(specs, keys, n_rows, n_cols, density, seed, tag, modulus=100, offset=0, drop_zeros=True)
 
 
+def scattered_cells(specs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., i, j, v``: cells of random matrices so sparse that only drawn cells may cost anything.
+
+    ``specs``: ``keys, rows, cols, chance, seed, side, low, high``.  All cells of a matrix are numbered row by row, and each is
+    drawn with ``chance``.  The number of empty cells before the next drawn one then follows the geometric distribution, so
+    the generator jumps from one drawn cell to the next.  The numbers are cut into stretches with about ``STRETCH_CELLS`` drawn cells, each
+    with a random stream of its own that depends on nothing but ``seed``, ``side`` and its place: any task may draw it.
+    """
+    keys = list(keys)
+    cells = F.col("rows").cast("double") * F.col("cols")
+    if not specs.where(cells >= 2.0**62).isEmpty():
+        raise ValueError("a matrix has too many cells to number them in 64 bits")
+    last = F.floor((cells * F.col("chance")) / STRETCH_CELLS)
+    stretches = specs.where("rows > 0 AND cols > 0 AND chance > 0").withColumn("stretch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    stretches = stretches.repartition(specs.sparkSession.sparkContext.defaultParallelism * 4, *keys, "stretch")
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for spec in batch.itertuples(index=False):
+                length = math.ceil(STRETCH_CELLS / spec.chance)
+                start, end = spec.stretch * length, min((spec.stretch + 1) * length, spec.rows * spec.cols)
+                random = np.random.default_rng([spec.seed % (1 << 64), ord(spec.side), spec.stretch])
+                found, at = [], start - 1
+                while at < end:
+                    found.append(at + random.geometric(spec.chance, STRETCH_CELLS // 4).cumsum())
+                    at = int(found[-1][-1])
+                number = np.concatenate(found)
+                value = random.integers(spec.low, spec.high + 1, len(number))
+                kept = (number < end) & (value != 0)
+                out = pd.DataFrame({"i": number[kept] // spec.cols, "j": number[kept] % spec.cols, "v": value[kept]})
+                yield out.assign(**{key: getattr(spec, key) for key in keys})[[*keys, "i", "j", "v"]]
+
+    kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in specs.select(*keys).schema)
+    return stretches.mapInPandas(draw, f"{kinds}, i bigint, j bigint, v bigint")
+
+
 def _spec(spark: SparkSession, **values) -> DataFrame:
     return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
 

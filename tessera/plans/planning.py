@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import block_of
+from tessera.functions.tiles import floor_div
+from tessera.operators.running import running_total
 from tessera.plans.jobs import job_operands
 from tessera.plans.products import JOB_OPERANDS_SQL, inner_terms
+from tessera.session import broadcast_if_small, materialize
 
 # Tasks that a plan is chosen for, and the grids that have as many tiles.
 TASKS = 16
@@ -33,6 +36,32 @@ def row_block_skew(spark: SparkSession, root: str) -> DataFrame:
         "job_id", "block", "top.i", row_terms.alias("row_terms"), (row_terms / F.col("total")).alias("share"))
 
 
+def balanced_bands(spark: SparkSession, root: str) -> DataFrame:
+    """``job_id, axis, band, first_index, last_index, terms``: output rows and columns cut into bands of nearly equal work.
+
+    An index goes to the band in which the terms before it end, out of as many equal shares of all terms as the job's grid
+    has rows or columns.  A band thus exceeds its share by less than the terms of its last index.
+    """
+    _, a, b = job_operands(spark, root)
+    a = a.select("job_id", F.col("grid_rows").alias("bands"), F.col("i").alias("index"), F.col("j").alias("x"))
+    b = b.select("job_id", F.col("grid_cols").alias("bands"), F.col("j").alias("index"), F.col("i").alias("x"))
+    work = []
+    for axis, own, other in (("row", a, b), ("column", b, a)):
+        through = other.groupBy("job_id", "x").agg(F.count("*").alias("n"))
+        entries = own.groupBy("job_id", "bands", "index", "x").agg(F.count("*").alias("m"))
+        work.append(entries.join(through, ["job_id", "x"]).groupBy("job_id", "bands", "index").agg(
+            F.sum(F.col("m") * F.col("n")).alias("terms")).withColumn("axis", F.lit(axis)))
+    work = materialize(work[0].unionByName(work[1]), "index-terms")
+    key = ["job_id", "axis"]
+    totals = broadcast_if_small(work.groupBy(*key).agg(F.sum("terms").alias("total")))
+    placed = running_total(work, key, ["index"], "terms", "before").join(totals, key)
+    share = floor_div(F.col("before").cast("decimal(20,0)") * F.greatest("bands", F.lit(1)), F.col("total").cast("decimal(20,0)"))
+    bands = placed.groupBy(*key, share.alias("share")).agg(
+        F.min("index").alias("first_index"), F.max("index").alias("last_index"), F.sum("terms").alias("terms"))
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy("share")) - 1
+    return bands.select(*key, nth.alias("band"), "first_index", "last_index", "terms")
+
+
 def product_plan_choice(spark: SparkSession, root: str) -> DataFrame:
     """``job_id, plan, grid_rows, grid_cols, moved_rows, top_share, reason``: the plan that moves the fewest rows.
 

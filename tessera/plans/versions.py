@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.compare import matrix_diff
+from tessera.operators.compare import differing_parts, matrix_diff
 from tessera.session import broadcast_if_small
 from tessera.sources.tables import entry_rows, read_table
 
@@ -44,16 +44,17 @@ def version_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def version_equality(spark: SparkSession, root: str) -> DataFrame:
-    """Per version pair: differing cells, differing cells ignoring zero sums, and equality."""
+    """Per version pair: differing cells, differing cells ignoring zero sums, and equality.
+
+    Versions share most of their entries, so only row ranges with different fingerprints are compared cell by cell.
+    """
     pairs, older, newer = paired_versions(spark, root)
-    strict = matrix_diff(older, newer, PAIR).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("mismatches"))
-    loose = matrix_diff(older, newer, PAIR, zeros_equal=True).groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("zeros_equal_mismatches"))
-    out = pairs.select(*PAIR).join(strict, PAIR, "left").join(loose, PAIR, "left")
-    mism = F.coalesce("mismatches", F.lit(0)).cast("long")
-    return out.select(*PAIR, mism.alias("mismatches"),
-                      F.coalesce("zeros_equal_mismatches", F.lit(0)).cast("long").alias("zeros_equal_mismatches"),
-                      (mism == 0).alias("equal"))
+    found = matrix_diff(*differing_parts(older, newer, PAIR), PAIR)
+    value = lambda side: F.coalesce(side, F.lit(0))
+    counts = found.groupBy(*PAIR).agg(
+        F.count("*").alias("mismatches"), F.count_if(value("left_v") != value("right_v")).alias("zeros_equal_mismatches"))
+    out = pairs.select(*PAIR).join(counts, PAIR, "left").fillna(0, ["mismatches", "zeros_equal_mismatches"])
+    return out.withColumn("equal", F.col("mismatches") == 0)
 
 
 def snapshot_change_counts(spark: SparkSession, root: str) -> DataFrame:
