@@ -152,7 +152,7 @@ def signature_labels(words: DataFrame) -> DataFrame:
     found = gated.join(F.broadcast(rules), "keyword").where(F.rlike("words", F.col("pattern"))).select(
         "doc_id", "version", "pattern", "label", "priority", "score",
         F.posexplode(F.arrays_zip(lengths.alias("length"), F.slice(gaps, 1, F.size(lengths)).alias("gap"))).alias("n", "at"),
-    )
+    ).distinct()  # a row stored twice has the same places
     upto = Window.partitionBy("doc_id", "version", "pattern").orderBy("n")
     end = F.sum(F.col("at.gap") + F.col("at.length")).over(upto)
     placed = found.select("*", end.alias("end")).withColumn("start", F.col("end") - F.col("at.length"))

@@ -88,9 +88,11 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``docs`` as one folder ``shard=<bits>`` for each shard; ``doc_id`` must be unique here."""
-    shards = assign_shards(docs, limit).select("doc_id", "shard")
-    docs.join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write every row of ``docs`` once, as one folder ``shard=<bits>`` for each shard; a column ``shard`` of ``docs`` is replaced."""
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_id")), "numbered-rows")
+    shards = assign_shards(rows.select("doc_id", "row.text"), limit).select("doc_id", "shard")
+    columns = [F.col("row")[name].alias(name) for name in docs.columns if name != "shard"]
+    rows.join(shards, "doc_id").select(*columns, "shard").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
