@@ -38,18 +38,19 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     others; they go by a number made of their text, above usual ids, so that a row with an id is kept instead.
     """
     unnamed = F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
-    named = docs.withColumn("_id", F.coalesce("doc_id", unnamed)).withColumn("_digest", F.md5("text"))
-    groups = group_near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"))
-    kept = named.join(groups.where("doc_id = group_id").select(F.col("doc_id").alias("_id")), "_id", "left_semi")
-    return kept.dropDuplicates(["_id", "_digest"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", unnamed).alias("id"), F.md5("text").alias("digest"))
+    groups = group_near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text"))
+    kept = rows.join(groups.where("doc_id = group_id").select(F.col("doc_id").alias("id")), "id", "left_semi")
+    return kept.dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "source", "copies").distinct().toDF("_id", "_from", "_copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from"))
-    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies"))
-    return docs.join(taken, same).withColumn("_copy", copies).select(*docs.columns)
+    taken = mix_sources(docs).where("copies > 0").select("doc_id", "source", "copies").distinct().toDF("id", "of", "copies")
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & F.col("row.source").eqNullSafe(F.col("of"))
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy")
+    return rows.join(taken, same).select("row", copies).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
