@@ -29,14 +29,20 @@ def chunks(p: int, q: int, limit: float) -> tuple[int, int]:
     return ceil(p * q / (limit * right)), right
 
 
-def spread_terms(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int) -> tuple[DataFrame, DataFrame, list[str], bool]:
+def spread_terms(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int, sources: tuple[DataFrame, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame, list[str], bool]:
     """``left`` and ``right`` for a join on the returned columns over ``tasks`` tasks, and whether the terms are many.
 
     Rows of heavy indices get a chunk number and are copied to each chunk of the other side.  The list of heavy indices is
     broadcast: each has more than a fixed share of all terms, so there are at most ``PIECES_PER_TASK`` per task.
+    ``sources`` are the two sides before they were copied to blocks or tiles, without the columns that number the copies; they are
+    cheaper to count.
     """
     on = list(on)
-    counts = left.groupBy(*on).agg(F.count("*").alias("_p")).join(right.groupBy(*on).agg(F.count("*").alias("_q")), on)
+    held = [[name for name in on if name in side.columns] for side in sources or (left, right)]
+    p, q = (side.groupBy(*names).agg(F.count("*").alias(n)) for side, names, n in zip(sources or (left, right), held, ("_p", "_q")))
+    counts = p.join(q, [name for name in held[0] if name in held[1]]).select(*on, "_p", "_q")
     terms = F.col("_p").cast("double") * F.col("_q")
     total, largest = counts.agg(F.sum(terms), F.max(terms)).first()
     if (total or 0) < FEW_TERMS:
@@ -52,13 +58,15 @@ def spread_terms(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: in
     return left, right, on, True
 
 
-def join_by_terms(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_by_terms(
+    left: DataFrame, right: DataFrame, on: Sequence[str], sources: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Inner join on ``on`` in which no task makes much more than its share of the rows.
 
     A fixed number of partitions keeps Spark from merging those that hold few bytes but many terms.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right, on, many = spread_terms(left, right, on, tasks)
+    left, right, on, many = spread_terms(left, right, on, tasks, sources)
     if many:
         left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
     return left.join(right, on)

@@ -109,7 +109,8 @@ def matmul_row_block(
     keys, nb = list(keys), F.greatest(param(blocks), F.lit(1))
     left = _left(a, keys, block_of(F.col("i"), nb).alias("_blk"))
     right = _right(b, keys, F.explode(F.sequence(F.lit(0), nb - 1)).alias("_blk"))
-    return _cells(join_on_inner(left, right, [*keys, "_blk"]), keys, ["_blk"])
+    terms = join_by_terms(left, right, [*keys, "_blk", "_x"], (left, _right(b, keys)))
+    return _cells(terms, keys, ["_blk"])
 
 
 def matmul_row_block_pruned(a: DataFrame, b: DataFrame, blocks: Param = 16, keys: Sequence[str] = ()) -> DataFrame:
@@ -123,7 +124,8 @@ def matmul_row_block_pruned(a: DataFrame, b: DataFrame, blocks: Param = 16, keys
     left = _left(a, keys, block_of(F.col("i"), nb).alias("_blk"))
     support = left.select(*keys, "_blk", "_x").distinct()
     right = _right(b, keys).join(support, [*keys, "_x"])
-    return _cells(join_on_inner(left, right, [*keys, "_blk"]), keys, ["_blk"])
+    terms = join_by_terms(left, right, [*keys, "_blk", "_x"], (left, _right(b, keys)))
+    return _cells(terms, keys, ["_blk"])
 
 
 def matmul_tiled(
@@ -146,15 +148,14 @@ def matmul_tiled(
     g, (a, b) = group_keys(keys, a, b)
     a, b = with_shape(a, b, shape, g)
     qr, qc = F.greatest(param(grid[0]), F.lit(1)), F.greatest(param(grid[1]), F.lit(1))
-    left = _left(a, g, band(F.col("i"), qr, F.col("_n")).alias("_tr"),
-                 F.explode(F.sequence(F.lit(0), qc - 1)).alias("_tc"))
-    right = _right(b, g, F.explode(F.sequence(F.lit(0), qr - 1)).alias("_tr"),
-                   band(F.col("j"), qc, F.col("_n")).alias("_tc"))
+    row, column = band(F.col("i"), qr, F.col("_n")).alias("_tr"), band(F.col("j"), qc, F.col("_n")).alias("_tc")
+    left = _left(a, g, row, F.explode(F.sequence(F.lit(0), qc - 1)).alias("_tc"))
+    right = _right(b, g, F.explode(F.sequence(F.lit(0), qr - 1)).alias("_tr"), column)
     tile = [*g, "_tr", "_tc"]
     if a.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "false":
         terms = left.repartition(*tile).join(right.repartition(*tile), [*tile, "_x"])
     else:
-        terms = join_on_inner(left, right, tile)
+        terms = join_by_terms(left, right, [*tile, "_x"], (_left(a, g, row), _right(b, g, column)))
     return ungroup(_cells(terms, g, ["_tr", "_tc"]), g)
 
 
