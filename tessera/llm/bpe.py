@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with an automaton compiled from the merges.
 
-The automaton's states are "the last token written was x", its arcs are
-tokens, and an arc is open exactly when BPE can write the two tokens side by
-side.  It grows one gadget per merge.  When ``u`` and ``v`` merge into ``z``:
+The merges first give an automaton over tokens.  Its states are "the last token
+written was x", its arcs are tokens, and an arc is open exactly when BPE can
+write the two tokens side by side.  It grows one gadget per merge.  When ``u`` and ``v`` merge into ``z``:
 
 * the arc ``v`` is closed in state ``u``, because BPE would merge the pair;
 * state ``z`` starts as a copy of state ``v`` as it is before the merge, because
@@ -12,6 +12,11 @@ side.  It grows one gadget per merge.  When ``u`` and ``v`` merge into ``z``:
 The copies are kept as references (whose copy, and as of which merge), so 50,000
 gadgets take a few megabytes instead of a table of 50,000 x 50,000 arcs.  Exactly
 one path through the automaton spells a word, and that path is its encoding.
+
+Encoding reads bytes, so the automaton is made deterministic over bytes: a state
+of the transition table holds every token that may be under way, each with the
+token before it.  One table entry is followed per byte, none is ever taken back.
+Entries are filled in when text first needs them.
 """
 
 from __future__ import annotations
@@ -39,7 +44,9 @@ RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 START = -1  # the state before the first token
-SHORT = [2, 1]  # token lengths to try whatever a word begins with
+BYTES = [bytes([b]) for b in range(256)]
+# States of the transition table that a Python worker keeps before it starts the table afresh.
+KEPT_STATES = 150_000
 # Distinct runs whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_RUNS = 400_000
 # Rows handed back to Spark at a time.
@@ -67,11 +74,7 @@ class Automaton:
         as_bytes = {token: bytes(map(chars.__getitem__, token)) for token in model["vocab"]}
         self.labels = {i: as_bytes[token] for token, i in model["vocab"].items()}
         self.ids = {label: i for i, label in self.labels.items()}
-        self.lengths: dict[bytes, list[int]] = {}  # first three bytes -> lengths of tokens that begin so
-        for size, start in sorted({(len(label), label[:3]) for label in self.ids if len(label) > 2}, reverse=True):
-            self.lengths.setdefault(start, []).append(size)
-        for sizes in self.lengths.values():
-            sizes += SHORT
+        self.unfinished = {label[:n] for label in self.ids for n in range(1, len(label))}
         self.special = {t["content"]: t["id"] for t in whole.get("added_tokens") or ()}
         self.labels |= {i: content.encode() for content, i in self.special.items()}
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
@@ -84,6 +87,7 @@ class Automaton:
             self._add_gadget(n, self.ids[u], self.ids[v], self.ids[u + v])
         self.arcs = Arcs(self)
         self.runs = Runs(self)
+        self.states: dict[tuple[tuple[int, bytes], ...], State] = {}
 
     def _add_gadget(self, n: int, u: int, v: int, z: int) -> None:
         if z in self.parts:
@@ -106,31 +110,25 @@ class Automaton:
             else:
                 state, before = self.parts[state][1], min(before, state_born)
 
+    def state(self, under_way: tuple[tuple[int, bytes], ...], last: int) -> State:
+        """The one state of the transition table for these tokens under way."""
+        if (found := self.states.get(under_way)) is None:
+            if len(self.states) >= KEPT_STATES:
+                self.states.clear()
+            found = self.states[under_way] = State(self, under_way, last)
+        return found
+
     def encode_word(self, word: bytes) -> list[int]:
         """The one path of open arcs that spells ``word``."""
-        token_of, lengths, arcs = self.ids.get, self.lengths.get, self.arcs
-        if (whole := token_of(word)) is not None:
-            return [whole]
-        path = [START]
-        ends = [0]
-        dead: set[int] = set()  # places from which the word cannot be finished
-        start, length = 0, len(word)
-        shorter_than = beyond = length + 1
-        while start < length:
-            for size in lengths(word[start : start + 3], SHORT):
-                end = start + size
-                if end < shorter_than and (token := token_of(word[start:end])) is not None:
-                    if arcs[path[-1], token] and end not in dead:
-                        path.append(token)
-                        ends.append(end)
-                        start, shorter_than = end, beyond
-                        break
-            else:  # step back and try a shorter arc
-                dead.add(start)
-                path.pop()
-                shorter_than = ends.pop()
-                start = ends[-1]
-        return path[1:]
+        state, lasts = self.state(((START, b""),), START), []
+        for byte in word:
+            state = state[byte]
+            lasts.append(state.last)
+        path, end = [], len(word)
+        while end:  # each last token tells where the one before it ended
+            path.append(lasts[end - 1])
+            end -= len(self.labels[path[-1]])
+        return path[::-1]
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; names of special tokens in it become those tokens."""
@@ -147,6 +145,30 @@ class Automaton:
         return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+class State(dict[int, "State"]):
+    """A row of the transition table: the next state for each byte read so far.
+
+    ``under_way``: pairs of a finished token and the bytes read after it, longest first.
+    ``last``: the last token of the encoding, should the word end here.
+    """
+
+    __slots__ = ("automaton", "last", "under_way")
+
+    def __init__(self, automaton: Automaton, under_way: tuple[tuple[int, bytes], ...], last: int) -> None:
+        self.automaton, self.under_way, self.last = automaton, under_way, last
+
+    def __missing__(self, byte: int) -> State:
+        automaton, last, under_way = self.automaton, None, []
+        for before, read in self.under_way:
+            read += BYTES[byte]
+            if last is None and (token := automaton.ids.get(read)) is not None and automaton.arcs[before, token]:
+                last = token
+            if read in automaton.unfinished:
+                under_way.append((before, read))
+        self[byte] = found = automaton.state((*under_way, (last, b"")), last)
+        return found
+
+
 class Arcs(dict[tuple[int, int], bool]):
     """Arcs looked at so far: whether token ``arc`` is open in a state."""
 
