@@ -46,7 +46,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 START = -1  # the state before the first token
 BYTES = [bytes([b]) for b in range(256)]
 # States of the transition table that a Python worker keeps before it starts the table afresh.
-KEPT_STATES = 150_000
+KEPT_STATES = 80_000
 # Distinct runs whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_RUNS = 400_000
 # Rows handed back to Spark at a time.
@@ -74,7 +74,8 @@ class Automaton:
         as_bytes = {token: bytes(map(chars.__getitem__, token)) for token in model["vocab"]}
         self.labels = {i: as_bytes[token] for token, i in model["vocab"].items()}
         self.ids = {label: i for i, label in self.labels.items()}
-        self.unfinished = {label[:n] for label in self.ids for n in range(1, len(label))}
+        starts = {label[:n] for label in self.ids for n in range(1, len(label))}
+        self.unfinished = {start: start for start in starts}  # one object of each for all states
         self.special = {t["content"]: t["id"] for t in whole.get("added_tokens") or ()}
         self.labels |= {i: content.encode() for content, i in self.special.items()}
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
@@ -85,9 +86,8 @@ class Automaton:
         for n, merge in enumerate(model["merges"]):
             u, v = (as_bytes[x] for x in (merge.split(" ") if isinstance(merge, str) else merge))
             self._add_gadget(n, self.ids[u], self.ids[v], self.ids[u + v])
-        self.arcs = Arcs(self)
         self.runs = Runs(self)
-        self.states: dict[tuple[tuple[int, bytes], ...], State] = {}
+        self.states: dict[tuple[int | bytes, ...], State] = {}
 
     def _add_gadget(self, n: int, u: int, v: int, z: int) -> None:
         if z in self.parts:
@@ -110,17 +110,19 @@ class Automaton:
             else:
                 state, before = self.parts[state][1], min(before, state_born)
 
-    def state(self, under_way: tuple[tuple[int, bytes], ...], last: int) -> State:
+    def state(self, under_way: tuple[int | bytes, ...], last: int) -> State:
         """The one state of the transition table for these tokens under way."""
         if (found := self.states.get(under_way)) is None:
             if len(self.states) >= KEPT_STATES:
+                for state in self.states.values():
+                    state.clear()  # states refer to each other, which would keep them all
                 self.states.clear()
             found = self.states[under_way] = State(self, under_way, last)
         return found
 
     def encode_word(self, word: bytes) -> list[int]:
         """The one path of open arcs that spells ``word``."""
-        state, lasts = self.state(((START, b""),), START), []
+        state, lasts = self.state((START, b""), START), []
         for byte in word:
             state = state[byte]
             lasts.append(state.last)
@@ -148,37 +150,25 @@ class Automaton:
 class State(dict[int, "State"]):
     """A row of the transition table: the next state for each byte read so far.
 
-    ``under_way``: pairs of a finished token and the bytes read after it, longest first.
+    ``under_way``: finished tokens, each followed by the bytes read after it, longest first.
     ``last``: the last token of the encoding, should the word end here.
     """
 
     __slots__ = ("automaton", "last", "under_way")
 
-    def __init__(self, automaton: Automaton, under_way: tuple[tuple[int, bytes], ...], last: int) -> None:
+    def __init__(self, automaton: Automaton, under_way: tuple[int | bytes, ...], last: int) -> None:
         self.automaton, self.under_way, self.last = automaton, under_way, last
 
     def __missing__(self, byte: int) -> State:
         automaton, last, under_way = self.automaton, None, []
-        for before, read in self.under_way:
+        each = iter(self.under_way)
+        for before, read in zip(each, each):
             read += BYTES[byte]
-            if last is None and (token := automaton.ids.get(read)) is not None and automaton.arcs[before, token]:
+            if last is None and (token := automaton.ids.get(read)) is not None and automaton.is_open(before, token):
                 last = token
-            if read in automaton.unfinished:
-                under_way.append((before, read))
-        self[byte] = found = automaton.state((*under_way, (last, b"")), last)
-        return found
-
-
-class Arcs(dict[tuple[int, int], bool]):
-    """Arcs looked at so far: whether token ``arc`` is open in a state."""
-
-    def __init__(self, automaton: Automaton) -> None:
-        self.automaton = automaton
-
-    def __missing__(self, key: tuple[int, int]) -> bool:
-        if len(self) >= 4 * REMEMBERED_RUNS:
-            self.clear()
-        self[key] = found = self.automaton.is_open(*key)
+            if (start := automaton.unfinished.get(read)) is not None:
+                under_way += before, start
+        self[byte] = found = automaton.state((*under_way, last, b""), last)
         return found
 
 
