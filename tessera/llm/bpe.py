@@ -13,10 +13,10 @@ The copies are kept as references (whose copy, and as of which merge), so 50,000
 gadgets take a few megabytes instead of a table of 50,000 x 50,000 arcs.  Exactly
 one path through the automaton spells a word, and that path is its encoding.
 
-Encoding reads bytes, so the automaton is made deterministic over bytes: a state
-of the transition table holds every token that may be under way, each with the
-token before it.  One table entry is followed per byte, none is ever taken back.
-Entries are filled in when text first needs them.
+Encoding reads bytes.  A transition table over bytes leads to the state that names all
+tokens ending at this byte.  Exactly one of them has an open arc from the state that the path had
+where the token starts, so each byte has one last token and nothing is ever taken back.  The table
+has at most one state for each start of a token; its entries are filled in when text first needs them.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +47,11 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 
 START = -1  # the state before the first token
 BYTES = [bytes([b]) for b in range(256)]
-# States of the transition table that a Python worker keeps before it starts the table afresh.
-KEPT_STATES = 80_000
-# Distinct runs whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_RUNS = 400_000
+# The last used runs of text, and arcs, that a Python worker remembers; up to twice as many are held.
+REMEMBERED_RUNS = 40_000
+REMEMBERED_ARCS = 100_000
+# Characters of the longest run worth remembering.
+LONGEST_REMEMBERED = 200
 # Rows handed back to Spark at a time.
 ROWS_PER_BATCH = 500
 
@@ -74,8 +77,7 @@ class Automaton:
         as_bytes = {token: bytes(map(chars.__getitem__, token)) for token in model["vocab"]}
         self.labels = {i: as_bytes[token] for token, i in model["vocab"].items()}
         self.ids = {label: i for i, label in self.labels.items()}
-        starts = {label[:n] for label in self.ids for n in range(1, len(label))}
-        self.unfinished = {start: start for start in starts}  # one object of each for all states
+        self.unfinished = {label[:n] for label in self.ids for n in range(1, len(label))} - self.ids.keys()
         self.special = {t["content"]: t["id"] for t in whole.get("added_tokens") or ()}
         self.labels |= {i: content.encode() for content, i in self.special.items()}
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
@@ -86,8 +88,10 @@ class Automaton:
         for n, merge in enumerate(model["merges"]):
             u, v = (as_bytes[x] for x in (merge.split(" ") if isinstance(merge, str) else merge))
             self._add_gadget(n, self.ids[u], self.ids[v], self.ids[u + v])
-        self.runs = Runs(self)
-        self.states: dict[tuple[int | bytes, ...], State] = {}
+        self.runs = Recent(self.encode_run, REMEMBERED_RUNS)
+        self.arcs = Recent(lambda arc: self.is_open(*arc), REMEMBERED_ARCS)
+        self.states: dict[bytes, State] = {}
+        self.start = State(self, b"")
 
     def _add_gadget(self, n: int, u: int, v: int, z: int) -> None:
         if z in self.parts:
@@ -110,35 +114,44 @@ class Automaton:
             else:
                 state, before = self.parts[state][1], min(before, state_born)
 
-    def state(self, under_way: tuple[int | bytes, ...], last: int) -> State:
-        """The one state of the transition table for these tokens under way."""
-        if (found := self.states.get(under_way)) is None:
-            if len(self.states) >= KEPT_STATES:
-                for state in self.states.values():
-                    state.clear()  # states refer to each other, which would keep them all
-                self.states.clear()
-            found = self.states[under_way] = State(self, under_way, last)
+    def state(self, read: bytes) -> State:
+        """The state after ``read``: that of its longest end with which a token starts."""
+        while read not in self.ids and read not in self.unfinished:
+            read = read[1:]
+        if (found := self.states.get(read)) is None:
+            found = self.states[read] = State(self, read)
         return found
 
     def encode_word(self, word: bytes) -> list[int]:
         """The one path of open arcs that spells ``word``."""
-        state, lasts = self.state((START, b""), START), []
+        state, lasts, arcs = self.start, [START], self.arcs
         for byte in word:
             state = state[byte]
-            lasts.append(state.last)
+            for length, token in state.ending:
+                if arcs[lasts[-length], token]:
+                    lasts.append(token)
+                    break
         path, end = [], len(word)
         while end:  # each last token tells where the one before it ended
-            path.append(lasts[end - 1])
+            path.append(lasts[end])
             end -= len(self.labels[path[-1]])
         return path[::-1]
 
+    def encode_run(self, run: str) -> bytes:
+        """Ids of a run of text as little-endian unsigned 32-bit integers."""
+        return array("I", chain.from_iterable(self.encode_word(word.encode()) for word in WORDS.findall(run))).tobytes()
+
+    def encode_runs(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
+        runs, encode = self.runs, self.encode_run
+        return b"".join([runs[run] if len(run) <= LONGEST_REMEMBERED else encode(run) for run in RUNS.findall(text)])
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; names of special tokens in it become those tokens."""
         if self.special_split is None or not self.special_split.search(text):
-            return b"".join(map(self.runs.__getitem__, RUNS.findall(text)))
+            return self.encode_runs(text)
         return b"".join(
-            self.special[part].to_bytes(4, "little") if part in self.special
-            else b"".join(map(self.runs.__getitem__, RUNS.findall(part)))
+            self.special[part].to_bytes(4, "little") if part in self.special else self.encode_runs(part)
             for part in self.special_split.split(text)
         )
 
@@ -150,45 +163,34 @@ class Automaton:
 class State(dict[int, "State"]):
     """A row of the transition table: the next state for each byte read so far.
 
-    ``under_way``: finished tokens, each followed by the bytes read after it, longest first.
-    ``last``: the last token of the encoding, should the word end here.
+    ``ending``: length and id of every token that ends here, longest first.
     """
 
-    __slots__ = ("automaton", "last", "under_way")
+    __slots__ = ("automaton", "ending", "read")
 
-    def __init__(self, automaton: Automaton, under_way: tuple[int | bytes, ...], last: int) -> None:
-        self.automaton, self.under_way, self.last = automaton, under_way, last
+    def __init__(self, automaton: Automaton, read: bytes) -> None:
+        self.automaton, self.read = automaton, read
+        ends = ((len(read) - at, automaton.ids.get(read[at:])) for at in range(len(read)))
+        self.ending = tuple((length, token) for length, token in ends if token is not None)
 
     def __missing__(self, byte: int) -> State:
-        automaton, last, under_way = self.automaton, None, []
-        each = iter(self.under_way)
-        for before, read in zip(each, each):
-            read += BYTES[byte]
-            if last is None and (token := automaton.ids.get(read)) is not None and automaton.is_open(before, token):
-                last = token
-            if (start := automaton.unfinished.get(read)) is not None:
-                under_way += before, start
-        self[byte] = found = automaton.state((*under_way, last, b""), last)
+        self[byte] = found = self.automaton.state(self.read + BYTES[byte])
         return found
 
 
-class Runs(dict[str, bytes]):
-    """Runs of text seen so far with their ids, as little-endian unsigned 32-bit integers."""
+class Recent(dict[Any, Any]):
+    """Values of ``compute`` by its argument; the last ``size`` arguments used are never computed again."""
 
-    def __init__(self, automaton: Automaton) -> None:
-        self.automaton = automaton
+    def __init__(self, compute: Callable[[Any], Any], size: int) -> None:
+        self.compute, self.size, self.older = compute, size, {}
 
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= REMEMBERED_RUNS:
+    def __missing__(self, key: Any) -> Any:
+        if len(self) >= self.size:
+            self.older = dict(self)
             self.clear()
-        words = WORDS.findall(run)
-        if len(words) > 1:
-            ids = b"".join([self[word] for word in words])
-        else:
-            ids = array("I", self.automaton.encode_word(run.encode())).tobytes()
-        if len(run) <= 200:
-            self[run] = ids
-        return ids
+        value = self.older.get(key)
+        self[key] = value = self.compute(key) if value is None else value
+        return value
 
 
 _compiled: dict[str, Automaton] = {}

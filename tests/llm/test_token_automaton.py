@@ -32,12 +32,21 @@ def test_random_texts(definition):
     assert [list(memoryview(automaton.encode(t)).cast("I")) for t in texts] == ids_by_library(definition, texts)
 
 
-def test_a_full_table_starts_afresh(definition, monkeypatch):
-    monkeypatch.setattr(bpe, "KEPT_STATES", 3)
+def test_small_memories_change_nothing(definition, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_RUNS", 2)
+    monkeypatch.setattr(bpe, "REMEMBERED_ARCS", 3)
     automaton = bpe.Automaton(definition)
-    texts = ["unquestionably", "thermodynamics", "=" * 500, "unquestionable"]
-    assert [automaton.encode_word(t.encode()) for t in texts] == ids_by_library(definition, texts)
-    assert len(automaton.states) <= 3
+    texts = ["unquestionably thermodynamics", "=" * 500, "unquestionable unquestionably", "thermodynamics"]
+    assert [list(memoryview(automaton.encode(t)).cast("I")) for t in texts] == ids_by_library(definition, texts)
+    assert len(automaton.runs) <= 2 and len(automaton.arcs) <= 3
+
+
+def test_states_are_bounded_by_the_vocabulary(definition):
+    automaton = bpe.Automaton(definition)
+    chosen = random.Random(7)
+    for _ in range(3000):
+        automaton.encode_word(chosen.randbytes(30))
+    assert set(automaton.states) <= automaton.ids.keys() | automaton.unfinished
 
 
 def test_long_words_reuse_states(definition):
