@@ -133,3 +133,23 @@ def test_bands_are_joined_without_a_shuffle(spark):
         assert terms.count() == 25 * 20 * 20
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_left_operand_is_moved_once_for_all_its_jobs(spark):
+    from tessera.plans.jobs import share_left, shared_operands
+
+    jobs = spark.createDataFrame(
+        [(n, 7, 100 + n, None, name, 2, 2 + n % 2, 4, 2, None) for n, name in enumerate(products.STRATEGIES * 4)],
+        "job_id long, left_id long, right_id long, base_id long, strategy_name string, grid_rows int, grid_cols int,"
+        " blocks int, stages int, shape long")
+    entries = spark.createDataFrame(
+        [(7, i, i % 5, i) for i in range(30)] + [(100 + n, x, n, x + n) for n in range(20) for x in range(0, 5, 2)],
+        "matrix_id long, i long, j long, v long")
+    a, b = shared_operands(share_left(jobs, "blocks"), entries)
+    assert (a.count(), b.count()) == (30, 60)
+    expected = {(n, i, n, i * (i % 5 + n)) for n in range(20) for i in range(30) if i % 5 % 2 == 0}
+    assert {tuple(r) for r in products.products_by_job_strategy(jobs, entries).select("job_id", "i", "j", "v").collect()} == expected
+    for name in products.STRATEGIES:
+        a, b = shared_operands(share_left(jobs, *products.LAYOUTS[name]), entries)
+        assert a.count() <= 60
+        assert {tuple(r) for r in products.plan_for(name)(a, b).select("job_id", "i", "j", "v").collect()} == expected
