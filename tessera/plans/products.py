@@ -325,8 +325,9 @@ def product_summary(spark: SparkSession, root: str) -> DataFrame:
     operands (the sum of all terms is the sum over x of column-x sum of A
     times row-x sum of B); only the result cell count needs the product's cells.
     """
-    jobs, a, b = job_operands(spark, root)
-    nnz_a = a.select("job_id", "i", "j").distinct().groupBy("job_id").agg(F.count(F.lit(1)).alias("nnz_a"))
+    jobs, a, b = shared_job_operands(spark, root)
+    nnz_a = a.select("shared_id", "i", "j").distinct().groupBy("shared_id").agg(F.count(F.lit(1)).alias("nnz_a"))
+    nnz_a = jobs.select("job_id", "shared_id").join(nnz_a, "shared_id").drop("shared_id")
     nnz_b = b.select("job_id", "i", "j").distinct().groupBy("job_id").agg(F.count(F.lit(1)).alias("nnz_b"))
     through = term_sums(a, b)
     nnz_c = cell_terms(a, b).groupBy("job_id").agg(F.count(F.lit(1)).alias("nnz_c"))
