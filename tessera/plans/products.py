@@ -260,9 +260,10 @@ def tile_load(spark: SparkSession, root: str) -> DataFrame:
 
 def row_block_load(spark: SparkSession, root: str) -> DataFrame:
     """A rows, terms and distinct output cells per row block of each job."""
-    _, a, b = job_operands(spark, root)
+    jobs, a, b = shared_job_operands(spark, root, "blocks")
     a = a.withColumn("block", block_of(F.col("i"), F.col("blocks")))
-    rows = a.groupBy("job_id", "block").agg(F.count(F.lit(1)).alias("a_rows"))
+    rows = a.groupBy("shared_id", "block").agg(F.count(F.lit(1)).alias("a_rows"))
+    rows = jobs.select("job_id", "shared_id").join(rows, "shared_id")
     cells = cell_terms(a, b, ["block"]).groupBy("job_id", "block").agg(
         F.sum("terms").alias("terms"), F.count(F.lit(1)).alias("cells"))
     out = rows.join(cells, ["job_id", "block"], "left")
