@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, checked, exact_mul
-from tessera.operators._common import held, with_shape
+from tessera.operators._common import held
 from tessera.operators.compare import mismatch_counts
 from tessera.operators.multiply import (
     STRATEGIES,
@@ -249,10 +249,11 @@ def with_dimension(jobs: DataFrame, entries: DataFrame) -> DataFrame:
 
 def tile_load(spark: SparkSession, root: str) -> DataFrame:
     """Terms and distinct output cells on each tile of each job's output grid."""
-    _, a, b = job_operands(spark, root)
-    a, b = with_shape(a, b, "shape", KEY)
-    a = a.withColumn("tile_row", band(F.col("i"), F.col("grid_rows"), F.col("_n")))
-    b = b.withColumn("tile_col", band(F.col("j"), F.col("grid_cols"), F.col("_n")))
+    jobs, entries = runnable_jobs(spark, root), entry_rows(spark, root)
+    jobs = share_left(with_dimension(jobs, entries), "grid_rows", "n")
+    a, b = shared_operands(jobs, entries, ("grid_rows", "grid_cols", "n"))
+    a = a.withColumn("tile_row", band(F.col("i"), F.col("grid_rows"), F.col("n")))
+    b = b.withColumn("tile_col", band(F.col("j"), F.col("grid_cols"), F.col("n")))
     cells = cell_terms(a, b, ["tile_row"], ["tile_col"])
     return cells.groupBy("job_id", "tile_row", "tile_col").agg(
         F.sum("terms").alias("terms"), F.count(F.lit(1)).alias("cells"))
