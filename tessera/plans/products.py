@@ -154,8 +154,10 @@ def job_needed_rows(spark: SparkSession, root: str) -> DataFrame:
 def job_column_support(spark: SparkSession, root: str) -> DataFrame:
     """Distinct occupied columns of A per job and row block."""
     jobs = runnable_jobs(spark, root, need_right=False)
-    a = operand(jobs, entry_rows(spark, root), "left_id")
-    return column_support(a, "blocks", SHARED_KEYS)
+    layouts = jobs.groupBy("left_id", "blocks").agg(F.min("job_id").alias("job_id"))
+    a = operand(layouts, entry_rows(spark, root), "left_id", ("left_id", "blocks"), JobSides.check(jobs))
+    support = materialize(column_support(a, "blocks", ["left_id", "blocks"]), "column-support")
+    return support.join(broadcast_if_small(jobs.select("job_id", "left_id", "blocks")), ["left_id", "blocks"]).select("job_id", "block", "j")
 
 
 def job_tiles(spark: SparkSession, root: str) -> DataFrame:

@@ -153,3 +153,23 @@ def test_a_left_operand_is_moved_once_for_all_its_jobs(spark):
         a, b = shared_operands(share_left(jobs, *products.LAYOUTS[name]), entries)
         assert a.count() <= 60
         assert {tuple(r) for r in products.plan_for(name)(a, b).select("job_id", "i", "j", "v").collect()} == expected
+
+
+def store_of_one_left_matrix(spark, path, jobs):
+    """A store in which ``jobs`` jobs multiply one matrix of 1,000 entries in 50 columns by another."""
+    rows = [(1, k, k % 50, 1) for k in range(1000)] + [(2, k, 0, 1) for k in range(0, 60, 2)] * 2
+    spark.createDataFrame(rows, "matrix_id bigint, i bigint, j bigint, v bigint").write.parquet(f"{path}/entries.parquet")
+    spark.createDataFrame([(1,), (2,)], "matrix_id bigint").write.parquet(f"{path}/matrices.parquet")
+    spark.createDataFrame(
+        [(k, 1, 2, None, "outer", 4, 4, 3, 1, None) for k in range(jobs)],
+        "job_id bigint, left_id bigint, right_id bigint, base_id bigint, strategy string, grid_rows int, grid_cols int, blocks int, "
+        "stages int, shape bigint").write.parquet(f"{path}/product_jobs.parquet")
+    return str(path)
+
+
+def test_column_support_is_found_once_for_all_jobs_of_a_matrix(spark, tmp_path, monkeypatch):
+    root, written, write = store_of_one_left_matrix(spark, tmp_path, 40), [], products.materialize
+    monkeypatch.setattr(products, "materialize", lambda *args: written.append(write(*args)) or written[-1])
+    found = products.job_column_support(spark, root).collect()
+    assert {tuple(row) for row in found} == {(job, k % 3, k % 50) for job in range(40) for k in range(1000)}
+    assert [table.count() for table in written] == [150] and len(found) == 40 * 150
