@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import block_of
+from tessera.operators._common import param
 from tessera.operators.multiply import STRATEGIES
-from tessera.session import is_small
+from tessera.session import broadcast_if_small, is_small, materialize
 from tessera.sources.tables import entry_rows, read_table
 
 # Largest number of operand matrix ids pushed into the entries scan as a filter.
@@ -132,6 +134,44 @@ def shared_job_operands(spark: SparkSession, root: str, *layout: str) -> tuple[D
     return jobs, *shared_operands(jobs, entry_rows(spark, root))
 
 
+def index_counts(jobs: DataFrame, entries: DataFrame, blocks: str | Column) -> tuple[DataFrame, DataFrame]:
+    """``(columns, rows)``: entries per column of each left operand and per row of each right one, counted once a matrix.
+
+    ``columns`` has ``left_id, blocks, x, ca, s``, where ``s`` is in how many of the row blocks column ``x`` is occupied; ``rows`` has
+    ``right_id, x, cb``.  However many jobs use a matrix, its entries are read and moved once for each number of ``blocks``.
+    """
+    layouts = jobs.select("left_id", param(blocks).alias("blocks")).distinct()
+    rights = jobs.select("right_id").distinct()
+    cells = entries.groupBy(F.col("matrix_id").alias("left_id"), "i", F.col("j").alias("x")).agg(F.count("*").alias("n"))
+    columns = cells.join(broadcast_if_small(layouts), "left_id").groupBy(
+        "left_id", "blocks", "x", block_of(F.col("i"), F.col("blocks")).alias("block")).agg(F.sum("n").alias("n"))
+    columns = columns.groupBy("left_id", "blocks", "x").agg(F.sum("n").alias("ca"), F.count("*").alias("s"))
+    rows = entries.join(broadcast_if_small(rights), F.col("matrix_id") == F.col("right_id")).groupBy(
+        "right_id", F.col("i").alias("x")).agg(F.count("*").alias("cb"))
+    return materialize(columns, "column-counts"), materialize(rows, "row-counts")
+
+
+def job_index_sums(jobs: DataFrame, entries: DataFrame, blocks: str | Column = "blocks") -> DataFrame:
+    """``jobs`` with figures of their operands and of the inner indices that both have, all 0 where there is none.
+
+    ``a_rows`` and ``b_rows`` are entries, ``b_indices`` the occupied rows of B and ``support`` the pairs of a row block and a
+    column in A.  ``terms`` and ``top`` are the terms of the product and of its heaviest inner index.  ``pruned_indices`` and ``pruned_b``
+    are the rows of B, and their entries, that row blocks need, counted for each block.
+    """
+    columns, rows = index_counts(jobs, entries, blocks)
+    jobs = jobs.withColumn("_blocks", param(blocks))
+    a = columns.groupBy("left_id", F.col("blocks").alias("_blocks")).agg(F.sum("ca").alias("a_rows"), F.sum("s").alias("support"))
+    b = rows.groupBy("right_id").agg(F.sum("cb").alias("b_rows"), F.count("*").alias("b_indices"))
+    pairs = broadcast_if_small(jobs.select("left_id", "_blocks", "right_id").distinct())
+    terms = F.col("ca") * F.col("cb")
+    met = rows.join(pairs, "right_id").join(columns.withColumnRenamed("blocks", "_blocks"), ["left_id", "_blocks", "x"]).groupBy(
+        "left_id", "_blocks", "right_id").agg(
+        F.sum(terms).alias("terms"), F.max(terms).alias("top"), F.sum("s").alias("pruned_indices"),
+        F.sum(F.col("s") * F.col("cb")).alias("pruned_b"))
+    out = jobs.join(a, ["left_id", "_blocks"], "left").join(b, "right_id", "left").join(met, ["left_id", "_blocks", "right_id"], "left")
+    return out.drop("_blocks").fillna(0, [*a.columns[2:], *b.columns[1:], *met.columns[3:]])
+
+
 def job_operands(
     spark: SparkSession,
     root: str,

@@ -27,7 +27,7 @@ from tessera.operators.multiply import (
 )
 from tessera.operators.reshape import assign_tiles, column_support, needed_rows
 from tessera.plans.jobs import (
-    SHARED_KEYS, JobSides, job_operands, operand, runnable_jobs, share_left, shared_job_operands, shared_operands,
+    SHARED_KEYS, JobSides, job_index_sums, job_operands, operand, runnable_jobs, share_left, shared_job_operands, shared_operands,
 )
 from tessera.session import broadcast_if_small, materialize
 from tessera.sources.tables import entry_rows
@@ -276,19 +276,10 @@ def row_block_load(spark: SparkSession, root: str) -> DataFrame:
 
 def replication_cost(spark: SparkSession, root: str) -> DataFrame:
     """Row copies of B sent by the all-blocks plan versus the pruned row-block plan, per job."""
-    jobs, a, b = job_operands(spark, root)
-    b_rows = b.select("job_id", F.col("i").alias("x")).distinct()
-    naive = b_rows.groupBy("job_id").agg(F.count(F.lit(1)).alias("b_rows"))
-    support = a.select("job_id", block_of(F.col("i"), F.col("blocks")).alias("block"),
-                       F.col("j").alias("x")).distinct()
-    pruned = support.join(b_rows, ["job_id", "x"]).groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("pruned_copies"))
-    out = jobs.select("job_id", "blocks").join(naive, "job_id", "left").join(pruned, "job_id", "left")
-    return out.select(
+    sums = job_index_sums(runnable_jobs(spark, root), entry_rows(spark, root))
+    return sums.select(
         "job_id", F.col("blocks").cast("int").alias("blocks"),
-        (F.coalesce("b_rows", F.lit(0)) * F.col("blocks")).cast("long").alias("naive_copies"),
-        F.coalesce("pruned_copies", F.lit(0)).cast("long").alias("pruned_copies"),
-    )
+        (F.col("b_indices") * F.col("blocks")).cast("long").alias("naive_copies"), F.col("pruned_indices").alias("pruned_copies"))
 
 
 def plan_shuffle_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -173,3 +173,13 @@ def test_column_support_is_found_once_for_all_jobs_of_a_matrix(spark, tmp_path,
     found = products.job_column_support(spark, root).collect()
     assert {tuple(row) for row in found} == {(job, k % 3, k % 50) for job in range(40) for k in range(1000)}
     assert [table.count() for table in written] == [150] and len(found) == 40 * 150
+
+
+def test_inner_indices_are_counted_once_for_all_jobs_of_a_matrix(spark, tmp_path, monkeypatch):
+    from tessera.plans import jobs
+
+    root, written, write = store_of_one_left_matrix(spark, tmp_path, 40), [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda *args: written.append(write(*args)) or written[-1])
+    found = products.replication_cost(spark, root).collect()
+    assert sorted(map(tuple, found)) == [(job, 3, 90, 75) for job in range(40)]
+    assert [table.count() for table in written] == [50, 30]
