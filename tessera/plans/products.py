@@ -290,15 +290,7 @@ def plan_shuffle_volume(spark: SparkSession, root: str) -> DataFrame:
     columns include ``x``; ``tiled`` sends A once per grid column and B once
     per grid row.  Computed from per-index counts, without joining entries.
     """
-    jobs, a, b = job_operands(spark, root)
-    na = a.groupBy("job_id").agg(F.count(F.lit(1)).alias("a_rows"))
-    nb = b.groupBy("job_id").agg(F.count(F.lit(1)).alias("b_rows"))
-    support = a.select("job_id", block_of(F.col("i"), F.col("blocks")).alias("block"),
-                       F.col("j").alias("x")).distinct()
-    per_row = b.groupBy("job_id", F.col("i").alias("x")).agg(F.count(F.lit(1)).alias("cb"))
-    pruned = support.join(per_row, ["job_id", "x"]).groupBy("job_id").agg(F.sum("cb").alias("pruned_b"))
-    base = jobs.select("job_id", "blocks", "grid_rows", "grid_cols").join(na, "job_id", "left").join(
-        nb, "job_id", "left").join(pruned, "job_id", "left").fillna(0, ["a_rows", "b_rows", "pruned_b"])
+    base = job_index_sums(runnable_jobs(spark, root), entry_rows(spark, root))
     a_rows, b_rows = F.col("a_rows"), F.col("b_rows")
     volume = {
         "outer": a_rows + b_rows,

@@ -183,3 +183,9 @@ def test_inner_indices_are_counted_once_for_all_jobs_of_a_matrix(spark, tmp_path
     found = products.replication_cost(spark, root).collect()
     assert sorted(map(tuple, found)) == [(job, 3, 90, 75) for job in range(40)]
     assert [table.count() for table in written] == [50, 30]
+
+
+def test_shuffle_volume_of_jobs_that_share_a_matrix(spark, tmp_path):
+    found = products.plan_shuffle_volume(spark, store_of_one_left_matrix(spark, tmp_path, 2)).collect()
+    rows = {"outer": 1060, "row_block": 1180, "row_block_pruned": 1150, "staged": 1060, "tiled": 4240}
+    assert {tuple(row) for row in found} == {(job, plan, 1000, 60, moved) for job in range(2) for plan, moved in rows.items()}
