@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tessera.functions import block_of
 from tessera.functions.tiles import floor_div
 from tessera.operators.running import running_total
-from tessera.plans.jobs import job_operands
-from tessera.plans.products import JOB_OPERANDS_SQL, inner_terms
+from tessera.plans.jobs import job_index_sums, job_operands, runnable_jobs
+from tessera.plans.products import JOB_OPERANDS_SQL
 from tessera.session import broadcast_if_small, materialize
+from tessera.sources.tables import entry_rows
 
 # Tasks that a plan is chosen for, and the grids that have as many tiles.
 TASKS = 16
@@ -69,24 +70,13 @@ def product_plan_choice(spark: SparkSession, root: str) -> DataFrame:
     tiled plan copies A to its grid's columns and B to its rows.  The outer plan is
     ruled out when one inner index carries more terms than an even task would.
     """
-    jobs, a, b = job_operands(spark, root)
-    n_a = a.groupBy("job_id").agg(F.count("*").alias("a"))
-    n_b = b.groupBy("job_id").agg(F.count("*").alias("b"))
-    terms = inner_terms(a, b).groupBy("job_id").agg(F.sum("terms").alias("terms"), F.max("terms").alias("top"))
-    support = a.select("job_id", block_of(F.col("i"), F.lit(TASKS)).alias("block"), "j").distinct()
-    per_row = b.groupBy("job_id", F.col("i").alias("j")).agg(F.count("*").alias("n"))
-    pruned = support.join(per_row, ["job_id", "j"], "left").groupBy("job_id").agg(
-        F.count("*").alias("s"), F.coalesce(F.sum("n"), F.lit(0)).alias("p"))
-    sizes = jobs.select("job_id")
-    for part in (n_a, n_b, terms, pruned):
-        sizes = sizes.join(part, "job_id", "left")
-    sizes = sizes.fillna(0)
-    n_a, n_b, terms = F.col("a"), F.col("b"), F.col("terms")
+    sizes = job_index_sums(runnable_jobs(spark, root), entry_rows(spark, root), F.lit(TASKS))
+    n_a, n_b, terms = F.col("a_rows"), F.col("b_rows"), F.col("terms")
     even = F.col("top") * TASKS <= terms
     moved = [
         ("outer", None, None, F.when(even, n_a + n_b + terms)),
         ("row_block", None, None, n_a + TASKS * n_b),
-        ("row_block_pruned", None, None, n_a + n_b + F.col("s") + F.col("p")),
+        ("row_block_pruned", None, None, n_a + n_b + F.col("support") + F.col("pruned_b")),
         *(("tiled", rows, columns, n_a * columns + n_b * rows) for rows, columns in GRIDS),
     ]
     options = F.array(*(

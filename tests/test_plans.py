@@ -189,3 +189,10 @@ def test_shuffle_volume_of_jobs_that_share_a_matrix(spark, tmp_path):
     found = products.plan_shuffle_volume(spark, store_of_one_left_matrix(spark, tmp_path, 2)).collect()
     rows = {"outer": 1060, "row_block": 1180, "row_block_pruned": 1150, "staged": 1060, "tiled": 4240}
     assert {tuple(row) for row in found} == {(job, plan, 1000, 60, moved) for job in range(2) for plan, moved in rows.items()}
+
+
+def test_plan_choice_of_jobs_that_share_a_matrix(spark, tmp_path):
+    from tessera.plans.planning import product_plan_choice
+
+    found = product_plan_choice(spark, store_of_one_left_matrix(spark, tmp_path, 2)).drop("reason").collect()
+    assert sorted(map(tuple, found)) == [(job, "row_block_pruned", None, None, 1860, 0.04) for job in range(2)]
