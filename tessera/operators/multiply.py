@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, exact_mul
 from tessera.operators._common import Param, group_keys, held, param, summed, ungroup, with_shape
-from tessera.operators.balance import join_by_terms, spread_terms
+from tessera.operators.balance import join_by_terms, join_for_cells, spread_terms
 from tessera.session import BROADCAST_MAX_BYTES, is_small, scratch_dir
 
 STRATEGIES = ("tiled", "outer", "row_block", "row_block_pruned", "staged")
@@ -84,7 +84,8 @@ def matmul_outer(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFr
     shuffle on the cell.
     """
     keys = list(keys)
-    return _cells(join_on_inner(_left(a, keys), _right(b, keys), keys), keys)
+    terms, place = join_for_cells(_left(a, keys), _right(b, keys), [*held(keys, a, b), "_x"])
+    return _cells(terms, keys, place)
 
 
 def multiply_with_small(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
