@@ -201,12 +201,12 @@ def test_plan_choice_of_jobs_that_share_a_matrix(spark, tmp_path):
 def test_terms_of_large_products_are_summed_where_they_arise(hot):
     from pyspark.sql import functions as F
 
-    from tessera.operators.multiply import matmul_outer
+    from tessera.operators.multiply import matmul_outer, matmul_row_block_pruned
 
     a, b = (side.where(F.greatest("i", "j") < 1100) for side in hot)
     a = a.withColumn("shared", F.lit(1))
     b = b.withColumns({"shared": F.lit(1), "job": F.explode(F.array(F.lit(1), F.lit(2)))})
-    for product in (matmul_outer(a, b, ["shared", "job"]),):
+    for product in (matmul_outer(a, b, ["shared", "job"]), matmul_row_block_pruned(a, b, 2, ["shared", "job"])):
         assert "_row_place" in plan_text(product)
         sums = product.groupBy("job").agg(F.sum("v"), F.count("*")).collect()
         assert sorted(map(tuple, sums)) == [(job, 1101 * 1101 + 869, 1100 * 1100) for job in (1, 2)]
