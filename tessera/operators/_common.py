@@ -73,3 +73,15 @@ def with_shape(a: DataFrame, b: DataFrame, shape: Param | None, keys: list[str])
     )
     dims = broadcast_if_small(dims)
     return a.join(dims, keys), b.join(dims, keys)
+
+
+def with_own_shape(a: DataFrame, b: DataFrame, shape: Param | None, keys: list[str], own: list[str]) -> DataFrame:
+    """``b`` with ``_n`` as in ``with_shape``, for each group of its ``own`` keys; ``a`` is shared by all groups with its ``keys``."""
+    if shape is not None and not isinstance(shape, (Column, str)):
+        return b.withColumn("_n", F.lit(max(int(shape), 1)))
+    declared = param(shape) if shape is not None else F.lit(None)
+    largest = F.max(F.greatest("i", "j"))
+    dims = b.groupBy(*own).agg(F.max(declared.cast("long")).alias("_s"), largest.alias("_m")).join(
+        broadcast_if_small(a.groupBy(*keys).agg(largest.alias("_l"))), keys)
+    dims = dims.select(*own, F.coalesce("_s", F.greatest("_m", "_l") + 1).alias("_n"))
+    return b.join(broadcast_if_small(dims), own)

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, exact_mul
-from tessera.operators._common import Param, group_keys, held, param, summed, ungroup, with_shape
+from tessera.operators._common import Param, group_keys, held, param, summed, ungroup, with_own_shape, with_shape
 from tessera.operators.balance import join_by_terms, join_for_cells, spread_terms
 from tessera.session import BROADCAST_MAX_BYTES, is_small, scratch_dir
 
@@ -147,22 +147,32 @@ def matmul_tiled(
     the tile of its output cell.  The join key ``(tile, x)`` spreads a hot inner
     index over the whole grid.  Indices beyond ``shape`` land on edge tiles.
 
+    If one A serves several groups, each has a grid and shape of its own, which B holds.  An entry of A then only goes
+    to tiles where a row of B awaits it, so A is never copied whole to every group.
+
     With ``spark.sql.requireAllClusterKeysForCoPartition`` set to false, both operands are shuffled by tile alone.  A tile
     is then joined and summed in its task, without a third shuffle; the grid must be fine enough for that.
     """
     g, (a, b) = group_keys(keys, a, b)
-    both = held(g, a, b)
-    a, b = with_shape(a, b, shape, both)
+    both, own = held(g, a, b), held(g, b)
     qr, qc = F.greatest(param(grid[0]), F.lit(1)), F.greatest(param(grid[1]), F.lit(1))
     row, column = band(F.col("i"), qr, F.col("_n")).alias("_tr"), band(F.col("j"), qc, F.col("_n")).alias("_tc")
-    left = _left(a, g, row, F.explode(F.sequence(F.lit(0), qc - 1)).alias("_tc"))
+    if own == both:
+        a, b = with_shape(a, b, shape, both)
+        left = _left(a, g, row, F.explode(F.sequence(F.lit(0), qc - 1)).alias("_tc"))
+        counted = _left(a, g, row)
+    else:
+        b = with_own_shape(a, b, shape, both, own)
+        awaited = b.select(*own, F.col("i").alias("_x"), column, qr.alias("_qr"), "_n").distinct()
+        left = counted = _left(a, g).join(awaited, [*both, "_x"]).withColumn(
+            "_tr", band(F.col("_i"), F.col("_qr"), F.col("_n"))).drop("_qr", "_n")
     right = _right(b, g, F.explode(F.sequence(F.lit(0), qr - 1)).alias("_tr"), column)
-    tile = [*both, "_tr", "_tc"]
+    tile, place = [*held(g, left, right), "_tr", "_tc"], []
     if a.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "false":
         terms = left.repartition(*tile).join(right.repartition(*tile), [*tile, "_x"])
     else:
-        terms = join_by_terms(left, right, [*tile, "_x"], (_left(a, g, row), _right(b, g, column)))
-    return ungroup(_cells(terms, g, ["_tr", "_tc"]), g)
+        terms, place = join_for_cells(left, right, [*tile, "_x"], (counted, _right(b, g, column)))
+    return ungroup(_cells(terms, g, ["_tr", "_tc", *place]), g)
 
 
 def band_terms(left: DataFrame, right: DataFrame, band: int, on: Sequence[str]) -> DataFrame:

@@ -37,8 +37,7 @@ TOP_CELLS = 10
 
 # The layout parameters that each plan reads: jobs that agree on them can share a left operand.
 LAYOUTS = {
-    "outer": (), "row_block": ("blocks",), "row_block_pruned": ("blocks",), "staged": ("stages", "shape"),
-    "tiled": ("grid_rows", "grid_cols", "shape"),
+    "outer": (), "row_block": ("blocks",), "row_block_pruned": ("blocks",), "staged": ("stages",), "tiled": (),
 }
 
 
@@ -60,7 +59,7 @@ def products_by_job_strategy(jobs: DataFrame, entries: DataFrame) -> DataFrame:
     The operands of all jobs are found once and stored; each plan reads those of its jobs.
     """
     used = (F.when(F.col("strategy_name").isin([name for name in STRATEGIES if param in LAYOUTS[name]]), F.col(param))
-            for param in ("blocks", "stages", "shape", "grid_rows", "grid_cols"))
+            for param in ("blocks", "stages"))
     jobs = share_left(jobs, "strategy_name", *used)
     a, b = (materialize(side, "operands") for side in shared_operands(jobs, entries))
     parts = []

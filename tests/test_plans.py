@@ -211,3 +211,19 @@ def test_terms_of_large_products_are_summed_where_they_arise(hot):
         sums = product.groupBy("job").agg(F.sum("v"), F.count("*")).collect()
         assert sorted(map(tuple, sums)) == [(job, 1101 * 1101 + 869, 1100 * 1100) for job in (1, 2)]
     assert _exchanges(matmul_outer(a, b, ["shared", "job"])) == 1  # the operands, not the terms
+
+
+def left_rows(monkeypatch, module) -> list[int]:
+    """Numbers of left rows that ``module`` joins from now on."""
+    counts, join = [], module.join_for_cells
+    monkeypatch.setattr(module, "join_for_cells", lambda left, *args: counts.append(left.count()) or join(left, *args))
+    return counts
+
+
+def test_tiles_only_receive_entries_of_a_shared_matrix_that_they_need(spark, tmp_path, monkeypatch):
+    from tessera.operators import multiply
+
+    root, counts = store_of_one_left_matrix(spark, tmp_path, 10), left_rows(monkeypatch, multiply)
+    found = products.products_tiled(spark, root)
+    # Columns 0, 2, ... 48 of the left matrix meet a row of the right one, whose only column lies in one tile column.
+    assert counts == [10 * 500] and found.count() == 10 * 500
