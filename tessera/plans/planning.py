@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tessera.functions import block_of
 from tessera.functions.tiles import floor_div
 from tessera.operators.running import running_total
-from tessera.plans.jobs import job_index_sums, job_operands, runnable_jobs
-from tessera.plans.products import JOB_OPERANDS_SQL
+from tessera.plans.jobs import job_index_sums, job_operands, runnable_jobs, shared_job_operands
+from tessera.plans.products import JOB_OPERANDS_SQL, row_terms
 from tessera.session import broadcast_if_small, materialize
 from tessera.sources.tables import entry_rows
 
@@ -24,17 +24,14 @@ def row_block_skew(spark: SparkSession, root: str) -> DataFrame:
     Ties go to the smaller row.  ``share`` is the row's part of all terms of the job: more
     blocks than one over the largest share do not shorten the slowest one.
     """
-    _, a, b = job_operands(spark, root)
-    per_row = b.groupBy("job_id", F.col("i").alias("j")).agg(F.count("*").alias("n"))
-    columns = a.groupBy("job_id", "blocks", "i", "j").agg(F.count("*").alias("m"))
-    rows = columns.join(per_row, ["job_id", "j"]).groupBy("job_id", "blocks", "i").agg(
-        F.sum(F.col("m") * F.col("n")).alias("terms"))
+    _, a, b = shared_job_operands(spark, root)
+    rows = row_terms(a, b, "blocks")
     blocks = rows.groupBy("job_id", block_of(F.col("i"), F.col("blocks")).alias("block")).agg(
         F.min(F.struct((-F.col("terms")).alias("less"), "i")).alias("top"), F.sum("terms").alias("terms"))
     totals = blocks.groupBy("job_id").agg(F.sum("terms").alias("total"))
-    row_terms = -F.col("top.less")
+    most = -F.col("top.less")
     return blocks.join(totals, "job_id").select(
-        "job_id", "block", "top.i", row_terms.alias("row_terms"), (row_terms / F.col("total")).alias("share"))
+        "job_id", "block", "top.i", most.alias("row_terms"), (most / F.col("total")).alias("share"))
 
 
 def balanced_bands(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import band, block_of, checked, exact_mul
 from tessera.operators._common import held
+from tessera.operators.balance import join_for_cells
 from tessera.operators.compare import mismatch_counts
 from tessera.operators.multiply import (
     STRATEGIES,
@@ -221,6 +222,18 @@ def cell_terms(a: DataFrame, b: DataFrame, layout_a=(), layout_b=()) -> DataFram
         F.sum(F.col("_av") * F.col("_bv")).alias("terms"))
 
 
+def row_terms(a: DataFrame, b: DataFrame, *carried: str) -> DataFrame:
+    """``job_id, carried..., i, terms``: terms of each output row of each job, with the columns ``carried`` of B.
+
+    A is shared by jobs, and B is counted per row, so no job's entries are copied or paired.
+    """
+    entries = a.groupBy("shared_id", F.col("i").alias("_i"), F.col("j").alias("_x")).agg(F.count(F.lit(1)).alias("_av"))
+    rows = b.groupBy(*SHARED_KEYS, *carried, F.col("i").alias("_x")).agg(F.count(F.lit(1)).alias("_bv"))
+    t, place = join_for_cells(entries, rows, ["shared_id", "_x"])
+    return t.groupBy(*SHARED_KEYS, *place, *carried, F.col("_i").alias("i")).agg(
+        F.sum(F.col("_av") * F.col("_bv")).alias("terms")).drop("shared_id", *place)
+
+
 def inner_index_terms(spark: SparkSession, root: str) -> DataFrame:
     """Terms of each job's product passing through each inner index, to expose skew."""
     _, a, b = shared_job_operands(spark, root)

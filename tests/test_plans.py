@@ -227,3 +227,12 @@ def test_tiles_only_receive_entries_of_a_shared_matrix_that_they_need(spark, tmp
     found = products.products_tiled(spark, root)
     # Columns 0, 2, ... 48 of the left matrix meet a row of the right one, whose only column lies in one tile column.
     assert counts == [10 * 500] and found.count() == 10 * 500
+
+
+def test_planning_moves_a_shared_matrix_once(spark, tmp_path, monkeypatch):
+    from tessera.plans import planning
+
+    root, counts = store_of_one_left_matrix(spark, tmp_path, 40), left_rows(monkeypatch, products)
+    assert {tuple(row) for row in planning.row_block_skew(spark, root).collect()} == {
+        (job, block, row, 2, 2 / 1000) for job in range(40) for block, row in enumerate((0, 4, 2))}
+    assert counts == [1000]
