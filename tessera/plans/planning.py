@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import block_of
 from tessera.functions.tiles import floor_div
 from tessera.operators.running import running_total
-from tessera.plans.jobs import job_index_sums, job_operands, runnable_jobs, shared_job_operands
+from tessera.plans.jobs import job_index_sums, runnable_jobs, shared_job_operands
 from tessera.plans.products import JOB_OPERANDS_SQL, row_terms
 from tessera.session import broadcast_if_small, materialize
 from tessera.sources.tables import entry_rows
@@ -40,15 +40,12 @@ def balanced_bands(spark: SparkSession, root: str) -> DataFrame:
     An index goes to the band in which the terms before it end, out of as many equal shares of all terms as the job's grid
     has rows or columns.  A band thus exceeds its share by less than the terms of its last index.
     """
-    _, a, b = job_operands(spark, root)
-    a = a.select("job_id", F.col("grid_rows").alias("bands"), F.col("i").alias("index"), F.col("j").alias("x"))
-    b = b.select("job_id", F.col("grid_cols").alias("bands"), F.col("j").alias("index"), F.col("i").alias("x"))
-    work = []
-    for axis, own, other in (("row", a, b), ("column", b, a)):
-        through = other.groupBy("job_id", "x").agg(F.count("*").alias("n"))
-        entries = own.groupBy("job_id", "bands", "index", "x").agg(F.count("*").alias("m"))
-        work.append(entries.join(through, ["job_id", "x"]).groupBy("job_id", "bands", "index").agg(
-            F.sum(F.col("m") * F.col("n")).alias("terms")).withColumn("axis", F.lit(axis)))
+    _, a, b = shared_job_operands(spark, root)
+    through = a.groupBy("shared_id", F.col("j").alias("i")).agg(F.count("*").alias("n"))
+    columns = b.groupBy("shared_id", "job_id", "grid_cols", "i", "j").agg(F.count("*").alias("m")).join(through, ["shared_id", "i"])
+    columns = columns.groupBy("job_id", "grid_cols", "j").agg(F.sum(F.col("m") * F.col("n")).alias("terms"))
+    names = "job_id", "bands", "index", "terms"
+    work = [side.toDF(*names).withColumn("axis", F.lit(axis)) for axis, side in (("row", row_terms(a, b, "grid_rows")), ("column", columns))]
     work = materialize(work[0].unionByName(work[1]), "index-terms")
     key = ["job_id", "axis"]
     totals = broadcast_if_small(work.groupBy(*key).agg(F.sum("terms").alias("total")))

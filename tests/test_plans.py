@@ -235,4 +235,6 @@ def test_planning_moves_a_shared_matrix_once(spark, tmp_path, monkeypatch):
     root, counts = store_of_one_left_matrix(spark, tmp_path, 40), left_rows(monkeypatch, products)
     assert {tuple(row) for row in planning.row_block_skew(spark, root).collect()} == {
         (job, block, row, 2, 2 / 1000) for job in range(40) for block, row in enumerate((0, 4, 2))}
-    assert counts == [1000]
+    assert {tuple(row)[:3] for row in planning.balanced_bands(spark, root).collect()} == {
+        (job, axis, band) for job in range(40) for axis, bands in (("row", 4), ("column", 1)) for band in range(bands)}
+    assert counts == [1000, 1000]
