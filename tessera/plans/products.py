@@ -17,7 +17,6 @@ from tessera.operators.balance import join_for_cells
 from tessera.operators.compare import mismatch_counts
 from tessera.operators.multiply import (
     STRATEGIES,
-    join_on_inner,
     matmul_outer,
     matmul_row_block,
     matmul_row_block_pruned,
@@ -217,9 +216,9 @@ def cell_terms(a: DataFrame, b: DataFrame, layout_a=(), layout_b=()) -> DataFram
         F.count(F.lit(1)).alias("_av"))
     cb = b.groupBy(*held(SHARED_KEYS, b), *layout_b, F.col("i").alias("_x"), F.col("j").alias("_k")).agg(
         F.count(F.lit(1)).alias("_bv"))
-    t = join_on_inner(ca, cb, SHARED_KEYS)
-    return t.groupBy("job_id", *layout_a, *layout_b, F.col("_i").alias("i"), F.col("_k").alias("k")).agg(
-        F.sum(F.col("_av") * F.col("_bv")).alias("terms"))
+    t, place = join_for_cells(ca, cb, [*held(SHARED_KEYS, a, b), "_x"])
+    return t.groupBy(*SHARED_KEYS, *place, *layout_a, *layout_b, F.col("_i").alias("i"), F.col("_k").alias("k")).agg(
+        F.sum(F.col("_av") * F.col("_bv")).alias("terms")).drop("shared_id", *place)
 
 
 def row_terms(a: DataFrame, b: DataFrame, *carried: str) -> DataFrame:
@@ -343,14 +342,15 @@ def product_summary(spark: SparkSession, root: str) -> DataFrame:
 def approx_product_nnz(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of cells of each job's product, without summing the product.
 
-    Each term's output cell feeds a HyperLogLog sketch (1% standard error)
-    that is merged across tasks; no shuffle by output cell takes place.
+    Each term's output cell feeds a HyperLogLog sketch (1% standard error); no shuffle by output cell takes
+    place.  Large products are made in places that share no cell, so their estimates add up.
     """
     jobs, a, b = shared_job_operands(spark, root)
     left = a.select("shared_id", F.col("i").alias("_i"), F.col("j").alias("_x"), F.col("v").alias("_av"))
     right = b.select(*SHARED_KEYS, F.col("i").alias("_x"), F.col("j").alias("_k"), F.col("v").alias("_bv"))
-    est = join_on_inner(left, right, SHARED_KEYS).groupBy("job_id").agg(
-        F.approx_count_distinct(F.struct("_i", "_k"), 0.01).alias("estimate"))
+    terms, place = join_for_cells(left, right, ["shared_id", "_x"])
+    est = terms.groupBy(*SHARED_KEYS, *place).agg(F.approx_count_distinct(F.struct("_i", "_k"), 0.01).alias("estimate"))
+    est = est.groupBy("job_id").agg(F.sum("estimate").alias("estimate"))
     return jobs.select("job_id").join(est, "job_id", "left").select(
         "job_id", F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("estimate"))
 

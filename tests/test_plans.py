@@ -238,3 +238,12 @@ def test_planning_moves_a_shared_matrix_once(spark, tmp_path, monkeypatch):
     assert {tuple(row)[:3] for row in planning.balanced_bands(spark, root).collect()} == {
         (job, axis, band) for job in range(40) for axis, bands in (("row", 4), ("column", 1)) for band in range(bands)}
     assert counts == [1000, 1000]
+
+
+def test_estimated_cells_of_a_product_made_in_several_places(spark, tmp_path):
+    root = store_of_one_left_matrix(spark, tmp_path / "jobs", 2)
+    large = spark.range(1500).selectExpr("1L AS matrix_id", "id AS i", "7L AS j", "1L AS v").union(
+        spark.range(1500).selectExpr("2L AS matrix_id", "7L AS i", "id AS j", "1L AS v"))
+    large.write.mode("overwrite").parquet(f"{root}/entries.parquet")
+    for row in products.approx_product_nnz(spark, root).collect():
+        assert abs(row.estimate / 1500**2 - 1) < 0.05
