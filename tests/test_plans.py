@@ -247,3 +247,13 @@ def test_estimated_cells_of_a_product_made_in_several_places(spark, tmp_path):
     large.write.mode("overwrite").parquet(f"{root}/entries.parquet")
     for row in products.approx_product_nnz(spark, root).collect():
         assert abs(row.estimate / 1500**2 - 1) < 0.05
+
+
+def test_checking_products_moves_a_shared_matrix_once(spark, tmp_path, monkeypatch):
+    from tessera.plans import verify
+
+    root, counts = store_of_one_left_matrix(spark, tmp_path, 40), left_rows(monkeypatch, verify)
+    spark.createDataFrame([], "delta_id bigint, matrix_id bigint, i bigint, j bigint, dv bigint, arrived_at timestamp, event_time timestamp"
+                          ).write.parquet(f"{root}/entry_deltas.parquet")
+    assert {tuple(row) for row in verify.verify_products(spark, root).collect()} == {(job, True) for job in range(40)}
+    assert counts == [1000]
