@@ -257,3 +257,26 @@ def test_checking_products_moves_a_shared_matrix_once(spark, tmp_path, monkeypat
                           ).write.parquet(f"{root}/entry_deltas.parquet")
     assert {tuple(row) for row in verify.verify_products(spark, root).collect()} == {(job, True) for job in range(40)}
     assert counts == [1000]
+
+
+def test_cross_check_compares_cells_only_where_plans_differ(spark, root, monkeypatch):
+    from pyspark.sql import functions as F
+
+    compared, plan_for, mismatch_counts = [], products.plan_for, products.mismatch_counts
+
+    def wrong_tiles(name):
+        plan = plan_for(name)
+        return (lambda a, b: plan(a, b).withColumn("v", F.col("v") + (F.col("i") % 2))) if name == "tiled" else plan
+
+    def counted(a, b, keys):
+        compared.append(keys)
+        return mismatch_counts(a, b, keys)
+
+    monkeypatch.setattr(products, "mismatch_counts", counted)
+    assert products.strategy_cross_check(spark, root).where("mismatches <> 0").isEmpty() and not compared
+    odd = {r.job_id: r.n for r in products.products_outer(spark, root).where("i % 2 = 1").groupBy("job_id").agg(
+        F.count("*").alias("n")).collect()}
+    monkeypatch.setattr(products, "plan_for", wrong_tiles)
+    found = products.strategy_cross_check(spark, root).where("mismatches <> 0").collect()
+    assert odd and {(r.job_id, r.strategy): r.mismatches for r in found} == {(job, "tiled"): n for job, n in odd.items()}
+    assert len(compared) == 1
