@@ -160,6 +160,30 @@ def test_exported_jobs_may_share_a_path(spark, tmp_path):
     assert {tuple(row) for row in export_product_lines(spark, root).collect()} == {(1, "(0,0,9)"), (2, "(0,0,9)")}
 
 
+def spark_jobs(spark, run) -> int:
+    """Number of Spark jobs that ``run`` starts."""
+    def last() -> int:
+        spark.range(1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    before = last()
+    run()
+    return last() - before
+
+
+@pytest.mark.parametrize("query", [generate_request_files])
+def test_more_target_folders_need_no_more_spark_jobs(spark, tmp_path, query):
+    schema = ("request_id bigint, kind string, n bigint, n_rows bigint, n_inner bigint, n_cols bigint, density double, "
+              "seed bigint, out_path string, mode string")
+    counts = []
+    for n in (2, 12):
+        root = str(tmp_path / str(n))
+        product_store(spark, root, [(k, 1, 1, f"job-{k}") for k in range(n)])
+        store(spark, root, "gen_requests", [(k, "square", 2, None, None, None, 1.0, k, f"request-{k}", "error") for k in range(n)], schema)
+        counts.append(spark_jobs(spark, lambda: query(spark, root)))
+    assert counts[1] < counts[0] + 5
+
+
 def test_summary_fails_on_terms_that_do_not_fit(spark, tmp_path):
     root = str(tmp_path)
     product_store(spark, root, [(1, 3, 4, "x")])
