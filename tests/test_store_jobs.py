@@ -171,7 +171,7 @@ def spark_jobs(spark, run) -> int:
     return last() - before
 
 
-@pytest.mark.parametrize("query", [generate_request_files, export_product_lines])
+@pytest.mark.parametrize("query", [generate_request_files, export_product_lines, run_product_jobs])
 def test_more_target_folders_need_no_more_spark_jobs(spark, tmp_path, query):
     schema = ("request_id bigint, kind string, n bigint, n_rows bigint, n_inner bigint, n_cols bigint, density double, "
               "seed bigint, out_path string, mode string")
